@@ -44,8 +44,9 @@ def transform_script(df: DataFrame, cols: Sequence[str], command: str, schema: s
     df.createOrReplaceTempView(view)
     col_list = ", ".join(f"`{c}`" for c in cols)
     command_sql = command.replace("'", "\\'")
+    tabs = "ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\t' LINES TERMINATED BY '\\n'"
     return df.sparkSession.sql(
-        f"SELECT TRANSFORM({col_list}) USING '{command_sql}' AS ({schema}) FROM {view}")
+        f"SELECT TRANSFORM({col_list}) {tabs} USING '{command_sql}' AS ({schema}) {tabs} FROM {view}")
 
 
 def map_records(df: DataFrame, fn: Callable[[dict], dict | None], schema: str | StructType) -> DataFrame:
