@@ -78,7 +78,7 @@ def csv_fields(line: Column, names: Sequence[str]) -> Column:
 
 
 def is_integer_text(c: Column) -> Column:
-    return c.rlike(INTEGER_TEXT) & F.try_cast(c, "int").isNotNull()
+    return c.rlike(INTEGER_TEXT) & c.try_cast("int").isNotNull()
 
 
 def is_number_text(c: Column) -> Column:
