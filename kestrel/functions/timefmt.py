@@ -6,7 +6,6 @@ session configured for another zone still prints UTC.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,8 +13,6 @@ from pyspark.sql import functions as F
 # 2017-08-21 18:26:40 UTC, the default origin for elapsed-time columns.
 DEFAULT_ORIGIN_EPOCH = 1503340000
 
-_UNIX_EPOCH_NTZ = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -38,7 +35,8 @@ def utc_wall_clock(seconds: Column | str) -> Column:
     days = F.floor(micros / F.lit(day_micros)).cast("int")
     rest = (micros - days.cast("long") * F.lit(day_micros)).cast("decimal(18,6)")
     secs = (rest / F.lit(1_000_000)).cast("decimal(18,6)")
-    return _UNIX_EPOCH_NTZ + F.make_dt_interval(days, F.lit(0), F.lit(0), secs)
+    unix_epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return unix_epoch + F.make_dt_interval(days, F.lit(0), F.lit(0), secs)
 
 
 def format_epoch_minutes(seconds: Column | str) -> Column:
