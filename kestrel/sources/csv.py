@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 # A double-quoted CSV field, with "" standing for one quote inside it.
 QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# Stands for "no value" while reading, so that an unquoted empty field reads
+# as NULL and a quoted empty field as ''.  Spark would otherwise map both to NULL.
+NULL_SENTINEL = "\u0000"
 # An integer, optionally signed.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # A decimal number, optionally signed, with an optional exponent.
@@ -43,7 +46,7 @@ def read_csv_headerless(spark: SparkSession, path: str, names: Sequence[str],
     position.  ``multiline`` keeps quoted fields with line breaks whole; a
     quoted empty field reads as '' and an unquoted one as NULL."""
     df = spark.read.csv(path, header=False, inferSchema=True, multiLine=multiline,
-                        quote='"', escape='"', nullValue=None)
+                        quote='"', escape='"', nullValue=NULL_SENTINEL)
     return df.toDF(*names)
 
 
