@@ -47,11 +47,18 @@ def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- parsing
 
 def classify_csv_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line`` (value without one trailing CR), ``kind`` (header, empty,
-    data or invalid), ``reason`` for invalid lines and ``f``, the split fields."""
+    """Add ``line`` (value without one trailing CR), the split fields (one
+    string column per CSV field), ``kind`` (header, empty, data or invalid)
+    and ``reason`` for invalid lines.
+
+    The fields come out of ``inline(array(from_csv(...)))``: the parser runs
+    once per line, and later filters on the fields cannot be pushed below it,
+    so they never re-run the parser per reference.
+    """
     line = F.regexp_replace(F.col("value"), "\r$", "")
-    staged = lines.withColumn("line", line).withColumn("f", csv_fields(F.col("line"), CSV_FIELDS))
-    f = {name: F.col("f")[name] for name in CSV_FIELDS}
+    staged = lines.select("file", "line_no", "value", line.alias("line"))
+    split = staged.select("*", F.inline(F.array(csv_fields(F.col("line"), CSV_FIELDS))))
+    f = {name: F.col(name) for name in CSV_FIELDS}
     temp, elev = f["TEMP"], f["ELEVATION"]
     checks = [
         (~quotes_balanced(F.col("line")), "unbalanced quotes"),
@@ -71,28 +78,34 @@ def classify_csv_lines(lines: DataFrame) -> DataFrame:
              .when(F.col("line") == CSV_HEADER, "header")
              .when(reason.isNull(), "data")
              .otherwise("invalid"))
-    return (staged.withColumn("kind", kind)
-            .withColumn("reason", F.when(F.col("kind") == "invalid", reason)))
+    classified = split.withColumn("reason", reason).withColumn("kind", kind)
+    return classified.withColumn("reason", F.when(F.col("kind") == "invalid", F.col("reason")))
+
+
+def _typed_fields() -> dict[str, Column]:
+    """Curated column name -> typed expression over the split CSV fields."""
+    return {
+        "station": F.col("STATION"),
+        "month": F.col("MONTH").try_cast("int"),
+        "day": F.col("DAY").try_cast("int"),
+        "hour": F.col("HOUR").try_cast("int"),
+        "temp_c": f10_to_celsius(F.col("TEMP").try_cast("int")),
+        "flag": F.col("FLAG"),
+        "latitude": F.col("LATITUDE").try_cast("double"),
+        "longitude": F.col("LONGITUDE").try_cast("double"),
+        "elevation": F.col("ELEVATION").try_cast("double"),
+        "state": F.col("STATE"),
+        "name": F.col("NAME"),
+    }
+
+
+READING_COLUMNS = ["file", "line_no"] + CURATED_COLUMNS
 
 
 def typed_readings(classified: DataFrame) -> DataFrame:
     """Valid data lines as typed Celsius readings."""
-    f = F.col("f")
-    data = classified.filter(F.col("kind") == "data")
-    return data.select(
-        "file", "line_no",
-        f["STATION"].alias("station"),
-        f["MONTH"].try_cast("int").alias("month"),
-        f["DAY"].try_cast("int").alias("day"),
-        f["HOUR"].try_cast("int").alias("hour"),
-        f10_to_celsius(f["TEMP"].try_cast("int")).alias("temp_c"),
-        f["FLAG"].alias("flag"),
-        f["LATITUDE"].try_cast("double").alias("latitude"),
-        f["LONGITUDE"].try_cast("double").alias("longitude"),
-        f["ELEVATION"].try_cast("double").alias("elevation"),
-        f["STATE"].alias("state"),
-        f["NAME"].alias("name"),
-    )
+    typed = [expr.alias(name) for name, expr in _typed_fields().items()]
+    return classified.filter(F.col("kind") == "data").select("file", "line_no", *typed)
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
@@ -100,27 +113,44 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
 
 
 def weather_csv_ingest(lines: DataFrame, out_path: str) -> dict[str, str]:
-    """Parse a CSV delivery, write the typed table, its month-partitioned copy
-    and the quarantine below ``out_path``.  Returns the three paths.
+    """Parse a CSV delivery in one pass and write, below ``out_path``:
 
-    Each output is written with overwrite, so a rerun replaces it.
+    * ``lines/kind=data``     valid rows as a typed Snappy Parquet table,
+    * ``lines/kind=invalid``  quarantined lines with file, line_no, value, reason,
+    * ``readings_by_month``   the valid rows partitioned by month.
+
+    The raw lines are scanned once: valid and invalid lines go out in one
+    write partitioned by their kind.  Every output is written with overwrite,
+    so a rerun replaces it.  Returns the paths; read them with
+    ``read_ingested`` and ``read_quarantine``.
     """
-    classified = classify_csv_lines(lines)
-    paths = {"readings": f"{out_path}/readings", "by_month": f"{out_path}/readings_by_month",
-             "quarantine": f"{out_path}/quarantine"}
-    typed = typed_readings(classified)
-    typed.write.mode("overwrite").option("compression", "snappy").parquet(paths["readings"])
+    classified = classify_csv_lines(lines).filter(F.col("kind").isin("data", "invalid"))
+    is_data = F.col("kind") == "data"
+    out = classified.select(
+        "file", "line_no", *[F.when(is_data, expr).alias(name) for name, expr in _typed_fields().items()],
+        F.when(~is_data, F.col("value")).alias("value"), "reason", "kind")
+    paths = {"lines": f"{out_path}/lines", "readings": f"{out_path}/lines/kind=data",
+             "by_month": f"{out_path}/readings_by_month"}
+    out.write.mode("overwrite").option("compression", "snappy").partitionBy("kind").parquet(paths["lines"])
     spark = lines.sparkSession
-    curated = spark.read.parquet(paths["readings"])
-    (curated.repartition("month").write.mode("overwrite").option("compression", "snappy")
-        .partitionBy("month").parquet(paths["by_month"]))
-    quarantined_lines(classified).write.mode("overwrite").parquet(paths["quarantine"])
+    write_month_partitions(read_ingested(spark, paths), paths["by_month"])
     return paths
 
 
+def read_ingested(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The typed rows written by ``weather_csv_ingest``."""
+    return spark.read.parquet(paths["lines"]).filter(F.col("kind") == "data").select(*READING_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The quarantined lines written by ``weather_csv_ingest``."""
+    return spark.read.parquet(paths["lines"]).filter(F.col("kind") == "invalid").select(
+        "file", "line_no", "value", "reason")
+
+
 def weather_csv_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     paths = weather_csv_ingest(csv_lines(spark, folder), scratch_path(spark, "csv-ingest"))
-    return spark.read.parquet(paths["readings"])
+    return read_ingested(spark, paths)
 
 
 _CSV_VALID_SQL = f"""
@@ -176,7 +206,7 @@ def weather_load_reconcile(lines: DataFrame, out_path: str) -> DataFrame:
         F.count_if(F.col("kind") == "data").alias("parsed"),
         F.count_if(F.col("kind") == "invalid").alias("quarantined"),
     )
-    loaded = spark.read.parquet(paths["readings"]).agg(F.count(F.lit(1)).alias("loaded"))
+    loaded = read_ingested(spark, paths).agg(F.count(F.lit(1)).alias("loaded"))
     both = counts.crossJoin(loaded)
     stages = ["raw", "header", "empty", "parsed", "quarantined", "loaded"]
     stack = "stack({n}, {pairs}) AS (stage, rows)".format(

@@ -501,3 +501,54 @@ def any_rows_preview(df: DataFrame, n: int = 20) -> DataFrame:
 
 def any_rows_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     return any_rows_preview(readings(spark, folder))
+
+
+# ---------------------------------------------------------------- coverage and layout
+
+HOURS_PER_YEAR = 365 * 24
+
+
+def station_hour_coverage(df: DataFrame) -> DataFrame:
+    """Per station: distinct hours with a reading and their share of the
+    year's 8,760 hours, so means resting on few hours stand out.
+
+    Re-deliveries of an hour count once; hours with a NULL temperature do not
+    count.  Distinct (station, hour) pairs are found with one shuffle by
+    station, which the per-station count reuses.
+    """
+    hours = (df.filter(F.col("temp_f10").isNotNull())
+               .select("station", "month", "day", "hour").repartition("station").distinct())
+    per_station = hours.groupBy("station").agg(F.count(F.lit(1)).alias("hours"))
+    return per_station.withColumn("coverage", F.col("hours") / F.lit(float(HOURS_PER_YEAR)))
+
+
+def station_hour_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    return station_hour_coverage(readings(spark, folder))
+
+
+STATION_HOUR_COVERAGE_SQL = """
+SELECT station, count(*) AS hours, count(*) / 8760.0 AS coverage
+FROM (SELECT DISTINCT station, month, day, hour FROM hourly_temps WHERE temp_f10 IS NOT NULL)
+GROUP BY station
+"""
+
+
+def state_month_matrix(df: DataFrame) -> DataFrame:
+    """Mean Celsius per state as one row with a column per month (m1 .. m12).
+
+    The month values are fixed, so the pivot needs no extra pass to find
+    them; sums and counts are pivoted and divided afterwards.
+    """
+    rows = df.filter(F.col("temp_f10").isNotNull()).select("state", "month", "temp_f10")
+    wide = rows.groupBy("state").pivot("month", list(range(1, 13))).agg(
+        F.sum("temp_f10").alias("s"), F.count("temp_f10").alias("n"))
+    return wide.select("state", *[mean_celsius_from_sum(f"{m}_s", f"{m}_n").alias(f"m{m}") for m in range(1, 13)])
+
+
+def state_month_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    return state_month_matrix(readings(spark, folder))
+
+
+STATE_MONTH_MATRIX_SQL = "SELECT state, " + ", ".join(
+    f"avg(CASE WHEN month = {m} THEN (temp_f10 / 10 - 32) * 5 / 9 END) AS m{m}" for m in range(1, 13)
+) + " FROM hourly_temps WHERE temp_f10 IS NOT NULL GROUP BY state"

@@ -33,49 +33,65 @@ def _parsed(value: Column) -> Column:
 
 
 def with_parsed(lines: DataFrame) -> DataFrame:
-    """Add ``j`` (the parsed struct) and ``valid``."""
-    j = F.col("j")
+    """Add the parsed fields (``ts``, ``event_type``, ``cust_id``,
+    ``temperature``, ``_corrupt``) and ``valid``.
+
+    The JSON parser runs once per line: its struct is unpacked with
+    ``inline(array(...))``, which later filters cannot be pushed below.
+    """
+    parsed = lines.select("*", F.inline(F.array(_parsed(F.col("value")))))
     is_object = F.regexp_like(F.col("value"), F.lit(r"^\s*\{"))
-    valid = (is_object & j.isNotNull() & j["_corrupt"].isNull() & j["ts"].isNotNull()
-             & j["event_type"].isNotNull() & j["cust_id"].isNotNull())
-    return lines.withColumn("j", _parsed(F.col("value"))).withColumn("valid", F.coalesce(valid, F.lit(False)))
+    valid = (is_object & F.col("_corrupt").isNull() & F.col("ts").isNotNull()
+             & F.col("event_type").isNotNull() & F.col("cust_id").isNotNull())
+    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
 def decode_sensor_events(lines: DataFrame, keep_epoch: bool = False) -> DataFrame:
     """Valid lines as typed events: ts (UTC timestamp), event_type, cust_id, temperature."""
-    j = F.col("j")
-    cols = [epoch_to_timestamp(j["ts"]).alias("ts"), j["event_type"].alias("event_type"),
-            j["cust_id"].alias("cust_id"), j["temperature"].alias("temperature")]
+    cols = [epoch_to_timestamp(F.col("ts")).alias("ts"), "event_type", "cust_id", "temperature"]
     if keep_epoch:
-        cols.append(j["ts"].alias("epoch_s"))
-    return with_parsed(lines).filter("valid").select(*cols)
+        cols.append(F.col("ts").alias("epoch_s"))
+    return with_parsed(lines.select("value")).filter("valid").select(*cols)
 
 
 def quarantine_sensor_lines(lines: DataFrame) -> DataFrame:
     """Lines that do not decode, with their text."""
-    return with_parsed(lines).filter(~F.col("valid")).select("value")
+    return with_parsed(lines.select("value")).filter(~F.col("valid")).select("value")
 
 
 def decode_stream(spark: SparkSession, lines: DataFrame, out_path: str, checkpoint: str):
-    """Start a stream that writes decoded rows to ``<out_path>/decoded`` and
-    invalid lines to ``<out_path>/quarantine`` (one folder per batch id)."""
+    """Start a stream that writes each micro-batch below
+    ``<out_path>/batch_id=<id>``, decoded rows and quarantined lines in one
+    pass partitioned by ``kind``; a replayed batch overwrites its folder."""
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        staged = with_parsed(batch).persist()
-        try:
-            decode_sensor_events(staged.select("value")).write.mode("overwrite").parquet(
-                f"{out_path}/decoded/batch_id={batch_id}")
-            staged.filter(~F.col("valid")).select("value").write.mode("overwrite").parquet(
-                f"{out_path}/quarantine/batch_id={batch_id}")
-        finally:
-            staged.unpersist()
+        staged = with_parsed(batch.select("value"))
+        out = staged.select(
+            F.when(F.col("valid"), epoch_to_timestamp(F.col("ts"))).alias("ts"),
+            F.when(F.col("valid"), F.col("event_type")).alias("event_type"),
+            F.when(F.col("valid"), F.col("cust_id")).alias("cust_id"),
+            F.when(F.col("valid"), F.col("temperature")).alias("temperature"),
+            F.when(~F.col("valid"), F.col("value")).alias("value"),
+            F.when(F.col("valid"), "decoded").otherwise("quarantine").alias("kind"))
+        out.write.mode("overwrite").partitionBy("kind").parquet(f"{out_path}/batch_id={batch_id}")
 
     return (lines.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
+def _read_kind(spark: SparkSession, out_path: str, kind: str) -> DataFrame:
+    schema = DECODED_SCHEMA + ", value string, batch_id long, kind string"
+    return spark.read.schema(schema).parquet(out_path).filter(F.col("kind") == kind)
+
+
 def read_decoded(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(DECODED_SCHEMA + ", batch_id long").parquet(f"{out_path}/decoded").drop("batch_id")
+    """Decoded rows of every micro-batch written by ``decode_stream``."""
+    return _read_kind(spark, out_path, "decoded").select("ts", "event_type", "cust_id", "temperature")
+
+
+def read_sensor_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
+    """Quarantined lines of every micro-batch written by ``decode_stream``."""
+    return _read_kind(spark, out_path, "quarantine").select("value")
 
 
 def sensor_event_decode_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,7 +95,7 @@ def test_sensor_stream_decode_restart(spark, scratch):
         stream = words.read_line_stream(spark, landing, "parquet", max_files_per_trigger=1)
         sensors.decode_stream(spark, stream, out, ckpt).awaitTermination()
     assert sensors.read_decoded(spark, out).count() == 4
-    assert spark.read.parquet(out + "/quarantine").count() == 2
+    assert sensors.read_sensor_quarantine(spark, out).count() == 2
 
 
 def test_encode_round_trip(spark):

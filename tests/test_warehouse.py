@@ -40,12 +40,12 @@ def test_ingest_values_and_rerun(spark, scratch):
     lines = delivery(spark, ODD_LINES)
     for _ in range(2):
         paths = warehouse.weather_csv_ingest(lines, scratch + "/w")
-    rows = {r.line_no: r for r in spark.read.parquet(paths["readings"]).collect()}
+    rows = {r.line_no: r for r in warehouse.read_ingested(spark, paths).collect()}
     assert len(rows) == 4
     assert rows[6].name == "A, B" and rows[6].temp_c is None and rows[6].elevation is None and rows[6].flag is None
     assert rows[13].latitude == 10.0 and rows[13].longitude == -0.5 and rows[13].name is None
     assert abs(rows[2].temp_c - (80.5 - 32) * 5 / 9) < 1e-12
-    assert spark.read.parquet(paths["quarantine"]).count() == 6
+    assert warehouse.read_quarantine(spark, paths).count() == 6
     assert spark.read.parquet(paths["by_month"]).count() == 4
 
 
