@@ -61,26 +61,28 @@ def ranked_top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str =
 
 
 def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Number every row 1, 2, ... by a total order.
-
-    Ranks are computed from a range-partitioned sort plus per-partition
-    offsets, so the whole table never has to pass through one task: row counts
-    per partition are gathered (one small row per partition) and added as a
-    running offset.
+    """Number every row 1, 2, ... by a total order, without a single-task window.
+
+    The rows are range-partitioned and sorted once, then checkpointed to the
+    session's checkpoint folder, so every later read sees the same partitions
+    in the same order.  ``monotonically_increasing_id`` then gives each row its
+    partition and its position inside it; the row count of each partition
+    (one small row per partition) becomes a running offset that is broadcast
+    back.  ``order`` must be total (end with a unique key).
     """
-    sort_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    tagged = df.orderBy(*sort_cols).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part").orderBy(*sort_cols)
-    numbered = tagged.withColumn("_local", F.row_number().over(local))
-    sizes = numbered.groupBy("_part").agg(F.max("_local").alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)),
-    ).select("_part", "_offset")
-    return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("int"))
-            .drop("_part", "_local", "_offset"))
+    from kestrel.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ids = ordered.withColumn("_id", F.monotonically_increasing_id())
+    ids = (ids.withColumn("_part", F.shiftright(F.col("_id"), 33))
+              .withColumn("_pos", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))))
+    sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (ids.join(F.broadcast(offsets), "_part")
+            .withColumn(rank_col, (F.col("_pos") + F.col("_offset") + 1).cast("int"))
+            .drop("_id", "_part", "_pos", "_offset"))
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int = 1,

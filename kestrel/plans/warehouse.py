@@ -246,9 +246,13 @@ def curated_readings(df: DataFrame) -> DataFrame:
 
 
 def write_month_partitions(curated: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a month-partitioned Snappy Parquet copy.  Rows are clustered by
-    month first, so each task writes few partition folders."""
-    (curated.repartition("month").write.mode(mode).option("compression", "snappy")
+    """Write a month-partitioned Snappy Parquet copy.
+
+    The ``rebalance`` hint clusters rows by month so each task writes few
+    partition folders, while adaptive execution splits a large month over
+    several tasks and merges small ones, keeping files near the advisory size.
+    """
+    (curated.hint("rebalance", "month").write.mode(mode).option("compression", "snappy")
         .partitionBy("month").parquet(path))
 
 
@@ -267,7 +271,7 @@ def weather_table_build(spark: SparkSession, raw: DataFrame, database: str, loca
     curated = curated_readings(source)
     (curated.write.mode("overwrite").format("parquet").option("compression", "snappy")
         .saveAsTable(f"{database}.readings"))
-    (spark.table(f"{database}.readings").repartition("month").write.mode("overwrite").format("parquet")
+    (spark.table(f"{database}.readings").hint("rebalance", "month").write.mode("overwrite").format("parquet")
         .option("compression", "snappy").partitionBy("month").saveAsTable(f"{database}.readings_by_month"))
     counts = {
         "input": source.count(),
@@ -334,7 +338,7 @@ def reload_months(spark: SparkSession, raw: DataFrame, table: str, months: Seque
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         if present:
-            fresh.select(*[c for c in CURATED_COLUMNS if c != "month"], "month").repartition("month") \
+            fresh.select(*[c for c in CURATED_COLUMNS if c != "month"], "month").hint("rebalance", "month") \
                 .write.insertInto(table, overwrite=True)
         for m in months:
             if m not in present:

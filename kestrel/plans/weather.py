@@ -360,13 +360,14 @@ FROM hourly_temps
 def reading_redeliveries(df: DataFrame) -> DataFrame:
     """Station hours delivered more than once, and whether copies disagree.
 
-    The rows are hash-partitioned once by station hour; both aggregations
-    (by hour and temperature, then by hour) reuse that partitioning, so the
-    plan has a single shuffle.
+    Two aggregations, each combined map-side before its shuffle: copies of
+    the same (station hour, temperature) collapse to one counted row before
+    anything moves, so even a station hour re-delivered millions of times
+    never sends its copies to one task.  The second aggregation counts the
+    distinct temperatures (NULL included) per station hour.
     """
     hour_key = ["station", "month", "day", "hour"]
-    rows = df.select(*hour_key, "temp_f10").repartition(*hour_key)
-    per_value = rows.groupBy(*hour_key, "temp_f10").agg(F.count(F.lit(1)).alias("n"))
+    per_value = df.groupBy(*hour_key, "temp_f10").agg(F.count(F.lit(1)).alias("n"))
     per_hour = per_value.groupBy(*hour_key).agg(
         F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("temp_values"))
     return (per_hour.filter(F.col("copies") > 1)
@@ -513,11 +514,10 @@ def station_hour_coverage(df: DataFrame) -> DataFrame:
     year's 8,760 hours, so means resting on few hours stand out.
 
     Re-deliveries of an hour count once; hours with a NULL temperature do not
-    count.  Distinct (station, hour) pairs are found with one shuffle by
-    station, which the per-station count reuses.
+    count.  Distinct station hours are found with map-side combine (copies
+    collapse before the shuffle), then counted per station.
     """
-    hours = (df.filter(F.col("temp_f10").isNotNull())
-               .select("station", "month", "day", "hour").repartition("station").distinct())
+    hours = df.filter(F.col("temp_f10").isNotNull()).select("station", "month", "day", "hour").distinct()
     per_station = hours.groupBy("station").agg(F.count(F.lit(1)).alias("hours"))
     return per_station.withColumn("coverage", F.col("hours") / F.lit(float(HOURS_PER_YEAR)))
 
