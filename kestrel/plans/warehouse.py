@@ -31,7 +31,7 @@ from kestrel.operators.user_code import map_records
 from kestrel.session import fresh_name, scratch_path
 from kestrel.sources.csv import (csv_field_count, csv_fields, is_integer_text, is_number_text,
                                  quotes_balanced, read_csv_inferred)
-from kestrel.sources.tables import CURATED_WEATHER_SCHEMA, read_table_file
+from kestrel.sources.tables import CURATED_WEATHER_SCHEMA, read_table_file, table_path
 
 # The header line of a delivery file and its field names, in file order.
 CSV_HEADER = "STATION,MONTH,DAY,HOUR,TEMP,FLAG,LATITUDE,LONGITUDE,ELEVATION,STATE,NAME"
@@ -256,20 +256,18 @@ def write_month_partitions(curated: DataFrame, path: str, mode: str = "overwrite
         .partitionBy("month").parquet(path))
 
 
-def weather_table_build(spark: SparkSession, raw: DataFrame, database: str, location: str) -> dict[str, str]:
+def weather_table_build(spark: SparkSession, raw_path: str, database: str, location: str) -> dict[str, str]:
     """Curated Celsius table (managed, Snappy Parquet) and its month-partitioned
     copy in ``database``; row counts of input, table and copy must agree.
 
-    The raw input is registered as an external table over its own files;
-    dropping it afterwards leaves those files in place.
+    The delivered Parquet files at ``raw_path`` are registered in place as an
+    external table (no copy); the curated tables are written from it, and
+    dropping the external table at the end leaves the delivered files alone.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    raw_files = f"{location}/raw_external"
-    raw.write.mode("overwrite").parquet(raw_files)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.readings_raw USING parquet LOCATION '{raw_files}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.readings_raw USING parquet LOCATION '{raw_path}'")
     source = spark.table(f"{database}.readings_raw")
-    curated = curated_readings(source)
-    (curated.write.mode("overwrite").format("parquet").option("compression", "snappy")
+    (curated_readings(source).write.mode("overwrite").format("parquet").option("compression", "snappy")
         .saveAsTable(f"{database}.readings"))
     (spark.table(f"{database}.readings").hint("rebalance", "month").write.mode("overwrite").format("parquet")
         .option("compression", "snappy").partitionBy("month").saveAsTable(f"{database}.readings_by_month"))
@@ -282,13 +280,12 @@ def weather_table_build(spark: SparkSession, raw: DataFrame, database: str, loca
         raise RuntimeError(f"row counts disagree across stages: {counts}")
     spark.sql(f"DROP TABLE {database}.readings_raw")
     return {"readings": f"{database}.readings", "by_month": f"{database}.readings_by_month",
-            "raw_files": raw_files}
+            "raw_files": raw_path}
 
 
 def _build(spark: SparkSession, folder: str) -> dict[str, str]:
     database = fresh_name("weather")
-    return weather_table_build(spark, read_table_file(spark, folder, "hourly_temps"), database,
-                               scratch_path(spark, database))
+    return weather_table_build(spark, table_path(folder, "hourly_temps"), database, scratch_path(spark, database))
 
 
 def weather_table_build_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,20 +360,28 @@ def recovered_f10(temp_c: Column) -> Column:
     return F.round((temp_c * F.lit(9.0) / F.lit(5.0) + F.lit(32.0)) * F.lit(10.0)).cast("long")
 
 
-def summer_ranking_from_partitions(spark: SparkSession, table: str,
-                                   months: Sequence[int] = SUMMER_MONTHS) -> DataFrame:
-    """Summer ranking that scans only the requested month partitions.
+def summer_partition_means(spark: SparkSession, table: str,
+                           months: Sequence[int] = SUMMER_MONTHS) -> DataFrame:
+    """(state, mean_c, readings) from the requested month partitions only.
 
     The filter on the partition column becomes a ``PartitionFilters`` entry
-    of the scan; means use the exact integer readings recovered from Celsius.
+    of the scan; means use the exact integer readings recovered from Celsius,
+    so they equal the ranking computed from the raw readings.
     """
     from kestrel.functions.temperature import mean_celsius_from_sum
-    from kestrel.operators.relational import rank_all
 
     rows = spark.table(table).filter(F.col("month").isin(list(months)) & F.col("temp_c").isNotNull())
     sums = rows.groupBy("state").agg(F.sum(recovered_f10(F.col("temp_c"))).alias("s"),
                                      F.count(F.lit(1)).alias("readings"))
-    means = sums.select("state", mean_celsius_from_sum("s", "readings").alias("mean_c"), "readings")
+    return sums.select("state", mean_celsius_from_sum("s", "readings").alias("mean_c"), "readings")
+
+
+def summer_ranking_from_partitions(spark: SparkSession, table: str,
+                                   months: Sequence[int] = SUMMER_MONTHS) -> DataFrame:
+    """States ranked by mean summer Celsius, scanning only summer partitions."""
+    from kestrel.operators.relational import rank_all
+
+    means = summer_partition_means(spark, table, months)
     return rank_all(means, [F.col("mean_c").desc(), F.col("state").asc()]).select(
         "state", "mean_c", "readings", "rank")
 

@@ -70,7 +70,7 @@ def test_read_csv_typed_skips_each_header(spark, scratch):
 
 def test_table_build_reload_and_listing(spark, scratch, sf001):
     raw = weather.readings(spark, sf001)
-    tables = warehouse.weather_table_build(spark, raw, "wh_test_build", scratch + "/db")
+    tables = warehouse.weather_table_build(spark, sf001 + "/hourly_temps.parquet", "wh_test_build", scratch + "/db")
     part_dir = spark.sql(f"DESCRIBE FORMATTED {tables['by_month']}").filter("col_name = 'Location'").first().data_type
     january = [f for f in os.listdir(part_dir.replace("file:", "") + "/month=1") if f.endswith(".parquet")]
     mtime = {f: os.path.getmtime(part_dir.replace("file:", "") + "/month=1/" + f) for f in january}
@@ -82,14 +82,15 @@ def test_table_build_reload_and_listing(spark, scratch, sf001):
     listing = {r.month: (r.partition, r.rows) for r in warehouse.weather_partition_listing(spark, tables["by_month"]).collect()}
     want = {r.month: r["count"] for r in raw.groupBy("month").count().collect()}
     assert {m: v[1] for m, v in listing.items()} == want and listing[1][0] == "month=1"
-    assert os.path.isdir(tables["raw_files"].replace("file:", ""))
+    assert os.path.exists(tables["raw_files"]) and spark.read.parquet(tables["raw_files"]).count() == raw.count()
 
 
 def test_summer_ranking_reads_only_summer_partitions(spark, scratch, sf001):
     raw = weather.readings(spark, sf001)
-    tables = warehouse.weather_table_build(spark, raw, "wh_test_prune", scratch + "/db")
+    tables = warehouse.weather_table_build(spark, sf001 + "/hourly_temps.parquet", "wh_test_prune", scratch + "/db")
+    means = warehouse.summer_partition_means(spark, tables["by_month"])
+    plan = means._jdf.queryExecution().executedPlan().toString()
     ranked = warehouse.summer_ranking_from_partitions(spark, tables["by_month"])
-    plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ IN \(6,7,8\)", plan)
     flat = weather.summer_state_ranking(raw)
     assert sorted(map(tuple, ranked.collect())) == sorted(map(tuple, flat.collect()))
