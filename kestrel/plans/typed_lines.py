@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.arrays import (array_bounds_map, array_first, array_last, array_length, array_squares,
                                       array_unique, every_second, every_second_above)
-from kestrel.functions.text import split_whitespace
 from kestrel.operators.user_code import flat_map_records
 from kestrel.sources.tables import read_table_file
 from kestrel.sources.text import stopword_set, write_text

@@ -1,5 +1,4 @@
 """Column functions on small hand-checkable inputs."""
-import datetime as dt
 
 from pyspark.sql import functions as F
 

@@ -1,5 +1,4 @@
 """Binary and archive sources, EXIF extraction and operator laws."""
-import io
 import os
 import struct
 import zipfile
