@@ -103,3 +103,16 @@ def prefix(c: Column | str, n: int) -> Column:
 def bucket_label(c: Column | str, bound, low: str, high: str) -> Column:
     """``low`` when c <= bound, else ``high`` (NULL takes ``high``)."""
     return F.when(_col(c) <= F.lit(bound), F.lit(low)).otherwise(F.lit(high))
+
+
+def tokenize(c: Column | str, mode: str = "space") -> Column:
+    """Tokens by mode: ``space`` (every single space, empty tokens kept),
+    ``whitespace`` (runs of white space, empty dropped) or ``normalized``
+    (lower case, non-alphanumeric runs as separators, empty dropped)."""
+    if mode == "space":
+        return split_spaces(c)
+    if mode == "whitespace":
+        return split_whitespace(c)
+    if mode == "normalized":
+        return nonempty_space_tokens(normalize_text(c))
+    raise ValueError(f"unknown tokenizer mode {mode!r}")

@@ -123,3 +123,11 @@ def share_true(flag: Column | str) -> Column:
     """Fraction of rows whose flag is true (NULL counts as false)."""
     flag = F.col(flag) if isinstance(flag, str) else flag
     return F.avg(F.coalesce(flag, F.lit(False)).cast("int")).cast("double")
+
+
+def join_on(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+            how: str = "inner", left_alias: str = "l", right_alias: str = "r") -> DataFrame:
+    """Join on an equality of two key columns, keeping both keys; the sides
+    are aliased so same-named columns stay addressable as ``l.x`` / ``r.x``."""
+    a, b = left.alias(left_alias), right.alias(right_alias)
+    return a.join(b, F.col(f"{left_alias}.{left_key}") == F.col(f"{right_alias}.{right_key}"), how)

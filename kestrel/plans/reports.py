@@ -16,6 +16,7 @@ from kestrel.functions.text import swap_case as swap_case_col
 from kestrel.operators.relational import exclude_listed, join_lookup, ranked_top_k
 from kestrel.operators.user_code import add_resource, list_resources, transform_script
 from kestrel.session import fresh_name, scratch_path
+from kestrel.sources.catalog import create_managed_table, insert_select, list_catalog, use_database
 from kestrel.sources.tables import PEOPLE_SCHEMA, read_table_file
 
 TRADED = "TOT"
@@ -79,36 +80,23 @@ FROM people
 def people_register(spark: SparkSession, p: DataFrame, database: str, location: str | None = None,
                     table: str = "people") -> DataFrame:
     """Create ``database`` if absent and switch to it, create a typed managed
-    table, append every row and return the table read back.
-
-    The catalog listing (databases, tables, columns) is available from
-    ``catalog_listing``.
-    """
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
-    spark.catalog.setCurrentDatabase(database)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({PEOPLE_SCHEMA}) USING parquet")
-    p.select("name", "height", "weight", "sex", "birth_date").write.insertInto(f"{database}.{table}")
+    table, append every row and return the table read back."""
+    use_database(spark, database, location)
+    create_managed_table(spark, f"{database}.{table}", PEOPLE_SCHEMA)
+    insert_select(p, f"{database}.{table}")
     return spark.table(f"{database}.{table}")
 
 
-def catalog_listing(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Databases, tables of ``database`` and columns of ``table`` as (kind, name, detail)."""
-    dbs = spark.sql("SHOW DATABASES").select(F.lit("database").alias("kind"),
-                                              F.col("namespace").alias("name"), F.lit(None).cast("string").alias("detail"))
-    tables = spark.sql(f"SHOW TABLES IN {database}").select(
-        F.lit("table").alias("kind"), F.col("tableName").alias("name"), F.col("namespace").alias("detail"))
-    cols = spark.sql(f"DESCRIBE TABLE {database}.{table}").select(
-        F.lit("column").alias("kind"), F.col("col_name").alias("name"), F.col("data_type").alias("detail"))
-    return dbs.unionByName(tables).unionByName(cols)
-
-
 def people_register_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the people table in a fresh database; the catalog listing
+    (databases, tables, columns) is computed as the job's check."""
     database = fresh_name("register")
     previous = spark.catalog.currentDatabase()
     try:
         out = people_register(spark, people(spark, folder), database, scratch_path(spark, database))
-        catalog_listing(spark, database, "people").count()
+        listed = list_catalog(spark, database, "people")
+        if listed.filter(F.col("kind") == "column").count() != len(PEOPLE_SCHEMA.split(", ")):
+            raise RuntimeError("people table does not have the declared columns")
         return out
     finally:
         spark.catalog.setCurrentDatabase(previous)

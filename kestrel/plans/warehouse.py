@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.csv_record import parse_reading
 from kestrel.functions.temperature import f10_to_celsius
 from kestrel.operators.user_code import map_records
+from kestrel.sources.catalog import create_external_table, drop_table, insert_partitioned
 from kestrel.session import fresh_name, scratch_path
 from kestrel.sources.csv import (csv_field_count, csv_fields, is_integer_text, is_number_text,
                                  quotes_balanced, read_csv_inferred)
@@ -265,8 +266,7 @@ def weather_table_build(spark: SparkSession, raw_path: str, database: str, locat
     dropping the external table at the end leaves the delivered files alone.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.readings_raw USING parquet LOCATION '{raw_path}'")
-    source = spark.table(f"{database}.readings_raw")
+    source = create_external_table(spark, f"{database}.readings_raw", raw_path, fmt="parquet")
     (curated_readings(source).write.mode("overwrite").format("parquet").option("compression", "snappy")
         .saveAsTable(f"{database}.readings"))
     (spark.table(f"{database}.readings").hint("rebalance", "month").write.mode("overwrite").format("parquet")
@@ -278,7 +278,7 @@ def weather_table_build(spark: SparkSession, raw_path: str, database: str, locat
     }
     if len(set(counts.values())) != 1:
         raise RuntimeError(f"row counts disagree across stages: {counts}")
-    spark.sql(f"DROP TABLE {database}.readings_raw")
+    drop_table(spark, f"{database}.readings_raw")
     return {"readings": f"{database}.readings", "by_month": f"{database}.readings_by_month",
             "raw_files": raw_path}
 
@@ -324,24 +324,19 @@ SELECT 'month=' || CAST(month AS VARCHAR) AS partition, month, count(*) AS rows
 def reload_months(spark: SparkSession, raw: DataFrame, table: str, months: Sequence[int]) -> None:
     """Replace only the given months of a month-partitioned table.
 
-    Uses dynamic partition overwrite: partitions present in the new data are
-    replaced, all others keep their files.  A month with no input rows is
-    emptied with an explicit ``ALTER TABLE ... DROP PARTITION``.
+    Dynamic partition overwrite replaces the partitions present in the new
+    rows and leaves every other partition's files untouched, so a rerun never
+    duplicates rows.  A requested month with no input rows is emptied with
+    ``ALTER TABLE ... DROP PARTITION``.
     """
     months = sorted(set(int(m) for m in months))
     fresh = curated_readings(raw.filter(F.col("month").isin(months)))
     present = {r["month"] for r in fresh.select("month").distinct().collect()}
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        if present:
-            fresh.select(*[c for c in CURATED_COLUMNS if c != "month"], "month").hint("rebalance", "month") \
-                .write.insertInto(table, overwrite=True)
-        for m in months:
-            if m not in present:
-                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (month={m})")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if present:
+        insert_partitioned(fresh.hint("rebalance", "month"), table, overwrite=True)
+    for m in months:
+        if m not in present:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (month={m})")
 
 
 def weather_partition_reload_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from kestrel.functions.temperature import celsius_to_fahrenheit, f10_to_celsius,
 from kestrel.functions.text import bucket_label, prefix, token_count
 from kestrel.operators.relational import join_lookup, rank_all, top_per_group
 from kestrel.operators.user_code import reduce_by_key
+from kestrel.sources.catalog import run_sql
 from kestrel.sources.tables import read_table_file
 
 SUMMER_MONTHS = (6, 7, 8)
@@ -63,6 +64,19 @@ def summer_state_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
     return summer_state_ranking(readings(spark, folder))
 
 
+def summer_state_ranking_sql(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """The same ranking written as SQL text over a temporary view; Catalyst
+    plans it like the DataFrame form.  The global rank uses a window, which
+    suits the small per-state result."""
+    return run_sql(spark, """
+        SELECT state, mean_c, readings, CAST(row_number() OVER (ORDER BY mean_c DESC, state) AS INT) AS rank
+        FROM (SELECT state, ((sum(temp_f10) / count(temp_f10)) / 1e1 - 32) * 5 / 9 AS mean_c,
+                     count(temp_f10) AS readings
+              FROM summer_readings
+              WHERE month IN (6, 7, 8) AND temp_f10 IS NOT NULL
+              GROUP BY state)""", summer_readings=df)
+
+
 SUMMER_STATE_RANKING_SQL = """
 SELECT state, mean_c, readings,
        CAST(row_number() OVER (ORDER BY mean_c DESC, state) AS INT) AS rank

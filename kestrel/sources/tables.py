@@ -36,3 +36,21 @@ CURATED_WEATHER_SCHEMA = (
 SONGS_SCHEMA = "id bigint, title string, year int, artist string, genre string, text string"
 PEOPLE_SCHEMA = "name string, height int, weight double, sex string, birth_date date"
 LINES_SCHEMA = "value string"
+
+
+def inline_table(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small literal relation, for lookups written in code."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> None:
+    """Snappy Parquet, optionally partitioned by columns."""
+    writer = df.write.mode(mode).option("compression", "snappy")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def preview(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:
+    """A few rows: any ``n`` rows, or the first ``n`` by ``order_by``."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
