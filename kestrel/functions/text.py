@@ -71,8 +71,10 @@ def clean_word(c: Column | str) -> Column:
 
 
 def token_count(c: Column | str) -> Column:
-    """Pieces when split at every single space (an empty text counts 1)."""
-    return F.size(split_spaces(c)).cast("int")
+    """Pieces when split at every single space (an empty text counts 1;
+    NULL stays NULL whatever the session's ANSI setting)."""
+    c = _col(c)
+    return F.when(c.isNotNull(), F.size(split_spaces(c))).cast("int")
 
 
 def swap_case(c: Column | str) -> Column:

@@ -1,12 +1,11 @@
 """Epoch-time Column functions that do not depend on the session time zone.
 
-Formatting goes through a TIMESTAMP_NTZ holding the UTC wall-clock time, so a
+Text is assembled from the UTC day number and the seconds of that day, so a
 session configured for another zone still prints UTC.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,20 +27,20 @@ def timestamp_to_epoch(ts: Column | str) -> Column:
     return F.unix_micros(_col(ts)) / F.lit(1_000_000.0)
 
 
-def utc_wall_clock(seconds: Column | str) -> Column:
-    """Epoch seconds -> TIMESTAMP_NTZ of the UTC wall-clock time."""
+def format_epoch_minutes(seconds: Column | str) -> Column:
+    """Epoch seconds -> 'yyyy-MM-dd HH:mm' in UTC, seconds dropped (not rounded).
+
+    Built from the UTC day number and the seconds of that day, so no step
+    passes through the session time zone (which could shift a time that falls
+    into a daylight-saving gap there)."""
     micros = F.floor(_col(seconds) * F.lit(1_000_000)).cast("long")
     day_micros = 86_400_000_000
-    days = F.floor(micros / F.lit(day_micros)).cast("int")
-    rest = (micros - days.cast("long") * F.lit(day_micros)).cast("decimal(18,6)")
-    secs = (rest / F.lit(1_000_000)).cast("decimal(18,6)")
-    unix_epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return unix_epoch + F.make_dt_interval(days, F.lit(0), F.lit(0), secs)
-
-
-def format_epoch_minutes(seconds: Column | str) -> Column:
-    """Epoch seconds -> 'yyyy-MM-dd HH:mm' in UTC, seconds dropped (not rounded)."""
-    return F.date_format(utc_wall_clock(seconds), "yyyy-MM-dd HH:mm")
+    days = F.floor(micros / F.lit(day_micros)).cast("long")
+    second_of_day = F.floor((micros - days * F.lit(day_micros)) / F.lit(1_000_000)).cast("long")
+    day = F.date_from_unix_date(days.cast("int"))
+    return F.format_string("%04d-%02d-%02d %02d:%02d", F.year(day), F.month(day), F.dayofmonth(day),
+                           F.floor(second_of_day / 3600).cast("int"),
+                           F.floor((second_of_day % 3600) / 60).cast("int"))
 
 
 def elapsed_seconds(seconds: Column | str, origin_epoch: int = DEFAULT_ORIGIN_EPOCH) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kestrel.session import fresh_name
+from kestrel.session import fresh_name, ship_package
 
 
 def add_resource(spark: SparkSession, path: str) -> None:
@@ -52,6 +52,7 @@ def transform_script(df: DataFrame, cols: Sequence[str], command: str, schema: s
 def map_records(df: DataFrame, fn: Callable[[dict], dict | None], schema: str | StructType) -> DataFrame:
     """Apply ``fn`` to every record; a ``None`` result drops the record.
     ``fn`` takes and returns plain dicts; it runs over Arrow batches."""
+    ship_package(df.sparkSession)
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     names = out_schema.fieldNames()
 
@@ -67,6 +68,7 @@ def map_records(df: DataFrame, fn: Callable[[dict], dict | None], schema: str |
 def flat_map_records(df: DataFrame, column: str, fn: Callable[[object], Sequence[object]],
                      out_col: str, out_type: str = "string") -> DataFrame:
     """Apply a one-to-many ``fn`` to ``column``; one output row per item."""
+    ship_package(df.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -92,6 +94,7 @@ def reduce_by_key(df: DataFrame, keys: Sequence[str], values: Sequence[str],
        over ``salts`` tasks;
     3. at most ``salts`` partials per key are shuffled by key and merged.
     """
+    ship_package(df.sparkSession)
     keys = list(keys)
     values = list(values)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions import exif
-from kestrel.session import scratch_path
+from kestrel.session import scratch_path, ship_package
 from kestrel.sources.tables import read_table_file
 
 METADATA_SCHEMA = ("path string, datetime string, exposure_s double, width int, height int, "
@@ -58,6 +58,7 @@ def _metadata_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 def image_metadata(files: DataFrame) -> DataFrame:
     """path, datetime, exposure_s, width, height, orientation, has_error, error."""
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInPandas(_metadata_batches, METADATA_SCHEMA)
 
 
@@ -75,6 +76,7 @@ def _tag_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def image_exif_tags(files: DataFrame) -> DataFrame:
     """(path, tags, error): every decoded tag as name -> value text; tags
     without a standard name keep their number."""
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInPandas(_tag_batches, TAGS_SCHEMA)
 
 

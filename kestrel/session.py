@@ -78,3 +78,32 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A catalog identifier that no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+_SHIPPED_APPS: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Jobs that run Python inside tasks (Arrow-batched functions) pickle
+    references to this package's functions; the package is zipped on the
+    driver and distributed with ``addPyFile``, as ``--py-files`` would.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_APPS:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="kestrel-pyfiles-"), "kestrel.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(target)
+    _SHIPPED_APPS.add(sc.applicationId)

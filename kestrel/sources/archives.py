@@ -16,6 +16,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.session import ship_package
+
 ZIPPED_LINES_SCHEMA = "archive string, member string, line_no bigint, value string, member_size bigint"
 
 # A line ends at LF, CR LF or a lone CR.
@@ -66,6 +68,7 @@ def zipped_lines(files: DataFrame) -> DataFrame:
     """Lines of every member of every archive in a ``binaryFile`` DataFrame:
     archive, member, line_no (1-based within the member), value (without its
     line ending) and member_size (uncompressed bytes)."""
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInPandas(_unzip_batches, ZIPPED_LINES_SCHEMA)
 
 
