@@ -1,15 +1,14 @@
 """Whole-file binary sources and ZIP archives.
 
 Archives are not splittable, so a job over them scales with the number of
-archives: each one is read whole by ``binaryFile`` into one task and unpacked
-there with the standard ``zipfile`` module, yielding Arrow batches of bounded
-size so a large member never has to be held as rows all at once.
+archives: each task opens its archives from storage by path and unpacks them
+with the standard ``zipfile`` module, streaming members line by line into
+Arrow batches of bounded size.
 """
 
 from __future__ import annotations
 
 import io
-import re
 import zipfile
 from collections.abc import Iterator
 
@@ -20,8 +19,6 @@ from kestrel.session import ship_package
 
 ZIPPED_LINES_SCHEMA = "archive string, member string, line_no bigint, value string, member_size bigint"
 
-# A line ends at LF, CR LF or a lone CR.
-_LINE_BREAK = re.compile(r"\r\n|\r|\n")
 _BATCH_ROWS = 10_000
 
 
@@ -36,42 +33,61 @@ def read_binary(spark: SparkSession, path: str, glob: str | None = None,
     return reader.load(path)
 
 
-def split_lines(text: str) -> list[str]:
-    """Lines of a text; a final line break does not start another line."""
-    lines = _LINE_BREAK.split(text)
-    if lines and lines[-1] == "" and text:
-        lines.pop()
-    return lines if text else []
+def open_path(path: str):
+    """Open a file by URI (local, HDFS, S3, ...) for random access."""
+    import pyarrow.fs as pafs
+
+    fs, inner = pafs.FileSystem.from_uri(path)
+    return fs.open_input_file(inner)
+
+
+def _member_frames(archive: str, zf: zipfile.ZipFile) -> Iterator[pd.DataFrame]:
+    for info in zf.infolist():
+        if info.is_dir():
+            continue
+        with zf.open(info) as member:
+            # newline=None ends lines at LF, CR LF or CR and hands them back ending in LF
+            text = io.TextIOWrapper(member, encoding="utf-8", newline=None)
+            chunk: list[str] = []
+            first = 1
+            for line in text:
+                chunk.append(line[:-1] if line.endswith("\n") else line)
+                if len(chunk) == _BATCH_ROWS:
+                    yield _frame(archive, info, first, chunk)
+                    first += len(chunk)
+                    chunk = []
+            if chunk:
+                yield _frame(archive, info, first, chunk)
+
+
+def _frame(archive: str, info: zipfile.ZipInfo, first: int, chunk: list[str]) -> pd.DataFrame:
+    return pd.DataFrame({"archive": archive, "member": info.filename,
+                         "line_no": range(first, first + len(chunk)), "value": chunk,
+                         "member_size": info.file_size})
 
 
 def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        for archive, content in zip(pdf["path"], pdf["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    text = zf.read(info).decode("utf-8")
-                    lines = split_lines(text)
-                    for start in range(0, len(lines), _BATCH_ROWS):
-                        chunk = lines[start:start + _BATCH_ROWS]
-                        yield pd.DataFrame({
-                            "archive": archive,
-                            "member": info.filename,
-                            "line_no": range(start + 1, start + 1 + len(chunk)),
-                            "value": chunk,
-                            "member_size": info.file_size,
-                        })
+        for archive in pdf["path"]:
+            with open_path(archive) as raw, zipfile.ZipFile(raw) as zf:
+                yield from _member_frames(archive, zf)
 
 
 def zipped_lines(files: DataFrame) -> DataFrame:
-    """Lines of every member of every archive in a ``binaryFile`` DataFrame:
-    archive, member, line_no (1-based within the member), value (without its
-    line ending) and member_size (uncompressed bytes)."""
+    """Lines of every member of every archive listed in ``files`` (a ``path``
+    column of file URIs): archive, member, line_no (1-based within the
+    member), value (without its line ending) and member_size (uncompressed
+    bytes).
+
+    Each task opens its archives from storage by path and streams members
+    line by line, so memory stays bounded by one batch of lines whatever the
+    archive or member size.
+    """
     ship_package(files.sparkSession)
-    return files.select("path", "content").mapInPandas(_unzip_batches, ZIPPED_LINES_SCHEMA)
+    return files.select("path").mapInPandas(_unzip_batches, ZIPPED_LINES_SCHEMA)
 
 
 def read_zipped_lines(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
-    """``zipped_lines`` over the archives found at ``path``."""
-    return zipped_lines(read_binary(spark, path, glob))
+    """``zipped_lines`` over the archives found at ``path``; only the file
+    listing comes from ``binaryFile`` (its content column is never read)."""
+    return zipped_lines(read_binary(spark, path, glob).select("path"))

@@ -21,7 +21,7 @@ from kestrel.functions.timefmt import (DEFAULT_ORIGIN_EPOCH, elapsed_seconds, ep
                                        format_epoch_minutes, timestamp_to_epoch)
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table_file
-from kestrel.streaming.words import latest_snapshot, read_table_stream, write_snapshots
+from kestrel.streaming.words import read_table_stream, run_counts_to_latest
 
 SENSOR_JSON_SCHEMA = "ts double, event_type string, cust_id bigint, temperature double, _corrupt string"
 DECODED_SCHEMA = "ts timestamp, event_type string, cust_id bigint, temperature double"
@@ -119,10 +119,7 @@ def customer_summary(events: DataFrame) -> DataFrame:
 
 def sensor_customer_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     events = decode_sensor_events(read_table_stream(spark, folder, "sensor_feed"))
-    out = scratch_path(spark, "sensor-summary")
-    query = write_snapshots(customer_summary(events), out, scratch_path(spark, "sensor-summary-checkpoint"))
-    query.awaitTermination()
-    return latest_snapshot(spark, out)
+    return run_counts_to_latest(spark, customer_summary(events), "sensor-summary", ["cust_id"])
 
 
 def sensor_time_formats(events: DataFrame, origin_epoch: int = DEFAULT_ORIGIN_EPOCH) -> DataFrame:

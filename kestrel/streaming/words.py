@@ -7,10 +7,14 @@ batch twin agree however the lines are cut into micro-batches.
 
 Running counts keep one state row per distinct word in the state store,
 checkpointed with the query, so a restart resumes without losing or double
-counting lines.  Complete output mode re-emits the whole table each trigger;
-``write_snapshots`` stores each emission as its own folder named by batch id
-(a replayed batch overwrites its folder), and ``latest_snapshot`` reads the
-newest one back.
+counting lines.  Two ways out:
+
+* complete mode re-emits the whole table each trigger; ``write_snapshots``
+  stores each emission as its own folder named by batch id (a replayed batch
+  overwrites its folder) and ``latest_snapshot`` reads the newest one back;
+* update mode emits only the rows a trigger changed; ``write_update_batches``
+  stores those and ``latest_per_key`` keeps the newest row of every key.
+  Its cost per trigger follows the input, not the size of the state.
 """
 
 from __future__ import annotations
@@ -106,6 +110,42 @@ def write_snapshots(counts: DataFrame, out_path: str, checkpoint: str, available
     return writer.start()
 
 
+def write_update_batches(counts: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Write only the rows each micro-batch changed (update output mode) to
+    ``<out_path>/batch_id=<id>``; a replayed batch overwrites its folder.
+    Cheaper than complete snapshots when the state is large."""
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    return (counts.writeStream.outputMode("update").foreachBatch(save)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def latest_per_key(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
+    """The newest row of every key across the batches of ``write_update_batches``
+    (a partial ``max_by`` per key, combined map-side)."""
+    rows = spark.read.parquet(out_path)
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def run_counts_to_latest(spark: SparkSession, counts: DataFrame, label: str, keys: list[str]) -> DataFrame:
+    """Run a running aggregation in update mode until the available input is
+    consumed and return the final value of every key."""
+    out = scratch_path(spark, f"{label}-updates")
+    _seed_empty_batch(spark, counts, out)
+    write_update_batches(counts, out, scratch_path(spark, f"{label}-checkpoint")).awaitTermination()
+    return latest_per_key(spark, out, keys)
+
+
+def _seed_empty_batch(spark: SparkSession, result: DataFrame, out_path: str) -> None:
+    """An empty batch -1 with the result's schema, so reading the output works
+    (and yields nothing) even when the input produced no micro-batch."""
+    spark.createDataFrame([], result.schema).write.mode("overwrite").parquet(f"{out_path}/batch_id=-1")
+
+
 def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest snapshot written by ``write_snapshots``."""
     snapshots = spark.read.parquet(out_path)
@@ -138,6 +178,7 @@ def run_counts_to_snapshot(spark: SparkSession, counts: DataFrame, label: str) -
     """Run a running count until the available input is consumed and return
     its final complete result, read back from the snapshot files."""
     out = scratch_path(spark, f"{label}-snapshots")
+    _seed_empty_batch(spark, counts, out)
     query = write_snapshots(counts, out, scratch_path(spark, f"{label}-checkpoint"))
     query.awaitTermination()
     return latest_snapshot(spark, out)
@@ -152,19 +193,19 @@ def stream_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_long_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table_stream(spark, folder, "typed_lines")
-    return run_counts_to_snapshot(spark, stream_long_word_count(lines), "long-word-count")
+    return run_counts_to_latest(spark, stream_long_word_count(lines), "long-word-count", ["word"])
 
 
 def stream_count_without_stopwords_job(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table_stream(spark, folder, "typed_lines")
     stop = spark.read.parquet(f"{folder}/stopwords.parquet")
-    return run_counts_to_snapshot(spark, stream_count_without_stopwords(lines, stop), "content-word-count")
+    return run_counts_to_latest(spark, stream_count_without_stopwords(lines, stop), "content-word-count", ["word"])
 
 
 def stream_count_folding_stopwords_job(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table_stream(spark, folder, "typed_lines")
     stop = spark.read.parquet(f"{folder}/stopwords.parquet")
-    return run_counts_to_snapshot(spark, stream_count_folding_stopwords(lines, stop), "folded-word-count")
+    return run_counts_to_latest(spark, stream_count_folding_stopwords(lines, stop), "folded-word-count", ["word"])
 
 
 def stream_word_count_console_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,3 +113,31 @@ def test_time_formats(spark):
     feed = spark.createDataFrame([(SENSOR_LINES[0],)], "value string")
     r = sensors.sensor_time_formats(sensors.decode_sensor_events(feed, keep_epoch=True)).first()
     assert (r.ts_text, r.elapsed_s, r.elapsed_days, r.elapsed_weeks) == ("2017-08-21 18:26", 0, 0, 0)
+
+
+def test_update_batches_equal_complete_snapshots(spark, scratch):
+    stop = spark.createDataFrame([("the",)], "word string")
+    landing = scratch + "/landing"
+    for b in (["the cat  The dog", "cat"], ["dog dog", ""], ["bird"]):
+        land(spark, landing, b)
+    def build(s):
+        return words.stream_count_without_stopwords(s, stop)
+
+    stream = words.read_line_stream(spark, landing, "parquet", max_files_per_trigger=1)
+    words.write_update_batches(build(stream), scratch + "/upd", scratch + "/ckpt-u").awaitTermination()
+    latest = {r.word: r["count"] for r in words.latest_per_key(spark, scratch + "/upd", ["word"]).collect()}
+    stream = words.read_line_stream(spark, landing, "parquet", max_files_per_trigger=1)
+    words.write_snapshots(build(stream), scratch + "/snap", scratch + "/ckpt-s").awaitTermination()
+    snap = {r.word: r["count"] for r in words.latest_snapshot(spark, scratch + "/snap").collect()}
+    assert latest == snap == {"cat": 2, "dog": 3, "bird": 1}
+
+
+def test_empty_stream_gives_empty_typed_result(spark, scratch):
+    landing = scratch + "/landing"
+    spark.createDataFrame([], "value string").write.parquet(landing)
+    stream = words.read_line_stream(spark, landing, "parquet")
+    latest = words.run_counts_to_latest(spark, words.stream_long_word_count(stream), "empty", ["word"])
+    assert latest.count() == 0 and latest.columns == ["word", "count"]
+    stream = words.read_line_stream(spark, landing, "parquet")
+    snap = words.run_counts_to_snapshot(spark, words.stream_word_count(stream), "empty")
+    assert snap.count() == 0 and snap.columns == ["word", "count"]
