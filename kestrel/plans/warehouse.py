@@ -118,14 +118,16 @@ def weather_csv_ingest(lines: DataFrame, out_path: str) -> dict[str, str]:
 
     * ``lines/kind=data``     valid rows as a typed Snappy Parquet table,
     * ``lines/kind=invalid``  quarantined lines with file, line_no, value, reason,
+    * ``lines/kind=header`` and ``lines/kind=empty``  the skipped lines as
+      (file, line_no) only, so every line of the delivery is accounted for,
     * ``readings_by_month``   the valid rows partitioned by month.
 
-    The raw lines are scanned once: valid and invalid lines go out in one
-    write partitioned by their kind.  Every output is written with overwrite,
-    so a rerun replaces it.  Returns the paths; read them with
-    ``read_ingested`` and ``read_quarantine``.
+    The raw lines are scanned once: every line goes out in one write
+    partitioned by its kind.  Every output is written with overwrite, so a
+    rerun replaces it.  Returns the paths; read them with ``read_ingested``
+    and ``read_quarantine``.
     """
-    classified = classify_csv_lines(lines).filter(F.col("kind").isin("data", "invalid"))
+    classified = classify_csv_lines(lines)
     is_data = F.col("kind") == "data"
     out = classified.select(
         "file", "line_no", *[F.when(is_data, expr).alias(name) for name, expr in _typed_fields().items()],
@@ -194,25 +196,26 @@ FROM valid WHERE v[5] <> '' AND TRY_CAST(v[2] AS INT) IN (6, 7, 8)
 def weather_load_reconcile(lines: DataFrame, out_path: str) -> DataFrame:
     """Counts per stage: raw, header, empty, parsed, quarantined, loaded.
 
-    The first five come from one aggregation over the classified lines; the
-    loaded count is read from the written table.
+    ``raw`` counts the input lines directly; the per-kind counts come from the
+    ingest's output, grouped by its partition column (no line is parsed
+    twice); ``loaded`` counts the rows read back from the typed table.
+    Laws: raw = header + empty + parsed + quarantined, loaded = parsed.
     """
     paths = weather_csv_ingest(lines, out_path)
     spark = lines.sparkSession
-    classified = classify_csv_lines(lines)
-    counts = classified.agg(
-        F.count(F.lit(1)).alias("raw"),
+    kinds = spark.read.parquet(paths["lines"]).select("kind").agg(
         F.count_if(F.col("kind") == "header").alias("header"),
         F.count_if(F.col("kind") == "empty").alias("empty"),
         F.count_if(F.col("kind") == "data").alias("parsed"),
         F.count_if(F.col("kind") == "invalid").alias("quarantined"),
     )
-    loaded = read_ingested(spark, paths).agg(F.count(F.lit(1)).alias("loaded"))
-    both = counts.crossJoin(loaded)
-    stages = ["raw", "header", "empty", "parsed", "quarantined", "loaded"]
+    middle = ["header", "empty", "parsed", "quarantined"]
     stack = "stack({n}, {pairs}) AS (stage, rows)".format(
-        n=len(stages), pairs=", ".join(f"'{s}', {s}" for s in stages))
-    return both.selectExpr(stack)
+        n=len(middle), pairs=", ".join(f"'{s}', {s}" for s in middle))
+    raw = lines.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("raw").alias("stage"), "rows")
+    loaded = read_ingested(spark, paths).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("loaded").alias("stage"), "rows")
+    return raw.unionByName(kinds.selectExpr(stack)).unionByName(loaded)
 
 
 def weather_load_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
