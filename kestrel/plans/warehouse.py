@@ -218,6 +218,20 @@ def weather_load_reconcile(lines: DataFrame, out_path: str) -> DataFrame:
     return raw.unionByName(kinds.selectExpr(stack)).unionByName(loaded)
 
 
+WEATHER_LOAD_RECONCILE_SQL = _CSV_VALID_SQL + f""",
+c AS (SELECT (SELECT count(*) FROM temp_csv_lines) AS raw,
+             (SELECT count(*) FROM l WHERE line = '{CSV_HEADER}') AS header,
+             (SELECT count(*) FROM l WHERE line = '') AS empty,
+             (SELECT count(*) FROM valid) AS parsed)
+SELECT 'raw' AS stage, raw AS rows FROM c
+UNION ALL SELECT 'header', header FROM c
+UNION ALL SELECT 'empty', empty FROM c
+UNION ALL SELECT 'parsed', parsed FROM c
+UNION ALL SELECT 'quarantined', raw - header - empty - parsed FROM c
+UNION ALL SELECT 'loaded', parsed FROM c
+"""
+
+
 def weather_load_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
     return weather_load_reconcile(csv_lines(spark, folder), scratch_path(spark, "csv-reconcile"))
 

@@ -143,3 +143,19 @@ def test_mark_listed_never_repeats_rows(spark):
     lookup = spark.createDataFrame([("a",), ("a",)], "word string")
     rows = sorted(map(tuple, relational.mark_listed(df, lookup, "word", "hit").collect()))
     assert rows == [("a", True), ("a", True), ("b", False)]
+
+
+def test_image_folder_read_whole(spark, scratch):
+    folder = os.path.join(scratch, "imgs", "batch")
+    os.makedirs(folder)
+    main = [(exif.ORIENTATION, 3, 3)]
+    with open(os.path.join(folder, "a.jpg"), "wb") as fh:
+        fh.write(jpeg(tiff("MM", main)))
+    with open(os.path.join(folder, "b.JPG"), "wb") as fh:
+        fh.write(b"\x89PNG\r\n\x1a\n")
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("not an image")
+    files = images.read_image_folder(spark, os.path.join(scratch, "imgs"))
+    rows = {os.path.basename(r.path): r for r in images.image_metadata(files).collect()}
+    assert set(rows) == {"a.jpg", "b.JPG"}
+    assert rows["a.jpg"].orientation == 3 and not rows["a.jpg"].has_error and rows["b.JPG"].has_error

@@ -156,3 +156,14 @@ def test_team_prefix_script_one_row_per_row(spark):
     teams = spark.createDataFrame([("AAA", "Alpha Wolves"), ("B", "Z"), ("C", "")], "team string, team_full string")
     rows = {r.team: r.team2 for r in reports.team_name_prefix_script(spark, teams).collect()}
     assert rows["AAA"] == "Al" and rows["B"] == "Z" and len(rows) == 3
+
+
+def test_cold_reading_count_is_strict(spark):
+    from kestrel.plans import weather
+    from kestrel.sources.tables import HOURLY_TEMPS_SCHEMA
+
+    rows = [("S1", 1, 1, h, t, "C", 47.0, -100.0, 500.0, state, "N") for h, t, state in
+            [(1, 139, "ND"), (2, 140, "ND"), (3, None, "ND"), (4, 100, "nd"), (5, 0, "MN")]]
+    df = spark.createDataFrame(rows, HOURLY_TEMPS_SCHEMA)
+    assert weather.cold_reading_count(df).first().readings == 1
+    assert weather.cold_reading_count(df, "XX").first().readings == 0
