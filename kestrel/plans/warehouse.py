@@ -348,7 +348,8 @@ def reload_months(spark: SparkSession, raw: DataFrame, table: str, months: Seque
     """
     months = sorted(set(int(m) for m in months))
     fresh = curated_readings(raw.filter(F.col("month").isin(months)))
-    present = {r["month"] for r in fresh.select("month").distinct().collect()}
+    # which of the requested months have rows: at most len(months) values reach the driver
+    present = {r["month"] for r in fresh.select("month").distinct().limit(len(months)).collect()}
     if present:
         insert_partitioned(fresh.hint("rebalance", "month"), table, overwrite=True)
     for m in months:
