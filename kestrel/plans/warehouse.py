@@ -123,9 +123,10 @@ def weather_csv_ingest(lines: DataFrame, out_path: str) -> dict[str, str]:
     * ``readings_by_month``   the valid rows partitioned by month.
 
     The raw lines are scanned once: every line goes out in one write
-    partitioned by its kind.  Every output is written with overwrite, so a
-    rerun replaces it.  Returns the paths; read them with ``read_ingested``
-    and ``read_quarantine``.
+    partitioned by its kind, and the written lines must number exactly the
+    delivered ones (headers + empty + valid + quarantined = lines).  Every
+    output is written with overwrite, so a rerun replaces it.  Returns the
+    paths; read them with ``read_ingested`` and ``read_quarantine``.
     """
     classified = classify_csv_lines(lines)
     is_data = F.col("kind") == "data"
@@ -136,6 +137,9 @@ def weather_csv_ingest(lines: DataFrame, out_path: str) -> dict[str, str]:
              "by_month": f"{out_path}/readings_by_month"}
     out.write.mode("overwrite").option("compression", "snappy").partitionBy("kind").parquet(paths["lines"])
     spark = lines.sparkSession
+    written, raw = spark.read.parquet(paths["lines"]).count(), lines.count()
+    if written != raw:
+        raise RuntimeError(f"ingest accounted for {written} of {raw} delivered lines")
     write_month_partitions(read_ingested(spark, paths), paths["by_month"])
     return paths
 
