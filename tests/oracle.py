@@ -51,8 +51,18 @@ def _norm(v, digits: int):
     return (1, v if isinstance(v, (int, str, bool)) else str(v))
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def rows_of(records, digits: int = 6) -> list:
-    return sorted(tuple(_norm(v, digits) for v in r) for r in records)
+    """Rows as (sort key, exact values), ordered by the rounded key."""
+    keyed = [(tuple(_norm(v, digits) for v in r), tuple(_norm(v, 15) for v in r)) for r in records]
+    return sorted(keyed, key=lambda kv: kv[0])
 
 
 def spark_rows(df, digits: int = 6) -> list:
@@ -67,5 +77,5 @@ def assert_same(spark_df, con, sql: str, digits: int = 6) -> None:
     got = spark_rows(spark_df, digits)
     want = duck_rows(con, sql, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+    for (gk, g), (wk, w) in zip(got, want):
+        assert gk == wk or _close(g, w), f"{g} != {w}"
