@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.temperature import celsius_to_fahrenheit, f10_to_celsius, mean_celsius_from_sum
@@ -566,3 +566,53 @@ def state_month_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
 STATE_MONTH_MATRIX_SQL = "SELECT state, " + ", ".join(
     f"avg(CASE WHEN month = {m} THEN (temp_f10 / 10 - 32) * 5 / 9 END) AS m{m}" for m in range(1, 13)
 ) + " FROM hourly_temps WHERE temp_f10 IS NOT NULL GROUP BY state"
+
+
+# Days before each month in a 365-day year (the readings carry no year).
+DAYS_BEFORE_MONTH = (0, 31, 59, 90, 120, 151, 181, 212, 243, 273, 304, 334)
+
+
+def hour_of_year(month: str = "month", day: str = "day", hour: str = "hour") -> Column:
+    """0-based hour of a 365-day year; ``hour`` runs 1-24."""
+    offsets = F.array(*[F.lit(d) for d in DAYS_BEFORE_MONTH])
+    day_index = F.try_element_at(offsets, F.col(month)) + F.col(day) - 1
+    return (day_index * 24 + F.col(hour) - 1).cast("int")
+
+
+def station_gap_runs(df: DataFrame) -> DataFrame:
+    """Per station: hours with a reading and the longest run of consecutive
+    hours without one, the year's start and end included.
+
+    Re-delivered hours collapse map-side first (distinct station hours), so a
+    window over one station never holds more than the year's 8,760 rows.
+    """
+    hours = (df.filter(F.col("temp_f10").isNotNull())
+               .select("station", hour_of_year().alias("h")).distinct())
+    by_station = Window.partitionBy("station").orderBy("h")
+    gaps = hours.select(
+        "station", "h",
+        (F.col("h") - F.coalesce(F.lag("h").over(by_station), F.lit(-1)) - 1).alias("gap_before"),
+        F.when(F.lead("h").over(by_station).isNull(), F.lit(HOURS_PER_YEAR - 1) - F.col("h"))
+         .otherwise(F.lit(0)).alias("gap_after"),
+    )
+    return gaps.groupBy("station").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.greatest(F.max("gap_before"), F.max("gap_after")).cast("int").alias("longest_gap"),
+    )
+
+
+def station_gap_runs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return station_gap_runs(readings(spark, folder))
+
+
+STATION_GAP_RUNS_SQL = """
+WITH h AS (SELECT DISTINCT station,
+                  CAST(([0, 31, 59, 90, 120, 151, 181, 212, 243, 273, 304, 334][month] + day - 1) * 24 + hour - 1 AS INT) AS h
+           FROM hourly_temps WHERE temp_f10 IS NOT NULL),
+g AS (SELECT station, h,
+             h - coalesce(lag(h) OVER (PARTITION BY station ORDER BY h), -1) - 1 AS gap_before,
+             CASE WHEN lead(h) OVER (PARTITION BY station ORDER BY h) IS NULL THEN 8759 - h ELSE 0 END AS gap_after
+      FROM h)
+SELECT station, count(*) AS hours, CAST(greatest(max(gap_before), max(gap_after)) AS INT) AS longest_gap
+FROM g GROUP BY station
+"""

@@ -167,3 +167,17 @@ def test_cold_reading_count_is_strict(spark):
     df = spark.createDataFrame(rows, HOURLY_TEMPS_SCHEMA)
     assert weather.cold_reading_count(df).first().readings == 1
     assert weather.cold_reading_count(df, "XX").first().readings == 0
+
+
+def test_station_gap_runs_counts_year_edges_and_copies(spark):
+    from kestrel.plans import weather
+    from kestrel.sources.tables import HOURLY_TEMPS_SCHEMA
+
+    def row(station, month, day, hour, temp):
+        return (station, month, day, hour, temp, "C", 1.0, 1.0, 1.0, "TX", "N")
+
+    rows = [row("A", 1, 1, 1, 10), row("A", 1, 1, 1, 10), row("A", 1, 1, 12, 10), row("A", 12, 31, 24, 10),
+            row("A", 6, 1, 1, None), row("B", 12, 31, 24, 5), row("B", 12, 31, 24, 6)]
+    got = {r.station: (r.hours, r.longest_gap) for r in
+           weather.station_gap_runs(spark.createDataFrame(rows, HOURLY_TEMPS_SCHEMA)).collect()}
+    assert got == {"A": (3, 8759 - 11 - 1), "B": (1, 8759)}
