@@ -15,7 +15,7 @@ accented words stay whole and the underscore counts as punctuation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A run of characters that are neither letters nor digits.
@@ -118,3 +118,30 @@ def tokenize(c: Column | str, mode: str = "space") -> Column:
     if mode == "normalized":
         return nonempty_space_tokens(normalize_text(c))
     raise ValueError(f"unknown tokenizer mode {mode!r}")
+
+
+def with_token_counts(df: DataFrame, tokens: str, out: str) -> DataFrame:
+    """Add ``out``: the distinct tokens of the array column ``tokens`` with
+    their counts, as array<struct<word, count>>, computed inside each row.
+
+    The tokens are sorted and each run of equal tokens becomes one entry
+    (n log n per row, no shuffle).  The sorted array and the run starts are
+    separate columns on purpose: a lambda that referred to an outer
+    expression would re-evaluate it on every call.
+    """
+    ordered = df.withColumn("_sorted", F.sort_array(F.col(tokens)))
+    n = F.size(F.col("_sorted"))
+    positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+    with_starts = ordered.withColumn("_starts", F.filter(
+        positions,
+        lambda i: F.when(i == 1, F.lit(True)).otherwise(
+            F.element_at(F.col("_sorted"), i) != F.element_at(F.col("_sorted"), i - 1)),
+    ))
+    counted = with_starts.withColumn(out, F.transform(
+        F.col("_starts"),
+        lambda start, k: F.struct(
+            F.element_at(F.col("_sorted"), start).alias("word"),
+            (F.coalesce(F.try_element_at(F.col("_starts"), k + 2), n + 1) - start).cast("int").alias("count"),
+        ),
+    ))
+    return counted.drop("_sorted", "_starts")

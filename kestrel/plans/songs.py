@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import normalize_text, normalized_word_count, split_spaces
+from kestrel.functions.text import normalize_text, normalized_word_count, split_spaces, with_token_counts
 from kestrel.operators.relational import exclude_listed, keep_listed, rank_all, ranked_top_k, share_true
 from kestrel.sources.tables import read_table_file
 from kestrel.sources.text import stopword_set
@@ -211,10 +211,14 @@ FROM c WHERE artist IN (SELECT artist FROM p) GROUP BY artist
 
 
 def term_frequencies(s: DataFrame) -> DataFrame:
-    """(id, word, count) of every word of every song's normalised lyrics."""
-    texts = s.select("id", normalize_text("text").alias("t")).filter(F.col("t") != "")
-    words = texts.select("id", F.explode(split_spaces("t")).alias("word"))
-    return words.groupBy("id", "word").agg(F.count(F.lit(1)).cast("int").alias("count"))
+    """(id, word, count) of every word of every song's normalised lyrics.
+
+    A song's words all sit in its own row, so they are counted there
+    (``token_counts``) and the pairs are unpacked in place: no shuffle."""
+    texts = (s.select("id", normalize_text("text").alias("t")).filter(F.col("t") != "")
+               .select("id", split_spaces("t").alias("words")))
+    counted = with_token_counts(texts, "words", "counts")
+    return counted.select("id", F.inline_outer("counts"))
 
 
 def term_frequencies_job(spark: SparkSession, folder: str) -> DataFrame:

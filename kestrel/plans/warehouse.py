@@ -58,7 +58,7 @@ def classify_csv_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.regexp_replace(F.col("value"), "\r$", "")
     staged = lines.select("file", "line_no", "value", line.alias("line"))
-    split = staged.select("*", F.inline(F.array(csv_fields(F.col("line"), CSV_FIELDS))))
+    split = staged.select("*", F.inline_outer(F.array(csv_fields(F.col("line"), CSV_FIELDS))))
     f = {name: F.col(name) for name in CSV_FIELDS}
     temp, elev = f["TEMP"], f["ELEVATION"]
     checks = [

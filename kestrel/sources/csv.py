@@ -96,4 +96,4 @@ def parse_delimited(lines: DataFrame, schema: str, header_pattern: str | None =
     once per line; its struct is unpacked with ``inline``."""
     kept = lines if header_pattern is None else lines.filter(~F.col(column).rlike(header_pattern))
     parsed = F.from_csv(F.col(column), schema, {"sep": sep, "mode": "PERMISSIVE"})
-    return kept.select(F.inline(F.array(parsed)))
+    return kept.select(F.inline_outer(F.array(parsed)))

@@ -39,7 +39,7 @@ def with_parsed(lines: DataFrame) -> DataFrame:
     The JSON parser runs once per line: its struct is unpacked with
     ``inline(array(...))``, which later filters cannot be pushed below.
     """
-    parsed = lines.select("*", F.inline(F.array(_parsed(F.col("value")))))
+    parsed = lines.select("*", F.inline_outer(F.array(_parsed(F.col("value")))))
     is_object = F.regexp_like(F.col("value"), F.lit(r"^\s*\{"))
     valid = (is_object & F.col("_corrupt").isNull() & F.col("ts").isNotNull()
              & F.col("event_type").isNotNull() & F.col("cust_id").isNotNull())

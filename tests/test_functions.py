@@ -130,3 +130,9 @@ def test_epoch_timestamp_round_trip(spark):
     df = spark.createDataFrame([(1772409971.975878,)], "e double")
     r = df.select(timefmt.timestamp_to_epoch(timefmt.epoch_to_timestamp("e")).alias("back")).first()
     assert abs(r.back - 1772409971.975878) <= 1e-6
+
+
+def test_token_counts_in_row(spark):
+    df = spark.createDataFrame([(["b", "a", "b", "c", "b"],), (["x"],), ([],)], "t array<string>")
+    rows = [r.c for r in text.with_token_counts(df, "t", "c").collect()]
+    assert [[(e.word, e["count"]) for e in r] for r in rows] == [[("a", 1), ("b", 3), ("c", 1)], [("x", 1)], []]
