@@ -181,3 +181,25 @@ def test_station_gap_runs_counts_year_edges_and_copies(spark):
     got = {r.station: (r.hours, r.longest_gap) for r in
            weather.station_gap_runs(spark.createDataFrame(rows, HOURLY_TEMPS_SCHEMA)).collect()}
     assert got == {"A": (3, 8759 - 11 - 1), "B": (1, 8759)}
+
+
+def test_any_rows_preview_is_a_sub_multiset(spark, sf001):
+    from collections import Counter
+
+    from kestrel.plans import weather
+
+    df = weather.readings(spark, sf001)
+    picked = Counter(map(tuple, weather.any_rows_preview(df, 20).collect()))
+    assert sum(picked.values()) == 20
+    every = Counter(map(tuple, df.collect()))
+    assert all(every[row] >= n for row, n in picked.items())
+    tiny = df.limit(3)
+    assert weather.any_rows_preview(tiny, 20).count() == 3
+
+
+def test_console_stream_consumes_every_line(spark, sf001):
+    from kestrel.streaming import words
+
+    progress = words.stream_word_count_console_job(spark, sf001)
+    total = spark.read.parquet(sf001 + "/typed_lines.parquet").count()
+    assert progress.agg({"input_rows": "sum"}).first()[0] == total
