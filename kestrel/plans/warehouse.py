@@ -135,7 +135,8 @@ def weather_csv_ingest(lines: DataFrame, out_path: str) -> dict[str, str]:
         F.when(~is_data, F.col("value")).alias("value"), "reason", "kind")
     paths = {"lines": f"{out_path}/lines", "readings": f"{out_path}/lines/kind=data",
              "by_month": f"{out_path}/readings_by_month"}
-    out.write.mode("overwrite").option("compression", "snappy").partitionBy("kind").parquet(paths["lines"])
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "snappy")
+        .partitionBy("kind").parquet(paths["lines"]))
     spark = lines.sparkSession
     written, raw = spark.read.parquet(paths["lines"]).count(), lines.count()
     if written != raw:
@@ -274,8 +275,8 @@ def write_month_partitions(curated: DataFrame, path: str, mode: str = "overwrite
     partition folders, while adaptive execution splits a large month over
     several tasks and merges small ones, keeping files near the advisory size.
     """
-    (curated.hint("rebalance", "month").write.mode(mode).option("compression", "snappy")
-        .partitionBy("month").parquet(path))
+    (curated.hint("rebalance", "month").write.mode(mode).option("partitionOverwriteMode", "static")
+        .option("compression", "snappy").partitionBy("month").parquet(path))
 
 
 def weather_table_build(spark: SparkSession, raw_path: str, database: str, location: str) -> dict[str, str]:

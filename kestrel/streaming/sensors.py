@@ -73,7 +73,8 @@ def decode_stream(spark: SparkSession, lines: DataFrame, out_path: str, checkpoi
             F.when(F.col("valid"), F.col("temperature")).alias("temperature"),
             F.when(~F.col("valid"), F.col("value")).alias("value"),
             F.when(F.col("valid"), "decoded").otherwise("quarantine").alias("kind"))
-        out.write.mode("overwrite").partitionBy("kind").parquet(f"{out_path}/batch_id={batch_id}")
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            .partitionBy("kind").parquet(f"{out_path}/batch_id={batch_id}"))
 
     return (lines.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

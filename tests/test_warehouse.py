@@ -104,3 +104,15 @@ def test_storage_footprint_counts_files(spark, scratch):
     files = [f for f in os.listdir(paths["readings"].replace("file:", "")) if f.endswith(".parquet")]
     sizes = sum(os.path.getsize(os.path.join(paths["readings"].replace("file:", ""), f)) for f in files)
     assert rows["curated_parquet"].bytes == sizes and rows["curated_parquet"].rows == 4
+
+
+def test_ingest_rerun_leaves_no_stale_kinds(spark, scratch):
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        warehouse.weather_csv_ingest(delivery(spark, ODD_LINES), scratch + "/w")
+        paths = warehouse.weather_csv_ingest(delivery(spark, [HEADER, GOOD]), scratch + "/w")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    assert warehouse.read_quarantine(spark, paths).count() == 0
+    assert warehouse.read_ingested(spark, paths).count() == 1
