@@ -145,3 +145,10 @@ def with_token_counts(df: DataFrame, tokens: str, out: str) -> DataFrame:
         ),
     ))
     return counted.drop("_sorted", "_starts")
+
+
+def with_term_frequency_map(df: DataFrame, tokens: str, out: str) -> DataFrame:
+    """Add ``out``: map<word, count> of the array column ``tokens``, counted
+    inside each row (see ``with_token_counts``)."""
+    counted = with_token_counts(df, tokens, "_counts")
+    return counted.withColumn(out, F.map_from_entries(F.col("_counts"))).drop("_counts")

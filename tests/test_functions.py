@@ -136,3 +136,8 @@ def test_token_counts_in_row(spark):
     df = spark.createDataFrame([(["b", "a", "b", "c", "b"],), (["x"],), ([],)], "t array<string>")
     rows = [r.c for r in text.with_token_counts(df, "t", "c").collect()]
     assert [[(e.word, e["count"]) for e in r] for r in rows] == [[("a", 1), ("b", 3), ("c", 1)], [("x", 1)], []]
+
+
+def test_term_frequency_map(spark):
+    df = spark.createDataFrame([(["la", "la", "di"],)], "t array<string>")
+    assert text.with_term_frequency_map(df, "t", "m").first().m == {"di": 1, "la": 2}

@@ -44,3 +44,8 @@ def test_point_filters_reach_the_scan(spark, sf001):
     assert "EqualTo(state,TX)" in plan and "EqualTo(month,11)" in plan
     plan = plan_of(weather.cold_reading_count_job(spark, sf001))
     assert "EqualTo(state,ND)" in plan and "LessThanOrEqual(temp_f10,141)" in plan
+
+
+def test_term_frequencies_need_no_shuffle(spark, sf001):
+    plan = plan_of(songs.term_frequencies_job(spark, sf001))
+    assert "Exchange" not in plan and "Generate inline(" in plan
