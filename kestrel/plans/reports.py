@@ -63,6 +63,7 @@ ORDER BY weight DESC, name NULLS LAST, height NULLS LAST, birth_date NULLS LAST,
 
 
 def swap_case(p: DataFrame) -> DataFrame:
+    """Each name with the case of its letters inverted."""
     return p.select("name", swap_case_col("name").alias("swapped"))
 
 

@@ -27,6 +27,7 @@ def songs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def song_counts(s: DataFrame, artist: str = "wator-ulel") -> DataFrame:
+    """All songs, and the songs of one artist (exact name)."""
     return s.agg(F.count(F.lit(1)).alias("songs"),
                  F.count_if(F.col("artist") == artist).alias("artist_songs"))
 
@@ -41,6 +42,7 @@ SELECT count(*) AS songs, count(*) FILTER (WHERE artist = 'wator-ulel') AS artis
 
 
 def year_range(s: DataFrame) -> DataFrame:
+    """Lowest and highest recorded song year."""
     return s.agg(F.min("year").alias("min_year"), F.max("year").alias("max_year"))
 
 
@@ -92,6 +94,7 @@ CLEAN_SONGS_SQL = _CLEAN_SONGS_SQL
 
 
 def prolific_artists(clean: DataFrame, min_songs: int = 500) -> DataFrame:
+    """Artists with at least ``min_songs`` cleaned songs, re-uploads counting each time."""
     counts = clean.groupBy("artist").agg(F.count(F.lit(1)).alias("songs"))
     return counts.filter(F.col("songs") >= min_songs)
 
@@ -132,6 +135,7 @@ def _lyric_words(clean: DataFrame, min_len: int) -> DataFrame:
 
 
 def top_words(clean: DataFrame, k: int = 20, min_len: int = 2) -> DataFrame:
+    """The k most frequent cleaned lyric words of at least ``min_len`` characters, ranked."""
     counts = _lyric_words(clean, min_len).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return ranked_top_k(counts, [F.col("count").desc(), F.col("word").asc()], k).select("rank", "word", "count")
 
@@ -148,6 +152,7 @@ WHERE length(word) >= 2 GROUP BY word ORDER BY count(*) DESC, word LIMIT 20
 
 
 def top_content_words(clean: DataFrame, stop: DataFrame, k: int = 20, min_len: int = 2) -> DataFrame:
+    """The k most frequent cleaned lyric words of at least ``min_len`` characters, stop words removed."""
     words = exclude_listed(_lyric_words(clean, min_len), stop, "word")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return ranked_top_k(counts, [F.col("count").desc(), F.col("word").asc()], k).select("rank", "word", "count")

@@ -73,6 +73,7 @@ def clean_words(lines: DataFrame, stop: DataFrame) -> DataFrame:
 
 
 def clean_word_count(lines: DataFrame, stop: DataFrame) -> DataFrame:
+    """Distinct cleaned words of the verse texts with their number of occurrences."""
     return clean_words(lines, stop).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -172,6 +173,7 @@ SELECT * FROM (SELECT 'fewest' AS extreme, label, distinct_words FROM m WHERE di
 
 
 def line_stats(lines: DataFrame, substring: str = "on") -> DataFrame:
+    """All lines, and the lines containing ``substring`` (case-sensitive)."""
     return lines.agg(F.count(F.lit(1)).alias("lines"),
                      F.count_if(F.col("value").contains(substring)).alias("matching"))
 

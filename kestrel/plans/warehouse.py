@@ -363,6 +363,7 @@ def reload_months(spark: SparkSession, raw: DataFrame, table: str, months: Seque
 
 
 def weather_partition_reload_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the month-partitioned table, reload the summer months twice, return its content."""
     raw = read_table_file(spark, folder, "hourly_temps")
     tables = _build(spark, folder)
     for _ in range(2):
@@ -442,6 +443,7 @@ def storage_footprint(raw_lines: DataFrame, curated_path: str) -> DataFrame:
 
 
 def weather_storage_footprint_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes, files and rows behind the raw CSV delivery and the curated Parquet table."""
     lines = csv_lines(spark, folder)
     paths = weather_csv_ingest(lines, scratch_path(spark, "csv-footprint"))
     return storage_footprint(lines, paths["readings"])

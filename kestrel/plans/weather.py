@@ -201,6 +201,7 @@ WHERE st.elevation > 1500
 # ---------------------------------------------------------------- stations
 
 def station_count(df: DataFrame) -> DataFrame:
+    """Number of distinct station codes."""
     return df.agg(F.count_distinct("station").alias("stations"))
 
 
@@ -229,6 +230,7 @@ ORDER BY latitude DESC NULLS LAST, station LIMIT 1
 
 
 def state_with_most_stations(df: DataFrame) -> DataFrame:
+    """The state with the most distinct stations (ties: smallest code)."""
     per_state = df.select("state", "station").distinct().groupBy("state").agg(
         F.count(F.lit(1)).alias("stations"))
     return per_state.orderBy(F.col("stations").desc(), F.col("state").asc()).limit(1)
@@ -261,6 +263,7 @@ GROUP BY state HAVING max(longitude) - min(longitude) > 8
 
 
 def station_directory(df: DataFrame) -> DataFrame:
+    """Distinct (station, state, name) combinations, NULL name kept as a value."""
     return df.select("station", "state", "name").distinct()
 
 
@@ -323,6 +326,7 @@ WHERE state = 'ND' AND (temp_f10 / 10 - 32) * 5 / 9 < -10
 
 
 def readings_per_state(df: DataFrame) -> DataFrame:
+    """Rows per state code, NULL temperatures and repeats included."""
     return df.groupBy("state").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -351,6 +355,7 @@ FROM hourly_temps
 
 
 def weather_null_profile(df: DataFrame) -> DataFrame:
+    """Total rows and NULL counts of temperature, elevation and name."""
     return df.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("temp_f10").isNull()).alias("null_temps"),
@@ -403,6 +408,7 @@ FROM hourly_temps GROUP BY station, month, day, hour HAVING count(*) > 1
 # ---------------------------------------------------------------- row-wise
 
 def state_month_readings(df: DataFrame, state: str = "TX", month: int = 11) -> DataFrame:
+    """Station, day, hour and Celsius of one state's readings in one month."""
     rows = df.filter((F.col("state") == state) & (F.col("month") == month))
     return rows.select("station", "day", "hour", f10_to_celsius("temp_f10").alias("temp_c"))
 
@@ -437,6 +443,7 @@ FROM hourly_temps h JOIN state_names s ON h.state = s.state
 
 
 def day_bucket_labels(df: DataFrame) -> DataFrame:
+    """Each reading's day of month labelled '1-10' or '11-31'."""
     return df.select("station", "month", "day", "hour",
                      bucket_label("day", 10, "1-10", "11-31").alias("day_bucket"))
 
@@ -452,6 +459,7 @@ FROM hourly_temps
 
 
 def complete_readings(df: DataFrame) -> DataFrame:
+    """Readings with no NULL in any column, repeats kept."""
     return df.dropna(how="any")
 
 
@@ -468,6 +476,7 @@ WHERE station IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL AND hour IS
 
 
 def readings_zero_filled(df: DataFrame) -> DataFrame:
+    """Readings with a missing temperature replaced by 0."""
     return df.select("station", "month", "day", "hour", "temp_f10").fillna({"temp_f10": 0})
 
 
@@ -481,6 +490,7 @@ SELECT station, month, day, hour, coalesce(temp_f10, 0) AS temp_f10 FROM hourly_
 
 
 def station_coordinates(df: DataFrame) -> DataFrame:
+    """State and coordinates under the names usa_state, gps_lat, gps_long."""
     return df.select("state", "latitude", "longitude").toDF("usa_state", "gps_lat", "gps_long")
 
 
@@ -494,6 +504,7 @@ SELECT state AS usa_state, latitude AS gps_lat, longitude AS gps_long FROM hourl
 
 
 def weather_to_fahrenheit(df: DataFrame) -> DataFrame:
+    """Each reading in Celsius and converted back to Fahrenheit."""
     celsius = df.select("station", "month", "day", "hour", f10_to_celsius("temp_f10").alias("temp_c"))
     return celsius.withColumn("temp_f", celsius_to_fahrenheit("temp_c"))
 

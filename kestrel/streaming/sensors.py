@@ -96,6 +96,7 @@ def read_sensor_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def sensor_event_decode_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the sensor feed as a stream, quarantining bad lines; return the decoded rows."""
     out = scratch_path(spark, "sensor-decoded")
     query = decode_stream(spark, read_table_stream(spark, folder, "sensor_feed"), out,
                           scratch_path(spark, "sensor-decode-checkpoint"))
@@ -119,6 +120,7 @@ def customer_summary(events: DataFrame) -> DataFrame:
 
 
 def sensor_customer_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the per-customer summary over the decoded sensor stream to its final state."""
     events = decode_sensor_events(read_table_stream(spark, folder, "sensor_feed"))
     return run_counts_to_latest(spark, customer_summary(events), "sensor-summary", ["cust_id"])
 
@@ -144,6 +146,7 @@ def encode_sensor_events(events: DataFrame) -> DataFrame:
 
 
 def sensor_event_encode_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded sensor events written back as JSON lines."""
     return encode_sensor_events(decode_sensor_events(read_table_file(spark, folder, "sensor_feed")))
 
 
