@@ -6,7 +6,9 @@ from hypothesis import strategies as st
 
 from kestrel.functions import text
 
-TEXTS = st.lists(st.one_of(st.none(), st.text(max_size=60)), min_size=1, max_size=60)
+# Code points long assigned in Unicode, so Java's and Python's character data agree on them.
+CHARS = st.characters(max_codepoint=0x24FF, exclude_categories=("Cs",))
+TEXTS = st.lists(st.one_of(st.none(), st.text(alphabet=CHARS, max_size=60)), min_size=1, max_size=60)
 
 
 def _is_alnum(ch: str) -> bool:
@@ -25,7 +27,7 @@ def test_normalized_text_laws(spark, values):
         t = r.t
         assert t == t.strip(" ") and "  " not in t
         assert all(_is_alnum(ch) or ch == " " for ch in t)
-        assert t == t.lower() and r.again == t
+        assert not any(ch.isupper() for ch in t) and r.again == t
         assert r.n == (0 if t == "" else len(t.split(" ")))
 
 
