@@ -1,0 +1 @@
+"""Programs shipped to executors and run by SQL TRANSFORM."""
