@@ -452,3 +452,55 @@ def weather_storage_footprint_job(spark: SparkSession, folder: str) -> DataFrame
 def weather_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """A CSV delivery folder read with header names and inferred types."""
     return read_csv_inferred(spark, path)
+
+
+def build_weather_tables(spark: SparkSession, csv_path: str, database: str, location: str) -> DataFrame:
+    """Load CSV delivery files as they are into Celsius tables, checking counts.
+
+    1. an external CSV table over ``csv_path`` with the declared schema; each
+       file's header is skipped and an unparseable field reads as NULL;
+    2. header lines repeated inside a file are left out (their STATION field
+       is the header text), the rest converted to Celsius and appended to a
+       managed Snappy Parquet table;
+    3. the same rows go to a table partitioned by month, partitions chosen by
+       value;
+    4. stage counts are compared: raw lines = headers + empty lines + parsed
+       rows, and parsed = loaded = partitioned rows;
+    5. the external table is dropped; the delivery files stay.
+
+    Returns the stage counts as (stage, rows).  Unlike ``weather_csv_ingest``
+    this keeps rows with unparseable fields (as NULLs) instead of
+    quarantining them, the way a table with a declared schema reads them.
+    """
+    from kestrel.operators.relational import counts_by_stage
+    from kestrel.sources.catalog import create_managed_table, insert_select, use_database
+    from kestrel.sources.tables import HOURLY_TEMPS_SCHEMA
+    from kestrel.sources.text import read_lines
+
+    previous = spark.catalog.currentDatabase()
+    use_database(spark, database, location)
+    try:
+        raw = create_external_table(spark, f"{database}.delivery_csv", csv_path, HOURLY_TEMPS_SCHEMA)
+        parsed = raw.filter(F.col("station").isNull() | (F.col("station") != CSV_FIELDS[0]))
+        create_managed_table(spark, f"{database}.readings_csv", CURATED_WEATHER_SCHEMA)
+        insert_select(curated_readings(parsed), f"{database}.readings_csv")
+        create_managed_table(spark, f"{database}.readings_csv_by_month", CURATED_WEATHER_SCHEMA, ["month"])
+        insert_partitioned(spark.table(f"{database}.readings_csv").hint("rebalance", "month"),
+                           f"{database}.readings_csv_by_month")
+        lines = read_lines(spark, csv_path).select(F.regexp_replace("value", "\r$", "").alias("line"))
+        stages = counts_by_stage({
+            "raw": lines,
+            "header": lines.filter(F.col("line") == CSV_HEADER),
+            "empty": lines.filter(F.col("line") == ""),
+            "parsed": parsed,
+            "loaded": spark.table(f"{database}.readings_csv"),
+            "partitioned": spark.table(f"{database}.readings_csv_by_month"),
+        })
+        counts = {r["stage"]: r["rows"] for r in stages.collect()}
+        if not (counts["raw"] == counts["header"] + counts["empty"] + counts["parsed"]
+                and counts["parsed"] == counts["loaded"] == counts["partitioned"]):
+            raise RuntimeError(f"stage counts do not reconcile: {counts}")
+        drop_table(spark, f"{database}.delivery_csv")
+        return stages
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
