@@ -128,7 +128,7 @@ def reduce_by_key(df: DataFrame, keys: Sequence[str], values: Sequence[str],
         return merge_frame(pdf[keys + values])
 
     partials = df.select(*keys, *values).mapInPandas(combine, schema)
-    salted = partials.withColumn("_salt", (F.abs(F.xxhash64(F.spark_partition_id())) % salts).cast("int"))
+    salted = partials.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(salts)).cast("int"))
     level1 = salted.groupBy(*keys, "_salt").applyInPandas(
         lambda pdf: merge_group(pdf.drop(columns=["_salt"])), schema)
     return level1.groupBy(*keys).applyInPandas(merge_group, schema)
