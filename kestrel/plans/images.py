@@ -84,9 +84,9 @@ def image_exif_tags_job(spark: SparkSession, folder: str) -> DataFrame:
     return image_exif_tags(read_table_file(spark, folder, "image_files"))
 
 
-def save_image_metadata(files: DataFrame, path: str) -> None:
+def save_image_metadata(files: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the metadata rows as a JSON-lines text folder."""
-    image_metadata(files).write.mode("overwrite").json(path)
+    image_metadata(files).write.mode(mode).json(path)
 
 
 def image_metadata_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,11 +48,12 @@ def matching_lines(lines: DataFrame, pattern: str = STARTS_WITH_A) -> DataFrame:
     return lines.filter(F.col("value").rlike(pattern)).select("value")
 
 
-def export_matching_lines(lines: DataFrame, path: str, pattern: str = STARTS_WITH_A) -> DataFrame:
+def export_matching_lines(lines: DataFrame, path: str, pattern: str = STARTS_WITH_A,
+                          mode: str = "errorifexists") -> DataFrame:
     """Write the matching lines as a text folder, one line per row, and
     return the rows written."""
     matches = matching_lines(lines, pattern)
-    write_text(matches, path)
+    write_text(matches, path, mode)
     return matches
 
 

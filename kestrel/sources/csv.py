@@ -50,11 +50,11 @@ def read_csv_headerless(spark: SparkSession, path: str, names: Sequence[str],
     return df.toDF(*names)
 
 
-def write_csv_headerless(df: DataFrame, path: str) -> None:
+def write_csv_headerless(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows as headerless, double-quoted CSV that ``read_csv_headerless``
     reads back exactly: NULL as an empty field, '' as a quoted empty field,
     surrounding spaces kept."""
-    (df.write.mode("overwrite")
+    (df.write.mode(mode)
        .option("quote", '"').option("escape", '"').option("quoteAll", "false")
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .option("emptyValue", '""')

@@ -43,8 +43,9 @@ def inline_table(spark: SparkSession, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(list(rows), schema)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> None:
-    """Snappy Parquet, optionally partitioned by columns."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=()) -> None:
+    """Snappy Parquet, optionally partitioned by columns; an existing ``path`` is
+    an error unless ``mode`` says otherwise."""
     writer = df.write.mode(mode).option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

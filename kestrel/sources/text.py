@@ -25,9 +25,10 @@ def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
     return stopword_set(read_lines(spark, path).withColumnRenamed("value", "word"))
 
 
-def write_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One line per record.  A single string column is written as is; several
-    columns become one JSON object per line."""
+    columns become one JSON object per line.  An existing ``path`` is an error
+    unless ``mode`` says otherwise."""
     if len(df.columns) == 1 and dict(df.dtypes)[df.columns[0]] == "string":
         out = df.select(F.col(df.columns[0]).alias("value"))
     else:
