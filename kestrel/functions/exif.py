@@ -5,9 +5,10 @@ It walks the JPEG segments up to the start of the image data, finds the
 image directory (IFD0) and the EXIF sub-directory it points to, in either
 byte order.  Tags of the sub-directory win over IFD0 on a clash.
 
-``read_exif`` never raises: it returns ``(tags, error)`` where ``tags`` is
-``{}`` for a JPEG without EXIF and ``error`` is text for an empty, non-JPEG
-or cut-off file.
+``read_exif`` and ``read_all_tags`` never raise: they return ``(tags,
+error)`` where ``tags`` is empty for a JPEG without EXIF and ``error`` is
+text for an empty, non-JPEG or cut-off file.  ``read_all_tags`` also decodes
+the GPS directory and names every tag.
 """
 
 from __future__ import annotations
@@ -32,7 +33,17 @@ TAG_NAMES = {
     0xA403: "WhiteBalance",
 }
 
+# Names of the GPS directory's tags, from the published EXIF specification.
+GPS_TAG_NAMES = {
+    0x00: "GPSVersionID", 0x01: "GPSLatitudeRef", 0x02: "GPSLatitude", 0x03: "GPSLongitudeRef",
+    0x04: "GPSLongitude", 0x05: "GPSAltitudeRef", 0x06: "GPSAltitude", 0x07: "GPSTimeStamp",
+    0x08: "GPSSatellites", 0x09: "GPSStatus", 0x0A: "GPSMeasureMode", 0x0B: "GPSDOP",
+    0x0C: "GPSSpeedRef", 0x0D: "GPSSpeed", 0x0E: "GPSTrackRef", 0x0F: "GPSTrack",
+    0x10: "GPSImgDirectionRef", 0x11: "GPSImgDirection", 0x12: "GPSMapDatum", 0x1D: "GPSDateStamp",
+}
+
 EXIF_POINTER = 0x8769
+GPS_POINTER = 0x8825
 DATETIME = 0x0132
 EXPOSURE_TIME = 0x829A
 EXIF_WIDTH = 0xA002
@@ -83,6 +94,20 @@ def _decode(raw: bytes, typ: int, n: int, order: str) -> object:
     return values[0] if n == 1 else values
 
 
+def parse_gps(tiff: bytes) -> dict[int, object]:
+    """Tags of the GPS directory that IFD0 points to, or {} when there is none."""
+    order = {b"II": "<", b"MM": ">"}.get(tiff[:2])
+    if order is None or len(tiff) < 8:
+        return {}
+    _, first = struct.unpack_from(order + "HI", tiff, 2)
+    main, _ = _ifd(tiff, first, order)
+    pointer = main.get(GPS_POINTER)
+    if not isinstance(pointer, int):
+        return {}
+    gps, _ = _ifd(tiff, pointer, order)
+    return gps
+
+
 def parse_tiff(tiff: bytes) -> dict[int, object]:
     """Tags of IFD0 and of the EXIF sub-directory (the latter wins)."""
     if len(tiff) < 8:
@@ -102,7 +127,7 @@ def parse_tiff(tiff: bytes) -> dict[int, object]:
 
 
 def read_exif(content: bytes | None) -> tuple[dict[int, object], str | None]:
-    """(tags, error) for the bytes of one file."""
+    """(tags, error) for the bytes of one file: IFD0 and EXIF sub-directory tags."""
     try:
         return _read_exif(content), None
     except ExifError as err:
@@ -111,7 +136,30 @@ def read_exif(content: bytes | None) -> tuple[dict[int, object], str | None]:
         return {}, f"malformed EXIF: {err}"
 
 
+def read_all_tags(content: bytes | None) -> tuple[dict[str, str], str | None]:
+    """(name -> value text, error) for every tag of one file: IFD0, the EXIF
+    sub-directory and the GPS directory (named with a ``GPS`` prefix)."""
+    try:
+        tiff = _exif_block(content)
+        if tiff is None:
+            return {}, None
+        tags = {tag_name(t): tag_text(v) for t, v in sorted(parse_tiff(tiff).items())}
+        for t, v in sorted(parse_gps(tiff).items()):
+            tags[GPS_TAG_NAMES.get(t, f"GPS{t}")] = tag_text(v)
+        return tags, None
+    except ExifError as err:
+        return {}, str(err)
+    except (struct.error, IndexError, KeyError) as err:
+        return {}, f"malformed EXIF: {err}"
+
+
 def _read_exif(content: bytes | None) -> dict[int, object]:
+    tiff = _exif_block(content)
+    return {} if tiff is None else parse_tiff(tiff)
+
+
+def _exif_block(content: bytes | None) -> bytes | None:
+    """The TIFF block of the Exif APP1 segment, None when the JPEG has none."""
     if not content:
         raise ExifError("empty file")
     if content[:2] != b"\xff\xd8":
@@ -129,7 +177,7 @@ def _read_exif(content: bytes | None) -> dict[int, object]:
         if marker in (0xD8, 0x01) or 0xD0 <= marker <= 0xD7:
             continue
         if marker in (0xD9, 0xDA):
-            return {}
+            return None
         if pos + 2 > size:
             raise ExifError("file ends inside a segment header")
         (length,) = struct.unpack_from(">H", content, pos)
@@ -137,7 +185,7 @@ def _read_exif(content: bytes | None) -> dict[int, object]:
             raise ExifError(f"file ends inside segment 0x{marker:02X}")
         body = content[pos + 2:pos + length]
         if marker == 0xE1 and body[:6] == b"Exif\x00\x00":
-            return parse_tiff(body[6:])
+            return body[6:]
         pos += length
     raise ExifError("file ends before the image data")
 

@@ -66,16 +66,16 @@ def _tag_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         paths, maps, errors = [], [], []
         for p, c in zip(pdf["path"], pdf["content"]):
-            tags, error = exif.read_exif(c)
+            tags, error = exif.read_all_tags(c)
             paths.append(p)
-            maps.append({exif.tag_name(t): exif.tag_text(v) for t, v in sorted(tags.items())})
+            maps.append(tags)
             errors.append(error)
         yield pd.DataFrame({"path": paths, "tags": maps, "error": errors})
 
 
 def image_exif_tags(files: DataFrame) -> DataFrame:
-    """(path, tags, error): every decoded tag as name -> value text; tags
-    without a standard name keep their number."""
+    """(path, tags, error): every decoded tag (main, EXIF and GPS directories)
+    as name -> value text; tags without a standard name keep their number."""
     ship_package(files.sparkSession)
     return files.select("path", "content").mapInPandas(_tag_batches, TAGS_SCHEMA)
 

@@ -13,7 +13,7 @@ from kestrel.sources import archives
 from kestrel.sources.csv import read_csv_headerless, write_csv_headerless
 
 
-def tiff(order: str, entries, sub_entries=()):
+def tiff(order: str, entries, sub_entries=(), pointer=exif.EXIF_POINTER):
     """A TIFF block with IFD0 and an optional EXIF sub-directory (made up for the test)."""
     o = "<" if order == "II" else ">"
     head = order.encode() + struct.pack(o + "HI", 42, 8)
@@ -38,10 +38,10 @@ def tiff(order: str, entries, sub_entries=()):
                 extra += raw
         return body + struct.pack(o + "I", 0) + extra
 
-    first = ifd(8, list(entries) + ([(exif.EXIF_POINTER, 4, 0)] if sub_entries else []))
+    first = ifd(8, list(entries) + ([(pointer, 4, 0)] if sub_entries else []))
     if sub_entries:
         sub_at = 8 + len(first)
-        first = ifd(8, list(entries) + [(exif.EXIF_POINTER, 4, sub_at)])
+        first = ifd(8, list(entries) + [(pointer, 4, sub_at)])
         return head + first + ifd(sub_at, sub_entries)
     return head + first
 
@@ -159,3 +159,13 @@ def test_image_folder_read_whole(spark, scratch):
     rows = {os.path.basename(r.path): r for r in images.image_metadata(files).collect()}
     assert set(rows) == {"a.jpg", "b.JPG"}
     assert rows["a.jpg"].orientation == 3 and not rows["a.jpg"].has_error and rows["b.JPG"].has_error
+
+
+def test_gps_directory_tags(spark):
+    gps = [(0x01, 2, "N"), (0x02, 5, (48, 1))]
+    content = jpeg(tiff("II", [(0x010F, 2, "Cam")], gps, pointer=exif.GPS_POINTER))
+    tags, error = exif.read_all_tags(content)
+    assert error is None and tags["Make"] == "Cam"
+    assert tags["GPSLatitudeRef"] == "N" and tags["GPSLatitude"] == "48/1"
+    files = spark.createDataFrame(pd.DataFrame({"path": ["g.jpg"], "content": [content]}))
+    assert images.image_exif_tags(files).first().tags["GPSLatitudeRef"] == "N"
