@@ -3,8 +3,9 @@
 ``clean_songs`` is the shared first step: plausible years only, lyrics
 normalised (lower case, every non-alphanumeric run -> one space, trimmed) and
 a word count.  It is cached because the artist and word questions all start
-from it.  Word frequencies explode single-space pieces and aggregate with
-map-side combine; top-k lists are ordered limits.
+from it.  Catalogue-wide word frequencies explode single-space pieces and
+aggregate with map-side combine; per-song frequencies are counted inside each
+song's row, with no shuffle; top-k lists are ordered limits.
 """
 
 from __future__ import annotations
