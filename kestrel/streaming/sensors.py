@@ -95,13 +95,20 @@ def read_sensor_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
     return _read_kind(spark, out_path, "quarantine").select("value")
 
 
+def run_decode(spark: SparkSession, lines: DataFrame, label: str = "sensor") -> str:
+    """Decode a line stream until the available input is consumed; returns the
+    output folder (read it with ``read_decoded`` / ``read_sensor_quarantine``).
+    An empty batch -1 is written first so an empty input still reads back."""
+    out = scratch_path(spark, f"{label}-decoded")
+    empty = spark.createDataFrame([], DECODED_SCHEMA + ", value string, kind string")
+    empty.write.partitionBy("kind").parquet(f"{out}/batch_id=-1")
+    decode_stream(spark, lines, out, scratch_path(spark, f"{label}-decode-checkpoint")).awaitTermination()
+    return out
+
+
 def sensor_event_decode_job(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the sensor feed as a stream, quarantining bad lines; return the decoded rows."""
-    out = scratch_path(spark, "sensor-decoded")
-    query = decode_stream(spark, read_table_stream(spark, folder, "sensor_feed"), out,
-                          scratch_path(spark, "sensor-decode-checkpoint"))
-    query.awaitTermination()
-    return read_decoded(spark, out)
+    return read_decoded(spark, run_decode(spark, read_table_stream(spark, folder, "sensor_feed")))
 
 
 def customer_summary(events: DataFrame) -> DataFrame:

@@ -141,3 +141,11 @@ def test_empty_stream_gives_empty_typed_result(spark, scratch):
     stream = words.read_line_stream(spark, landing, "parquet")
     snap = words.run_counts_to_snapshot(spark, words.stream_word_count(stream), "empty")
     assert snap.count() == 0 and snap.columns == ["word", "count"]
+
+
+def test_sensor_decode_of_an_empty_stream(spark, scratch):
+    landing = scratch + "/landing"
+    spark.createDataFrame([], "value string").write.parquet(landing)
+    out = sensors.run_decode(spark, words.read_line_stream(spark, landing, "parquet"), "empty")
+    assert sensors.read_decoded(spark, out).count() == 0
+    assert sensors.read_sensor_quarantine(spark, out).count() == 0
