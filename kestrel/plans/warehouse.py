@@ -101,6 +101,9 @@ def _typed_fields() -> dict[str, Column]:
 
 
 READING_COLUMNS = ["file", "line_no"] + CURATED_COLUMNS
+# Schema of the ingest's output: typed fields for data lines, the raw value
+# and a reason for quarantined ones, and the line kind as partition column.
+STAGED_SCHEMA = "file string, line_no bigint, " + CURATED_WEATHER_SCHEMA + ", value string, reason string, kind string"
 
 
 def typed_readings(classified: DataFrame) -> DataFrame:
@@ -138,22 +141,25 @@ def weather_csv_ingest(lines: DataFrame, out_path: str) -> dict[str, str]:
     (out.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "snappy")
         .partitionBy("kind").parquet(paths["lines"]))
     spark = lines.sparkSession
-    written, raw = spark.read.parquet(paths["lines"]).count(), lines.count()
+    written, raw = spark.read.schema(STAGED_SCHEMA).parquet(paths["lines"]).count(), lines.count()
     if written != raw:
         raise RuntimeError(f"ingest accounted for {written} of {raw} delivered lines")
     write_month_partitions(read_ingested(spark, paths), paths["by_month"])
     return paths
 
 
+def _staged(spark: SparkSession, paths: dict[str, str], kind: str) -> DataFrame:
+    return spark.read.schema(STAGED_SCHEMA).parquet(paths["lines"]).filter(F.col("kind") == kind)
+
+
 def read_ingested(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The typed rows written by ``weather_csv_ingest``."""
-    return spark.read.parquet(paths["lines"]).filter(F.col("kind") == "data").select(*READING_COLUMNS)
+    return _staged(spark, paths, "data").select(*READING_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The quarantined lines written by ``weather_csv_ingest``."""
-    return spark.read.parquet(paths["lines"]).filter(F.col("kind") == "invalid").select(
-        "file", "line_no", "value", "reason")
+    return _staged(spark, paths, "invalid").select("file", "line_no", "value", "reason")
 
 
 def weather_csv_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +214,7 @@ def weather_load_reconcile(lines: DataFrame, out_path: str) -> DataFrame:
     """
     paths = weather_csv_ingest(lines, out_path)
     spark = lines.sparkSession
-    kinds = spark.read.parquet(paths["lines"]).select("kind").agg(
+    kinds = spark.read.schema(STAGED_SCHEMA).parquet(paths["lines"]).select("kind").agg(
         F.count_if(F.col("kind") == "header").alias("header"),
         F.count_if(F.col("kind") == "empty").alias("empty"),
         F.count_if(F.col("kind") == "data").alias("parsed"),
@@ -420,24 +426,23 @@ FROM (SELECT state, avg((temp_f10 / 10 - 32) * 5 / 9) AS mean_c, count(*) AS rea
 """
 
 
-def storage_footprint(raw_lines: DataFrame, curated_path: str) -> DataFrame:
+def storage_footprint(raw_lines: DataFrame, curated_files: DataFrame) -> DataFrame:
     """Bytes behind the raw delivery (UTF-8 lines plus line breaks) and behind
-    the curated Parquet files (distinct files from ``_metadata``)."""
-    spark = raw_lines.sparkSession
+    the curated Parquet files.  ``curated_files`` is a file-source DataFrame
+    (its ``_metadata`` column names each file and its size)."""
     raw = raw_lines.agg(
         F.lit("raw_csv").alias("dataset"),
         F.count_distinct("file").alias("files"),
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.octet_length("value") + F.lit(1)).cast("long").alias("bytes"),
     )
-    parquet = spark.read.parquet(curated_path)
-    files = parquet.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("size"))
+    files = curated_files.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("size"))
     per_file = files.groupBy("p").agg(F.max("size").alias("size"), F.count(F.lit(1)).alias("rows"))
     curated = per_file.agg(
         F.lit("curated_parquet").alias("dataset"),
         F.count(F.lit(1)).alias("files"),
-        F.sum("rows").cast("long").alias("rows"),
-        F.sum("size").cast("long").alias("bytes"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes"),
     )
     return raw.unionByName(curated)
 
@@ -446,7 +451,7 @@ def weather_storage_footprint_job(spark: SparkSession, folder: str) -> DataFrame
     """Bytes, files and rows behind the raw CSV delivery and the curated Parquet table."""
     lines = csv_lines(spark, folder)
     paths = weather_csv_ingest(lines, scratch_path(spark, "csv-footprint"))
-    return storage_footprint(lines, paths["readings"])
+    return storage_footprint(lines, _staged(spark, paths, "data"))
 
 
 def weather_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -99,7 +99,8 @@ def test_summer_ranking_reads_only_summer_partitions(spark, scratch, sf001):
 def test_storage_footprint_counts_files(spark, scratch):
     lines = delivery(spark, ODD_LINES)
     paths = warehouse.weather_csv_ingest(lines, scratch + "/w")
-    rows = {r.dataset: r for r in warehouse.storage_footprint(lines, paths["readings"]).collect()}
+    staged = spark.read.parquet(paths["readings"])
+    rows = {r.dataset: r for r in warehouse.storage_footprint(lines, staged).collect()}
     assert rows["raw_csv"].bytes == sum(len(v.encode()) + 1 for v in ODD_LINES)
     files = [f for f in os.listdir(paths["readings"].replace("file:", "")) if f.endswith(".parquet")]
     sizes = sum(os.path.getsize(os.path.join(paths["readings"].replace("file:", ""), f)) for f in files)
@@ -116,3 +117,12 @@ def test_ingest_rerun_leaves_no_stale_kinds(spark, scratch):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     assert warehouse.read_quarantine(spark, paths).count() == 0
     assert warehouse.read_ingested(spark, paths).count() == 1
+
+
+def test_empty_delivery(spark, scratch):
+    lines = spark.createDataFrame([], "file string, line_no bigint, value string")
+    paths = warehouse.weather_csv_ingest(lines, scratch + "/w")
+    assert warehouse.read_ingested(spark, paths).count() == 0
+    assert warehouse.read_quarantine(spark, paths).count() == 0
+    stages = {r.stage: r.rows for r in warehouse.weather_load_reconcile(lines, scratch + "/r").collect()}
+    assert set(stages.values()) == {0}
