@@ -169,3 +169,16 @@ def test_gps_directory_tags(spark):
     assert tags["GPSLatitudeRef"] == "N" and tags["GPSLatitude"] == "48/1"
     files = spark.createDataFrame(pd.DataFrame({"path": ["g.jpg"], "content": [content]}))
     assert images.image_exif_tags(files).first().tags["GPSLatitudeRef"] == "N"
+
+
+def test_operators_on_empty_input(spark):
+    empty = spark.createDataFrame([], "state string, temp_sum long, readings long")
+    ranked = relational.rank_all(empty, [F.col("temp_sum").desc(), F.col("state").asc()])
+    assert ranked.count() == 0 and "rank" in ranked.columns
+
+    def add(p):
+        return {"temp_sum": int(p["temp_sum"].sum()), "readings": int(p["readings"].sum())}
+
+    merged = user_code.reduce_by_key(empty, ["state"], ["temp_sum", "readings"], add,
+                                     "state string, temp_sum long, readings long")
+    assert merged.count() == 0
