@@ -22,8 +22,13 @@ from pyspark.sql import functions as F
 NON_ALNUM_RUN = r"[^\p{L}\p{N}]+"
 # One character that is neither a letter, a digit nor white space.
 PUNCTUATION_CHAR = r"(?U)[^\p{L}\p{N}\s]"
-# White space as Java regular expressions see it, Unicode-aware.
-WHITESPACE_RUN = r"(?U)\s+"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, en quad
+# to hair space, line separator, paragraph separator, narrow no-break space,
+# medium mathematical space, ideographic space.  Written out so that Java and
+# Python regular expressions split on exactly the same characters.
+WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+WHITESPACE_RUN = WHITE_SPACE_CLASS + "+"
 # A maximal run of letters, or of letters and digits.
 LETTER_RUN = r"\p{L}+"
 WORD_RUN = r"[\p{L}\p{N}]+"

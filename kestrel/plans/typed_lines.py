@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.arrays import (array_bounds_map, array_first, array_last, array_length, array_squares,
                                       array_unique, every_second, every_second_above)
+from kestrel.functions.text import WHITESPACE_RUN
 from kestrel.operators.user_code import flat_map_records
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table_file
@@ -23,9 +24,12 @@ def typed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table_file(spark, folder, "typed_lines")
 
 
+_WHITE_SPACE_RUN = re.compile(WHITESPACE_RUN)
+
+
 def whitespace_pieces(text: str) -> list[str]:
-    """A user-style tokenizer: pieces between runs of white space."""
-    return [p for p in re.split(r"\s+", text) if p]
+    """A user-style tokenizer: pieces between runs of Unicode white space."""
+    return [p for p in _WHITE_SPACE_RUN.split(text) if p]
 
 
 def user_tokenizer_words(lines: DataFrame) -> DataFrame:

@@ -138,10 +138,11 @@ def test_top_faceoff_players_skip_totals_and_nulls(spark):
 def test_user_tokenizer_equals_builtin_split(spark):
     from kestrel.functions.text import split_whitespace
 
-    df = lines(spark, "  Hello,\tworld  ", "", "a  b c")
+    # made-up lines with unusual separators: no-break space, file separator (not white space), em space
+    df = lines(spark, "  Hello,\tworld  ", "", "a  b\u00a0 c", "x\x1cy\u2003z\u00a0w")
     user = sorted(r.word for r in typed_lines.user_tokenizer_words(df).collect())
     native = sorted(r.w for r in df.select(F.explode(split_whitespace("value")).alias("w")).collect())
-    assert user == native == sorted(["Hello,", "world", "a", "b", "c"])
+    assert user == native == sorted(["Hello,", "world", "a", "b", "c", "x\x1cy", "z", "w"])
 
 
 def test_export_matching_lines_writes_text(spark, scratch):
