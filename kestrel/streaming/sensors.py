@@ -41,7 +41,9 @@ def with_parsed(lines: DataFrame) -> DataFrame:
     """
     parsed = lines.select("*", F.inline_outer(F.array(_parsed(F.col("value")))))
     is_object = F.regexp_like(F.col("value"), F.lit(r"^\s*\{"))
-    valid = (is_object & F.col("_corrupt").isNull() & F.col("ts").isNotNull()
+    # the parser reads a number as text for a string field; require a JSON string
+    text_event_type = F.regexp_like(F.col("value"), F.lit(r'"event_type"\s*:\s*"'))
+    valid = (is_object & text_event_type & F.col("_corrupt").isNull() & F.col("ts").isNotNull()
              & F.col("event_type").isNotNull() & F.col("cust_id").isNotNull())
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 

@@ -73,13 +73,14 @@ SENSOR_LINES = [
     '{"ts": 1503340003.0, "event_type": "heartbeat", "cust_id": 3}',
     '{"ts": 1503340004.0, "event_type": "temp_upd',
     '{"ts": 1503340005.0, "event_type": "alarm", "cust_id": 1.5}',
+    '{"ts": 1503340006.0, "event_type": 7, "cust_id": 1}',
 ]
 
 
 def test_sensor_decode_quarantine_and_summary(spark, scratch):
     feed = spark.createDataFrame([(v,) for v in SENSOR_LINES], "value string")
     decoded = sensors.decode_sensor_events(feed)
-    assert decoded.count() == 4 and sensors.quarantine_sensor_lines(feed).count() == 2
+    assert decoded.count() == 4 and sensors.quarantine_sensor_lines(feed).count() == 3
     summary = {r.cust_id: r for r in sensors.customer_summary(decoded).collect()}
     assert (summary[1].updates, summary[1].readings, summary[1].alarms, summary[1].mean_temp) == (1, 1, 1, 21.5)
     assert (summary[2].updates, summary[2].readings, summary[2].mean_temp) == (1, 0, None)
@@ -95,7 +96,7 @@ def test_sensor_stream_decode_restart(spark, scratch):
         stream = words.read_line_stream(spark, landing, "parquet", max_files_per_trigger=1)
         sensors.decode_stream(spark, stream, out, ckpt).awaitTermination()
     assert sensors.read_decoded(spark, out).count() == 4
-    assert sensors.read_sensor_quarantine(spark, out).count() == 2
+    assert sensors.read_sensor_quarantine(spark, out).count() == 3
 
 
 def test_encode_round_trip(spark):
