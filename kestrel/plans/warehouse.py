@@ -419,7 +419,7 @@ def summer_ranking_from_partitions_job(spark: SparkSession, folder: str) -> Data
 SUMMER_RANKING_FROM_PARTITIONS_SQL = """
 SELECT state, mean_c, readings,
        CAST(row_number() OVER (ORDER BY mean_c DESC, state) AS INT) AS rank
-FROM (SELECT state, avg((temp_f10 / 10 - 32) * 5 / 9) AS mean_c, count(*) AS readings
+FROM (SELECT state, ((sum(temp_f10) / count(temp_f10)) / 10 - 32) * 5 / 9 AS mean_c, count(*) AS readings
       FROM hourly_temps
       WHERE month IN (6, 7, 8) AND temp_f10 IS NOT NULL
       GROUP BY state)

@@ -80,7 +80,7 @@ def summer_state_ranking_sql(spark: SparkSession, df: DataFrame) -> DataFrame:
 SUMMER_STATE_RANKING_SQL = """
 SELECT state, mean_c, readings,
        CAST(row_number() OVER (ORDER BY mean_c DESC, state) AS INT) AS rank
-FROM (SELECT state, avg((temp_f10 / 10 - 32) * 5 / 9) AS mean_c, count(*) AS readings
+FROM (SELECT state, ((sum(temp_f10) / count(temp_f10)) / 10 - 32) * 5 / 9 AS mean_c, count(*) AS readings
       FROM hourly_temps
       WHERE month IN (6, 7, 8) AND temp_f10 IS NOT NULL
       GROUP BY state)
@@ -136,7 +136,7 @@ WARMEST_STATE_BY_MONTH_SQL = """
 SELECT month, state, mean_c FROM (
   SELECT month, state, mean_c,
          row_number() OVER (PARTITION BY month ORDER BY mean_c DESC, state) AS rn
-  FROM (SELECT month, state, avg((temp_f10 / 10 - 32) * 5 / 9) AS mean_c
+  FROM (SELECT month, state, ((sum(temp_f10) / count(temp_f10)) / 10 - 32) * 5 / 9 AS mean_c
         FROM hourly_temps WHERE temp_f10 IS NOT NULL GROUP BY month, state))
 WHERE rn = 1
 """
@@ -154,7 +154,7 @@ def monthly_mean_temps_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MONTHLY_MEAN_TEMPS_SQL = """
-SELECT month, avg((temp_f10 / 10 - 32) * 5 / 9) AS mean_c, count(temp_f10) AS readings
+SELECT month, ((sum(temp_f10) / count(temp_f10)) / 10 - 32) * 5 / 9 AS mean_c, count(temp_f10) AS readings
 FROM hourly_temps GROUP BY month
 """
 
@@ -187,11 +187,10 @@ def high_station_anomaly_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HIGH_STATION_ANOMALY_SQL = """
-WITH r AS (SELECT station, state, elevation, (temp_f10 / 10 - 32) * 5 / 9 AS t
-           FROM hourly_temps WHERE temp_f10 IS NOT NULL),
-st AS (SELECT station, state, max(elevation) AS elevation, avg(t) AS station_mean_c
+WITH r AS (SELECT station, state, elevation, temp_f10 FROM hourly_temps WHERE temp_f10 IS NOT NULL),
+st AS (SELECT station, state, max(elevation) AS elevation, ((sum(temp_f10) / count(temp_f10)) / 10 - 32) * 5 / 9 AS station_mean_c
        FROM r GROUP BY station, state),
-sm AS (SELECT state, avg(t) AS state_mean_c FROM r GROUP BY state)
+sm AS (SELECT state, ((sum(temp_f10) / count(temp_f10)) / 10 - 32) * 5 / 9 AS state_mean_c FROM r GROUP BY state)
 SELECT st.station, st.state, station_mean_c, state_mean_c, station_mean_c - state_mean_c AS diff
 FROM st JOIN sm ON st.state = sm.state
 WHERE st.elevation > 1500
@@ -575,7 +574,8 @@ def state_month_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STATE_MONTH_MATRIX_SQL = "SELECT state, " + ", ".join(
-    f"avg(CASE WHEN month = {m} THEN (temp_f10 / 10 - 32) * 5 / 9 END) AS m{m}" for m in range(1, 13)
+    f"((sum(temp_f10) FILTER (WHERE month = {m}) / count(temp_f10) FILTER (WHERE month = {m})) / 10 - 32) * 5 / 9"
+    f" AS m{m}" for m in range(1, 13)
 ) + " FROM hourly_temps WHERE temp_f10 IS NOT NULL GROUP BY state"
 
 
