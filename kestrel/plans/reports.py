@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import swap_case as swap_case_col
-from kestrel.operators.relational import exclude_listed, join_lookup, ranked_top_k
+from kestrel.operators.relational import exclude_listed, extreme_row, join_lookup, ranked_top_k
 from kestrel.operators.user_code import add_resource, list_resources, transform_script
 from kestrel.session import fresh_name, scratch_path
 from kestrel.sources.catalog import create_managed_table, insert_select, list_catalog, use_database
@@ -49,7 +49,7 @@ def heaviest_person(p: DataFrame) -> DataFrame:
     birth date, sex (NULLs last)."""
     order = [F.col("weight").desc(), F.col("name").asc_nulls_last(), F.col("height").asc_nulls_last(),
              F.col("birth_date").asc_nulls_last(), F.col("sex").asc_nulls_last()]
-    return p.filter(F.col("weight").isNotNull()).orderBy(*order).limit(1)
+    return extreme_row(p.filter(F.col("weight").isNotNull()), order)
 
 
 def heaviest_person_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import normalize_text, normalized_word_count, split_spaces, with_token_counts
-from kestrel.operators.relational import exclude_listed, keep_listed, rank_all, ranked_top_k, share_true
+from kestrel.operators.relational import (exclude_listed, extreme_row, keep_listed, rank_all, ranked_top_k,
+                                         share_true)
 from kestrel.sources.tables import read_table_file
 from kestrel.sources.text import stopword_set
 
@@ -115,7 +116,7 @@ def wordiest_artist(clean: DataFrame, min_songs: int = 100) -> DataFrame:
     stats = rows.groupBy("artist").agg(F.count(F.lit(1)).alias("songs"),
                                        F.avg("word_count").alias("mean_words"))
     eligible = stats.filter(F.col("songs") >= min_songs)
-    return eligible.orderBy(F.col("mean_words").desc(), F.col("artist").asc()).limit(1)
+    return extreme_row(eligible, [F.col("mean_words").desc(), F.col("artist").asc()])
 
 
 def wordiest_artist_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.temperature import celsius_to_fahrenheit, f10_to_celsius, mean_celsius_from_sum
 from kestrel.functions.text import bucket_label, prefix, token_count
-from kestrel.operators.relational import join_lookup, rank_all, top_per_group
+from kestrel.operators.relational import extreme_row, join_lookup, rank_all, top_per_group
 from kestrel.operators.user_code import reduce_by_key
 from kestrel.sources.catalog import run_sql
 from kestrel.sources.tables import read_table_file
@@ -213,9 +213,8 @@ STATION_COUNT_SQL = "SELECT count(DISTINCT station) AS stations FROM hourly_temp
 
 def northernmost_station(df: DataFrame) -> DataFrame:
     """The station at the greatest latitude (ties: smallest code)."""
-    top = df.select("station", "name", "latitude").orderBy(
-        F.col("latitude").desc_nulls_last(), F.col("station").asc()).limit(1)
-    return top
+    return extreme_row(df.select("station", "name", "latitude"),
+                       [F.col("latitude").desc_nulls_last(), F.col("station").asc()])
 
 
 def northernmost_station_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +231,7 @@ def state_with_most_stations(df: DataFrame) -> DataFrame:
     """The state with the most distinct stations (ties: smallest code)."""
     per_state = df.select("state", "station").distinct().groupBy("state").agg(
         F.count(F.lit(1)).alias("stations"))
-    return per_state.orderBy(F.col("stations").desc(), F.col("state").asc()).limit(1)
+    return extreme_row(per_state, [F.col("stations").desc(), F.col("state").asc()])
 
 
 def state_with_most_stations_job(spark: SparkSession, folder: str) -> DataFrame:
