@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import (delete_punctuation, letter_runs, split_spaces, split_whitespace,
                                     word_runs)
-from kestrel.operators.relational import exclude_listed, ranked_top_k
+from kestrel.operators.relational import exclude_listed, extreme_row, ranked_top_k
 from kestrel.sources.tables import read_table_file
 from kestrel.sources.text import stopword_set
 
@@ -122,8 +122,8 @@ def _extremes(lines: DataFrame, measure, name: str) -> DataFrame:
     parts = split_verses(lines)
     measured = parts.select("label", "text", measure.cast("int").alias(name)).filter(F.col(name) > 0)
     tie = [F.col("label").asc_nulls_last(), F.col("text").asc()]
-    most = measured.orderBy(F.col(name).desc(), *tie).limit(1).select(F.lit("most").alias("extreme"), "label", name)
-    fewest = measured.orderBy(F.col(name).asc(), *tie).limit(1).select(F.lit("fewest").alias("extreme"), "label", name)
+    most = extreme_row(measured, [F.col(name).desc(), *tie]).select(F.lit("most").alias("extreme"), "label", name)
+    fewest = extreme_row(measured, [F.col(name).asc(), *tie]).select(F.lit("fewest").alias("extreme"), "label", name)
     return most.unionByName(fewest)
 
 
@@ -227,7 +227,7 @@ def longest_letter_run(lines: DataFrame) -> DataFrame:
     The ordered limit keeps one candidate per task before the final merge."""
     runs = lines.select(F.explode(letter_runs("value")).alias("run"))
     measured = runs.select("run", F.length("run").cast("int").alias("length"))
-    return measured.orderBy(F.col("length").desc(), F.col("run").asc()).limit(1)
+    return extreme_row(measured, [F.col("length").desc(), F.col("run").asc()])
 
 
 def longest_letter_run_job(spark: SparkSession, folder: str) -> DataFrame:
