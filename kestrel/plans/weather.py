@@ -559,13 +559,17 @@ GROUP BY station
 def state_month_matrix(df: DataFrame) -> DataFrame:
     """Mean Celsius per state as one row with a column per month (m1 .. m12).
 
-    The month values are fixed, so the pivot needs no extra pass to find
-    them; sums and counts are pivoted and divided afterwards.
+    A pivot over the twelve fixed months, written as conditional sums and
+    counts in one aggregation: a single shuffle of per-task partials (a
+    ``pivot`` call would plan two aggregations).
     """
     rows = df.filter(F.col("temp_f10").isNotNull()).select("state", "month", "temp_f10")
-    wide = rows.groupBy("state").pivot("month", list(range(1, 13))).agg(
-        F.sum("temp_f10").alias("s"), F.count("temp_f10").alias("n"))
-    return wide.select("state", *[mean_celsius_from_sum(f"{m}_s", f"{m}_n").alias(f"m{m}") for m in range(1, 13)])
+    aggs = []
+    for m in range(1, 13):
+        in_month = F.when(F.col("month") == m, F.col("temp_f10"))
+        aggs += [F.sum(in_month).alias(f"s{m}"), F.count(in_month).alias(f"n{m}")]
+    wide = rows.groupBy("state").agg(*aggs)
+    return wide.select("state", *[mean_celsius_from_sum(f"s{m}", f"n{m}").alias(f"m{m}") for m in range(1, 13)])
 
 
 def state_month_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
