@@ -3,6 +3,7 @@
     python -m kestrel list
     python -m kestrel run summer_state_ranking /data/tables --show 20
     python -m kestrel run top_words /data/tables --out /data/results/top_words
+    python -m kestrel run cold_reading_count /data/tables --explain
 
 ``run`` starts a local session unless a master is configured for it (for
 example by ``spark-submit``), shows the first rows or writes the result as
@@ -52,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     run.add_argument("--out", help="write the result here as Parquet instead of printing it")
     run.add_argument("--cpus", default="*", help="local cores when no master is configured")
+    run.add_argument("--explain", action="store_true", help="print the physical plan instead of the rows")
     args = parser.parse_args(argv)
 
     jobs = discover_jobs()
@@ -72,7 +74,9 @@ def main(argv: list[str] | None = None) -> int:
     else:
         spark = local_session("kestrel", cpus=args.cpus)
     result = jobs[args.job](spark, args.folder)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)

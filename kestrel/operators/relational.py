@@ -22,7 +22,9 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``lookup`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    """True when ``lookup`` has at most ``max_rows`` rows.  The count stops
+    after ``max_rows + 1`` rows; a lookup that is itself an aggregate still
+    reads its inputs to produce them."""
     return lookup.limit(max_rows + 1).count() <= max_rows
 
 

@@ -13,3 +13,8 @@ def test_discovers_jobs_with_descriptions(capsys):
 def test_runs_a_job_to_parquet(spark, sf001, scratch):
     assert main(["run", "station_count", sf001, "--out", scratch + "/out"]) == 0
     assert spark.read.parquet(scratch + "/out").first().stations > 0
+
+
+def test_explain_prints_the_plan(capsys, spark, sf001):
+    assert main(["run", "cold_reading_count", sf001, "--explain"]) == 0
+    assert "PushedFilters" in capsys.readouterr().out
