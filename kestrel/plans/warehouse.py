@@ -54,7 +54,7 @@ def classify_csv_lines(lines: DataFrame) -> DataFrame:
 
     The fields come out of ``inline(array(from_csv(...)))``: the parser runs
     once per line, and later filters on the fields cannot be pushed below it,
-    so they never re-run the parser per reference.
+    so they never re-run the parser for each field they read.
     """
     line = F.regexp_replace(F.col("value"), "\r$", "")
     staged = lines.select("file", "line_no", "value", line.alias("line"))
