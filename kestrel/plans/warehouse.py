@@ -52,7 +52,7 @@ def classify_csv_lines(lines: DataFrame) -> DataFrame:
     string column per CSV field), ``kind`` (header, empty, data or invalid)
     and ``reason`` for invalid lines.
 
-    The fields come out of ``inline(array(from_csv(...)))``: the parser runs
+    The fields come out of ``inline_outer(array(from_csv(...)))``: the parser runs
     once per line, and later filters on the fields cannot be pushed below it,
     so they never re-run the parser for each field they read.
     """

@@ -37,7 +37,7 @@ def with_parsed(lines: DataFrame) -> DataFrame:
     ``temperature``, ``_corrupt``) and ``valid``.
 
     The JSON parser runs once per line: its struct is unpacked with
-    ``inline(array(...))``, which later filters cannot be pushed below.
+    ``inline_outer(array(...))``, which later filters cannot be pushed below.
     """
     parsed = lines.select("*", F.inline_outer(F.array(_parsed(F.col("value")))))
     is_object = F.regexp_like(F.col("value"), F.lit(r"^\s*\{"))
