@@ -93,7 +93,7 @@ def parse_delimited(lines: DataFrame, schema: str, header_pattern: str | None =
     """Typed rows from delimited text lines: lines matching ``header_pattern``
     are dropped, the rest are split with Spark's CSV parser and cast to
     ``schema`` (a field that does not parse becomes NULL).  The parser runs
-    once per line; its struct is unpacked with ``inline``."""
+    once per line; its struct is unpacked with ``inline_outer``."""
     kept = lines if header_pattern is None else lines.filter(~F.col(column).rlike(header_pattern))
     parsed = F.from_csv(F.col(column), schema, {"sep": sep, "mode": "PERMISSIVE"})
     return kept.select(F.inline_outer(F.array(parsed)))
