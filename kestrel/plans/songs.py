@@ -221,7 +221,7 @@ def term_frequencies(s: DataFrame) -> DataFrame:
     """(id, word, count) of every word of every song's normalised lyrics.
 
     A song's words all sit in its own row, so they are counted there
-    (``token_counts``) and the pairs are unpacked in place: no shuffle."""
+    (``with_token_counts``) and the pairs are unpacked in place: no shuffle."""
     texts = (s.select("id", normalize_text("text").alias("t")).filter(F.col("t") != "")
                .select("id", split_spaces("t").alias("words")))
     counted = with_token_counts(texts, "words", "counts")
