@@ -49,3 +49,10 @@ def test_point_filters_reach_the_scan(spark, sf001):
 def test_term_frequencies_need_no_shuffle(spark, sf001):
     plan = plan_of(songs.term_frequencies_job(spark, sf001))
     assert "Exchange" not in plan and "Generate inline(" in plan
+
+
+def test_state_month_matrix_is_one_aggregation(spark, sf001):
+    import re
+
+    plan = plan_of(weather.state_month_matrix_job(spark, sf001))
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1 and "partial_sum" in plan
