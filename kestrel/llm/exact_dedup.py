@@ -20,6 +20,8 @@ STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Files grow as needed: there is one small store per partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -41,7 +43,8 @@ def update_groups(spark: SparkSession, arrivals: str, schema, state: str) -> Dat
     ``group_size``.
     """
     session = spark.newSession()  # its own settings: other streams keep their state store
-    for key, value in STATE_STORE.items():
+    partitions = "spark.sql.shuffle.partitions"
+    for key, value in {**STATE_STORE, partitions: spark.conf.get(partitions)}.items():
         session.conf.set(key, value)
 
     def save(batch: DataFrame, batch_id: int) -> None:
