@@ -43,23 +43,36 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
         self.separator = self._ids("0")
+        self.marks = {b".": self._ids("."), b",": self._ids(",")}
 
     def _ids(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, dtype="<u4").tobytes()
 
+    def _base(self, word: bytes) -> tuple[bytes, bytes]:
+        """The part of a word to encode, and the ids of a full stop or comma behind its last letter.
+
+        The tokenizer ignores letter case and takes such a mark as a token of its own.
+        """
+        lower = word if b"<|" in word else word.lower()
+        marks = self.marks.get(lower[-1:], b"") if lower[-2:-1].isalpha() else b""
+        return (lower[:-1], marks) if marks else (lower, b"")
+
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words in one call, with the single token of a zero between them."""
-        plain = [w for w in words if b"0" not in w]
+        bases = [self._base(word) for word in words]
+        new = list({base for base, _ in bases} - self.known.keys())
+        plain = [word for word in new if b"0" not in word]
         ids = np.frombuffer(self._ids(" 0 ".join(w.decode("utf-8", "replace") for w in plain)), dtype="<u4")
         ends = np.flatnonzero(ids == np.frombuffer(self.separator, dtype="<u4")[0])
         if plain and len(self.separator) == ID_BYTES and len(ends) == len(plain) - 1:
             data, starts = ids.tobytes(), [0, *((ends + 1) * ID_BYTES).tolist()]
             stops = [*(ends * ID_BYTES).tolist(), len(data)]
             self.known.update(zip(plain, (data[a:b] for a, b in zip(starts, stops))))
-        for word in words:
+        for word in new:
             if word not in self.known:
                 self.known[word] = self._ids(word.decode("utf-8", "replace"))
+        self.known.update((word, self.known[base] + marks) for word, (base, marks) in zip(words, bases))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(text or "").encode("utf-8", "replace").split() for text in texts]
@@ -138,7 +151,7 @@ def configurations(counts: np.ndarray, capacity: int, rounds: int = 40, step: fl
     left, uses = counts.astype(float), {}
     size = np.arange(capacity + 1)
     whole = np.maximum(counts, 1)
-    for _ in range(rounds):
+    for _ in range(rounds if counts.any() else 0):
         taken = 1 - left / whole
         weight = np.exp(-0.05 * (taken - taken[counts > 0].mean()))
         _, first = fillings(np.where(left > 1e-9 * whole, size * weight, -1.0), capacity)
