@@ -9,10 +9,13 @@ numeric LATITUDE and LONGITUDE and an empty or numeric ELEVATION.
 
 from __future__ import annotations
 
-import csv
 import re
 
 HEADER = "STATION,MONTH,DAY,HOUR,TEMP,FLAG,LATITUDE,LONGITUDE,ELEVATION,STATE,NAME"
+# A double-quoted CSV field, with "" standing for one quote inside it, and a field of either kind.
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD = rf'(?:{QUOTED_FIELD}|[^",]*+)'
+_FIELD = re.compile(FIELD)
 _INTEGER = re.compile(r"[+-]?[0-9]+")
 _NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
@@ -26,12 +29,17 @@ def _int_in(text: str, lo: int, hi: int) -> int | None:
 
 def split_record(line: str) -> list[str] | None:
     """The fields of a CSV line, or None when its quoting is malformed."""
-    if line.count('"') % 2:
-        return None
-    try:
-        return next(csv.reader([line], strict=True))
-    except (csv.Error, StopIteration):
-        return None
+    fields, at = [], 0
+    while True:
+        field = _FIELD.match(line, at)
+        at = field.end()
+        text = field.group()
+        fields.append(text[1:-1].replace('""', '"') if text.startswith('"') else text)
+        if at == len(line):
+            return fields
+        if line[at] != ",":
+            return None
+        at += 1
 
 
 def parse_reading(value: str) -> dict | None:

@@ -164,6 +164,8 @@ def _exif_block(content: bytes | None) -> bytes | None:
         raise ExifError("empty file")
     if content[:2] != b"\xff\xd8":
         raise ExifError("not a JPEG file")
+    if not content.rstrip(b"\x00").endswith(b"\xff\xd9"):
+        raise ExifError("file ends before the end of the image")
     pos, size = 2, len(content)
     while pos < size:
         if content[pos] != 0xFF:

@@ -1,9 +1,7 @@
 """Relational building blocks shared by the jobs.
 
-Joins against lookup lists broadcast the lookup side only after proving its
-size: a bounded ``limit(n + 1).count()`` on the lookup (which stops early)
-decides, and a lookup above the bound takes an ordinary shuffle join, where
-adaptive execution may still choose a broadcast from runtime statistics.
+Joins against lookup lists leave the choice between a broadcast and a shuffle
+to Spark, so building a plan starts no job and nothing large is broadcast.
 
 Top-k and "the row at the extreme" use ``row_number`` over a window or
 ``orderBy().limit()``; Spark plans these as ``WindowGroupLimit`` and
@@ -17,40 +15,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
+def join_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join to a lookup table.  Spark broadcasts it if its size in bytes allows,
+    which adaptive execution measures at run time, and shuffles otherwise."""
+    return df.join(lookup, on, how)
 
-def fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``lookup`` has at most ``max_rows`` rows.  The count stops
-    after ``max_rows + 1`` rows; a lookup that is itself an aggregate still
-    reads its inputs to produce them."""
-    return lookup.limit(max_rows + 1).count() <= max_rows
 
-
-def join_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join to a lookup table, broadcasting it when its size is proven small."""
-    side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
-    return df.join(side, on, how)
-
-
-def exclude_listed(df: DataFrame, lookup: DataFrame, on, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def exclude_listed(df: DataFrame, lookup: DataFrame, on) -> DataFrame:
     """Rows of ``df`` whose key is not in ``lookup`` (anti join; repeats kept)."""
-    return join_lookup(df, lookup, on, "left_anti", max_rows)
+    return join_lookup(df, lookup, on, "left_anti")
 
 
-def keep_listed(df: DataFrame, lookup: DataFrame, on, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def keep_listed(df: DataFrame, lookup: DataFrame, on) -> DataFrame:
     """Rows of ``df`` whose key is in ``lookup`` (semi join; never duplicates rows)."""
-    return join_lookup(df, lookup, on, "left_semi", max_rows)
+    return join_lookup(df, lookup, on, "left_semi")
 
 
-def mark_listed(df: DataFrame, lookup: DataFrame, key: str, flag: str,
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def mark_listed(df: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether the row's key is in ``lookup``.
     The lookup is deduplicated first so a repeated entry cannot repeat rows."""
     marks = lookup.select(F.col(key)).distinct().withColumn(flag, F.lit(True))
-    joined = join_lookup(df, marks, key, "left", max_rows)
+    joined = join_lookup(df, marks, key, "left")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

@@ -17,8 +17,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kestrel.session import fresh_name, ship_package
@@ -51,18 +53,18 @@ def transform_script(df: DataFrame, cols: Sequence[str], command: str, schema: s
 
 def map_records(df: DataFrame, fn: Callable[[dict], dict | None], schema: str | StructType) -> DataFrame:
     """Apply ``fn`` to every record; a ``None`` result drops the record.
-    ``fn`` takes and returns plain dicts; it runs over Arrow batches."""
+    ``fn`` takes and returns plain dicts; it runs over Arrow batches, so whole
+    numbers stay whole and NULL arrives as ``None``."""
     ship_package(df.sparkSession)
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    names = out_schema.fieldNames()
+    arrow_schema = to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            results = [fn(rec) for rec in pdf.to_dict("records")]
-            kept = [r for r in results if r is not None]
-            yield pd.DataFrame(kept, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = map(fn, batch.to_pylist())
+            yield pa.RecordBatch.from_pylist([r for r in results if r is not None], schema=arrow_schema)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def flat_map_records(df: DataFrame, column: str, fn: Callable[[object], Sequence[object]],

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import swap_case as swap_case_col
-from kestrel.operators.relational import exclude_listed, extreme_row, join_lookup, ranked_top_k
+from kestrel.operators.relational import extreme_row, join_lookup, ranked_top_k
 from kestrel.operators.user_code import add_resource, list_resources, transform_script
 from kestrel.session import fresh_name, scratch_path
 from kestrel.sources.catalog import create_managed_table, insert_select, list_catalog, use_database
@@ -149,12 +149,13 @@ FROM player_seasons WHERE games > 20 GROUP BY team = 'TOT'
 def shorthanded_goals_by_team(ps: DataFrame, teams: DataFrame) -> DataFrame:
     """Short-handed goals per team without any (player, season) that was traded.
 
-    The traded (player, season) keys are removed with an anti join (broadcast
-    when their number is proven small), the rest is aggregated per team with
-    map-side combine, and the team names are joined last to the small result.
+    One scan: goals are summed per player, season and team, a window over the
+    few teams of a player's season shows whether it has a totals row, and the
+    team names are joined last to the small result.
     """
-    traded = ps.filter(F.col("team") == TRADED).select("player_id", "season").distinct()
-    kept = exclude_listed(ps.select("player_id", "season", "team", "goals_sh"), traded, ["player_id", "season"])
+    seasons = ps.groupBy("player_id", "season", "team").agg(F.sum("goals_sh").alias("goals_sh"))
+    traded = F.max(F.col("team") == TRADED).over(Window.partitionBy("player_id", "season"))
+    kept = seasons.withColumn("traded", traded).filter(~F.coalesce("traded", F.lit(False)))
     per_team = kept.groupBy("team").agg(F.sum("goals_sh").cast("long").alias("goals_sh"))
     named = join_lookup(per_team, teams.select("team", "team_full"), "team", "inner")
     return named.select("team", "team_full", "goals_sh")
@@ -173,6 +174,8 @@ GROUP BY p.team, t.team_full
 """
 
 
+# Characters that separate fields and lines on the way to a script, and symbols that stand for them.
+SEPARATORS, STAND_INS = "\t\n\r", "\u2409\u240a\u240d"
 PREFIX_SCRIPT = os.path.join(os.path.dirname(os.path.dirname(__file__)), "scripts", "first_two_chars.py")
 
 
@@ -181,18 +184,18 @@ def team_name_prefix_script(spark: SparkSession, teams: DataFrame, script: str =
     executors, which keeps its first two characters.
 
     The script is shipped with ``ADD FILE`` (checked with ``LIST FILES``) and
-    runs in the executors' working folder.  The team code travels through the
-    script as a second tab-separated field, so every output line stays paired
-    with its row.
+    runs in the executors' working folder.  The team code travels in front of
+    the name, so every output line stays paired with its row; tabs and line
+    breaks inside a name travel as other characters and are put back after.
     """
     add_resource(spark, script)
     name = os.path.basename(script)
     shipped = list_resources(spark)
     if shipped.filter(F.col("resource").endswith(name)).limit(1).count() == 0:
         raise RuntimeError(f"{script} was not shipped to the executors")
-    out = transform_script(teams.select("team_full", "team"), ["team_full", "team"],
-                           f"python3 {name}", "team2 string, team string")
-    return out.select("team", "team2")
+    sent = teams.select("team", F.translate("team_full", SEPARATORS, STAND_INS).alias("team_full"))
+    out = transform_script(sent, ["team", "team_full"], f"python3 {name}", "team string, team2 string")
+    return out.select("team", F.translate("team2", STAND_INS, SEPARATORS).alias("team2"))
 
 
 def team_name_prefix_script_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import normalize_text, normalized_word_count, split_spaces, with_token_counts
-from kestrel.operators.relational import (exclude_listed, extreme_row, keep_listed, rank_all, ranked_top_k,
+from kestrel.operators.relational import (exclude_listed, extreme_row, rank_all, ranked_top_k,
                                          share_true)
 from kestrel.sources.tables import read_table_file
 from kestrel.sources.text import stopword_set
@@ -73,8 +73,10 @@ FROM songs GROUP BY genre
 """
 
 
-def clean_songs(s: DataFrame, lo: int = 1950, hi: int = 2018, cache: bool = True) -> DataFrame:
-    """Songs with lo <= year <= hi, lyrics normalised, plus ``word_count``."""
+def clean_songs(s: DataFrame, lo: int = 1950, hi: int = 2018, cache: bool = False) -> DataFrame:
+    """Songs with lo <= year <= hi, lyrics normalised, plus ``word_count``.
+
+    ``cache`` keeps the result for several reads; ``unpersist()`` it afterwards."""
     kept = s.filter(F.col("year").between(lo, hi))
     out = kept.select("id", "title", "year", "artist", "genre", normalize_text("text").alias("text"))
     out = out.withColumn("word_count", normalized_word_count("text"))
@@ -82,7 +84,7 @@ def clean_songs(s: DataFrame, lo: int = 1950, hi: int = 2018, cache: bool = True
 
 
 def clean_songs_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_songs(songs(spark, folder))
+    return clean_songs(songs(spark, folder), cache=True)
 
 
 _CLEAN_SONGS_SQL = """
@@ -155,8 +157,8 @@ WHERE length(word) >= 2 GROUP BY word ORDER BY count(*) DESC, word LIMIT 20
 
 def top_content_words(clean: DataFrame, stop: DataFrame, k: int = 20, min_len: int = 2) -> DataFrame:
     """The k most frequent cleaned lyric words of at least ``min_len`` characters, stop words removed."""
-    words = exclude_listed(_lyric_words(clean, min_len), stop, "word")
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    counts = _lyric_words(clean, min_len).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    counts = exclude_listed(counts, stop, "word")  # distinct words only: no hot word is joined
     return ranked_top_k(counts, [F.col("count").desc(), F.col("word").asc()], k).select("rank", "word", "count")
 
 
@@ -196,10 +198,9 @@ FROM ({_CLEAN_SONGS_SQL})
 
 def keyword_share(clean: DataFrame, words: Sequence[str] = KEYWORDS, min_songs: int = 500) -> DataFrame:
     """Per prolific artist, the share of their cleaned songs containing each keyword."""
-    flags = keyword_flags(clean, words)
-    prolific = prolific_artists(clean, min_songs).select("artist")
-    cohort = keep_listed(flags, prolific, "artist")
-    return cohort.groupBy("artist").agg(*[share_true(f"is_{w}").alias(f"share_{w}") for w in words])
+    shares = keyword_flags(clean, words).groupBy("artist").agg(
+        F.count(F.lit(1)).alias("songs"), *[share_true(f"is_{w}").alias(f"share_{w}") for w in words])
+    return shares.filter(F.col("artist").isNotNull() & (F.col("songs") >= min_songs)).drop("songs")
 
 
 def keyword_share_job(spark: SparkSession, folder: str) -> DataFrame:

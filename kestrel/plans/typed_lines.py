@@ -64,7 +64,7 @@ def export_matching_lines(lines: DataFrame, path: str, pattern: str = STARTS_WIT
 def export_matching_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "matching-lines")
     export_matching_lines(typed_lines(spark, folder), path)
-    return spark.read.text(path)
+    return spark.read.text(path, lineSep="\n")
 
 
 EXPORT_MATCHING_LINES_SQL = "SELECT value FROM typed_lines WHERE regexp_matches(value, '(?s)^a.')"

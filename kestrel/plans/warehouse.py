@@ -30,7 +30,7 @@ from kestrel.functions.temperature import f10_to_celsius
 from kestrel.operators.user_code import map_records
 from kestrel.sources.catalog import create_external_table, drop_table, insert_partitioned
 from kestrel.session import fresh_name, scratch_path
-from kestrel.sources.csv import (csv_field_count, csv_fields, is_integer_text, is_number_text,
+from kestrel.sources.csv import (INTEGER_TEXT, csv_field_count, csv_fields, is_csv_record, is_integer_text, is_number_text,
                                  quotes_balanced, read_csv_inferred)
 from kestrel.sources.tables import CURATED_WEATHER_SCHEMA, read_table_file, table_path
 
@@ -64,10 +64,11 @@ def classify_csv_lines(lines: DataFrame) -> DataFrame:
     checks = [
         (~quotes_balanced(F.col("line")), "unbalanced quotes"),
         (csv_field_count(F.col("line")) != len(CSV_FIELDS), "field count"),
+        (~is_csv_record(F.col("line"), len(CSV_FIELDS)), "misplaced quote"),
         (~(is_integer_text(f["MONTH"]) & f["MONTH"].try_cast("int").between(1, 12)), "month"),
         (~(is_integer_text(f["DAY"]) & f["DAY"].try_cast("int").between(1, 31)), "day"),
         (~(is_integer_text(f["HOUR"]) & f["HOUR"].try_cast("int").between(1, 24)), "hour"),
-        (~(temp.isNull() | is_integer_text(temp)), "temperature"),
+        (~(temp.isNull() | temp.rlike(INTEGER_TEXT)), "temperature"),
         (~is_number_text(f["LATITUDE"]), "latitude"),
         (~is_number_text(f["LONGITUDE"]), "longitude"),
         (~(elev.isNull() | is_number_text(elev)), "elevation"),
@@ -90,7 +91,7 @@ def _typed_fields() -> dict[str, Column]:
         "month": F.col("MONTH").try_cast("int"),
         "day": F.col("DAY").try_cast("int"),
         "hour": F.col("HOUR").try_cast("int"),
-        "temp_c": f10_to_celsius(F.col("TEMP").try_cast("int")),
+        "temp_c": f10_to_celsius(F.col("TEMP").try_cast("double")),
         "flag": F.col("FLAG"),
         "latitude": F.col("LATITUDE").try_cast("double"),
         "longitude": F.col("LONGITUDE").try_cast("double"),
@@ -249,13 +250,16 @@ def weather_load_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_lines_user_parse(lines: DataFrame, months: Sequence[int] = SUMMER_MONTHS) -> DataFrame:
     """Parse delivery lines with a user-written per-record function that
-    keeps (state, month, temp_f10) of valid data lines in ``months``."""
+    keeps (state, month, temp_f10) of valid data lines in ``months``.  A
+    temperature too large for ``temp_f10`` is NULL there."""
     wanted = set(int(m) for m in months)
 
     def parse(rec: dict) -> dict | None:
         parsed = parse_reading(rec["value"])
         if parsed is None or parsed["temp_f10"] is None or parsed["month"] not in wanted:
             return None
+        if abs(parsed["temp_f10"]) >= 2 ** 31:
+            parsed["temp_f10"] = None
         return {"file": rec["file"], "line_no": rec["line_no"], **parsed}
 
     return map_records(lines.select("file", "line_no", "value"), parse,

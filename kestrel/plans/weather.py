@@ -537,11 +537,12 @@ def station_hour_coverage(df: DataFrame) -> DataFrame:
     year's 8,760 hours, so means resting on few hours stand out.
 
     Re-deliveries of an hour count once; hours with a NULL temperature do not
-    count.  Distinct station hours are found with map-side combine (copies
+    count, and a station without any reading has 0 hours.  Distinct station hours are found with map-side combine (copies
     collapse before the shuffle), then counted per station.
     """
-    hours = df.filter(F.col("temp_f10").isNotNull()).select("station", "month", "day", "hour").distinct()
-    per_station = hours.groupBy("station").agg(F.count(F.lit(1)).alias("hours"))
+    read = F.col("temp_f10").isNotNull()
+    hours = df.select("station", F.when(read, F.struct("month", "day", "hour")).alias("h")).distinct()
+    per_station = hours.groupBy("station").agg(F.count("h").alias("hours"))
     return per_station.withColumn("coverage", F.col("hours") / F.lit(float(HOURS_PER_YEAR)))
 
 
@@ -550,9 +551,9 @@ def station_hour_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STATION_HOUR_COVERAGE_SQL = """
-SELECT station, count(*) AS hours, count(*) / 8760.0 AS coverage
-FROM (SELECT DISTINCT station, month, day, hour FROM hourly_temps WHERE temp_f10 IS NOT NULL)
-GROUP BY station
+SELECT station, count(DISTINCT (month, day, hour)) FILTER (WHERE temp_f10 IS NOT NULL) AS hours,
+       count(DISTINCT (month, day, hour)) FILTER (WHERE temp_f10 IS NOT NULL) / 8760.0 AS coverage
+FROM hourly_temps GROUP BY station
 """
 
 
@@ -598,10 +599,12 @@ def station_gap_runs(df: DataFrame) -> DataFrame:
     hours without one, the year's start and end included.
 
     Re-delivered hours collapse map-side first (distinct station hours), so a
-    window over one station never holds more than the year's 8,760 rows.
+    window over one station never holds more than the year's 8,760 rows and
+    one for its hours without a reading.  A station without any reading has 0
+    hours and a gap of the whole year.
     """
-    hours = (df.filter(F.col("temp_f10").isNotNull())
-               .select("station", hour_of_year().alias("h")).distinct())
+    read = F.col("temp_f10").isNotNull()
+    hours = df.select("station", F.when(read, hour_of_year()).alias("h")).distinct()
     by_station = Window.partitionBy("station").orderBy("h")
     gaps = hours.select(
         "station", "h",
@@ -610,8 +613,9 @@ def station_gap_runs(df: DataFrame) -> DataFrame:
          .otherwise(F.lit(0)).alias("gap_after"),
     )
     return gaps.groupBy("station").agg(
-        F.count(F.lit(1)).alias("hours"),
-        F.greatest(F.max("gap_before"), F.max("gap_after")).cast("int").alias("longest_gap"),
+        F.count("h").alias("hours"),
+        F.coalesce(F.greatest(F.max("gap_before"), F.max("gap_after")), F.lit(HOURS_PER_YEAR)).cast("int")
+         .alias("longest_gap"),
     )
 
 
@@ -629,4 +633,6 @@ g AS (SELECT station, h,
       FROM h)
 SELECT station, count(*) AS hours, CAST(greatest(max(gap_before), max(gap_after)) AS INT) AS longest_gap
 FROM g GROUP BY station
+UNION ALL
+SELECT station, 0, 8760 FROM hourly_temps GROUP BY station HAVING count(temp_f10) = 0
 """

@@ -1,10 +1,9 @@
-"""Keep the first two characters of the first tab-separated field of every
-input line (a shorter value is kept whole); further fields pass through
-unchanged.  Writes exactly one output line per input line.  Used as an
-external TRANSFORM program over standard input and output."""
+"""Keep the first two characters of the value behind the first tab of every
+input line; the key in front of it passes through unchanged.  Writes exactly
+one output line per input line.  Used as an external TRANSFORM program over
+standard input and output."""
 import sys
 
 for line in sys.stdin:
-    value = line[:-1] if line.endswith("\n") else line
-    first, sep, rest = value.partition("\t")
-    sys.stdout.write(first[:2] + sep + rest + "\n")
+    key, tab, value = line.rstrip("\n").partition("\t")
+    sys.stdout.write(key + tab + (value if value == "\\N" else value[:2]) + "\n")

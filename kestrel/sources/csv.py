@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A double-quoted CSV field, with "" standing for one quote inside it.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+from kestrel.functions.csv_record import FIELD, QUOTED_FIELD
+
 # Stands for "no value" while reading, so that an unquoted empty field reads
 # as NULL and a quoted empty field as ''.  Spark would otherwise map both to NULL.
 NULL_SENTINEL = "\u0000"
@@ -46,7 +46,7 @@ def read_csv_headerless(spark: SparkSession, path: str, names: Sequence[str],
     position.  ``multiline`` keeps quoted fields with line breaks whole; a
     quoted empty field reads as '' and an unquoted one as NULL."""
     df = spark.read.csv(path, header=False, inferSchema=True, multiLine=multiline,
-                        quote='"', escape='"', nullValue=NULL_SENTINEL)
+                        quote='"', escape='"', nullValue=NULL_SENTINEL, lineSep="\n")
     return df.toDF(*names)
 
 
@@ -73,6 +73,11 @@ def quotes_balanced(line: Column) -> Column:
     return (quotes % 2) == 0
 
 
+def is_csv_record(line: Column, fields: int) -> Column:
+    """True when the line is exactly ``fields`` fields, with quotes only around whole ones."""
+    return line.rlike(rf"^{FIELD}(?:,{FIELD}){{{fields - 1}}}$")
+
+
 def csv_fields(line: Column, names: Sequence[str]) -> Column:
     """Split a CSV line into a struct of string fields named ``names``.
     Quoted fields are unquoted; empty unquoted fields become NULL."""

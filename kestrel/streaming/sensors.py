@@ -32,6 +32,21 @@ def _parsed(value: Column) -> Column:
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
 
 
+def _one_event(value: Column) -> Column:
+    """True when the text is one JSON object with a number ``ts`` and a string ``event_type``.
+
+    Inside an array, text behind the object is a syntax error and a second
+    object a second element; the plain parser would stop after the first.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(array, path, "variant"))
+
+    return (kind("$[0].ts").rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)") & (kind("$[0].event_type") == "STRING")
+            & F.try_variant_get(array, "$[1]", "variant").isNull())
+
+
 def with_parsed(lines: DataFrame) -> DataFrame:
     """Add the parsed fields (``ts``, ``event_type``, ``cust_id``,
     ``temperature``, ``_corrupt``) and ``valid``.
@@ -40,10 +55,7 @@ def with_parsed(lines: DataFrame) -> DataFrame:
     ``inline_outer(array(...))``, which later filters cannot be pushed below.
     """
     parsed = lines.select("*", F.inline_outer(F.array(_parsed(F.col("value")))))
-    is_object = F.regexp_like(F.col("value"), F.lit(r"^\s*\{"))
-    # the parser reads a number as text for a string field; require a JSON string
-    text_event_type = F.regexp_like(F.col("value"), F.lit(r'"event_type"\s*:\s*"'))
-    valid = (is_object & text_event_type & F.col("_corrupt").isNull() & F.col("ts").isNotNull()
+    valid = (_one_event(F.col("value")) & F.col("_corrupt").isNull() & F.col("ts").isNotNull()
              & F.col("event_type").isNotNull() & F.col("cust_id").isNotNull())
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 

@@ -19,9 +19,11 @@ counting lines.  Two ways out:
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from kestrel.functions.text import split_spaces
 from kestrel.operators.relational import exclude_listed, mark_listed
@@ -51,8 +53,11 @@ def read_line_stream(spark: SparkSession, path: str, fmt: str = "text", glob: st
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay ``<folder>/<table>.parquet`` as a stream."""
-    return read_line_stream(spark, folder, "parquet", glob=f"{table}.parquet",
+    """Replay ``<folder>/<table>.parquet``, a single file or a folder of part files, as a stream.
+
+    Streams take folders only, unless the path is a pattern; this one matches
+    just the table's own name."""
+    return read_line_stream(spark, f"{folder.rstrip('/')}/{table}.parque[t]", "parquet",
                             max_files_per_trigger=max_files_per_trigger)
 
 
@@ -165,15 +170,46 @@ def write_stream_files(stream: DataFrame, path: str, checkpoint: str, fmt: str =
 
 def write_console(counts: DataFrame, interval: str = "5 seconds", checkpoint: str | None = None,
                   output_mode: str = "complete") -> StreamingQuery:
-    """Print the full result to the console on a processing-time trigger
-    until the query is stopped."""
-    writer = (counts.writeStream.outputMode(output_mode).format("console")
-              .option("truncate", "false").trigger(processingTime=interval))
+    """Print every row of the result on a processing-time trigger until the
+    query is stopped.  The driver holds one partition at a time."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"-- batch {batch_id}: {', '.join(batch.columns)}")
+        for row in batch.toLocalIterator():
+            print(*row, sep="\t")
+
+    writer = counts.writeStream.outputMode(output_mode).foreachBatch(show).trigger(processingTime=interval)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.start()
 
 
+class BatchProgress(StreamingQueryListener):
+    """Input rows of every batch of one query; the query itself remembers only the latest."""
+
+    def __init__(self) -> None:
+        self.ended = threading.Event()
+        self._events, self._query = {}, None
+
+    def follow(self, query_id: str) -> None:
+        self._query = query_id
+
+    @property
+    def rows(self) -> dict[int, int]:
+        return self._events.get(self._query, {})
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        batch = event.progress
+        self._events.setdefault(str(batch.id), {})[batch.batchId] = batch.numInputRows
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.id) == self._query:
+            self.ended.set()
+
+
 def run_counts_to_snapshot(spark: SparkSession, counts: DataFrame, label: str) -> DataFrame:
     """Run a running count until the available input is consumed and return
     its final complete result, read back from the snapshot files."""
@@ -212,13 +248,19 @@ def stream_word_count_console_job(spark: SparkSession, folder: str) -> DataFrame
     """Print running counts on a five-second trigger until all lines are
     consumed, then stop; returns the progress of each micro-batch."""
     lines = read_table_stream(spark, folder, "typed_lines")
-    query = write_console(stream_word_count(lines), "5 seconds", scratch_path(spark, "console-checkpoint"))
+    progress = BatchProgress()
+    spark.streams.addListener(progress)
     try:
-        query.processAllAvailable()
+        query = write_console(stream_word_count(lines), "5 seconds", scratch_path(spark, "console-checkpoint"))
+        progress.follow(str(query.id))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        progress.ended.wait(timeout=60)
     finally:
-        query.stop()
-    progress = [(p["batchId"], p["numInputRows"]) for p in query.recentProgress]
-    return spark.createDataFrame(progress, "batch_id long, input_rows long")
+        spark.streams.removeListener(progress)
+    return spark.createDataFrame(sorted(progress.rows.items()), "batch_id long, input_rows long")
 
 
 _TOKENS_SQL = "SELECT unnest(string_split(value, ' ')) AS word FROM typed_lines"

@@ -123,21 +123,6 @@ def test_rank_all_matches_global_window(spark):
     assert [g[0] for g in got] == list(range(1, 501))
 
 
-def test_lookup_broadcast_only_when_small(spark):
-    big = spark.range(0, 1000).withColumnRenamed("id", "k")
-    small = spark.range(0, 10).withColumnRenamed("id", "k")
-    joined = relational.join_lookup(big, small, "k", "left_anti", max_rows=100)
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plain = relational.join_lookup(big, small, "k", "left_anti", max_rows=5)
-        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().sparkPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert joined.count() == plain.count() == 990
-
-
 def test_mark_listed_never_repeats_rows(spark):
     df = spark.createDataFrame([("a",), ("b",), ("a",)], "word string")
     lookup = spark.createDataFrame([("a",), ("a",)], "word string")
