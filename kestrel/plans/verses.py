@@ -119,12 +119,16 @@ ORDER BY length(word) DESC, word LIMIT 10
 
 
 def _extremes(lines: DataFrame, measure, name: str) -> DataFrame:
-    parts = split_verses(lines)
-    measured = parts.select("label", "text", measure.cast("int").alias(name)).filter(F.col(name) > 0)
-    tie = [F.col("label").asc_nulls_last(), F.col("text").asc()]
-    most = extreme_row(measured, [F.col(name).desc(), *tie]).select(F.lit("most").alias("extreme"), "label", name)
-    fewest = extreme_row(measured, [F.col(name).asc(), *tie]).select(F.lit("fewest").alias("extreme"), "label", name)
-    return most.unionByName(fewest)
+    """Both extreme lines from one aggregation (ties: label by code point, NULL last, then text)."""
+    measured = split_verses(lines).select("label", "text", measure.cast("int").alias(name)).filter(F.col(name) > 0)
+
+    def first_by(key):
+        return F.min(F.struct(key.alias("key"), F.col("label").isNull().alias("unlabelled"), "label", "text", name))
+
+    both = measured.agg(first_by(-F.col(name)).alias("most"), first_by(F.col(name)).alias("fewest"))
+    rows = [F.struct(F.lit(e).alias("extreme"), F.col(f"{e}.label").alias("label"), F.col(f"{e}.{name}").alias(name))
+            for e in ("most", "fewest")]
+    return both.filter(F.col("most").isNotNull()).select(F.inline(F.array(*rows)))
 
 
 def verse_length_extremes(lines: DataFrame) -> DataFrame:

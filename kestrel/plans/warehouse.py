@@ -289,6 +289,12 @@ def write_month_partitions(curated: DataFrame, path: str, mode: str = "overwrite
         .option("compression", "snappy").partitionBy("month").parquet(path))
 
 
+def save_by_month(curated: DataFrame, table: str) -> None:
+    """Write a managed Snappy Parquet table partitioned by month."""
+    (curated.hint("rebalance", "month").write.mode("overwrite").format("parquet")
+        .option("compression", "snappy").partitionBy("month").saveAsTable(table))
+
+
 def weather_table_build(spark: SparkSession, raw_path: str, database: str, location: str) -> dict[str, str]:
     """Curated Celsius table (managed, Snappy Parquet) and its month-partitioned
     copy in ``database``; row counts of input, table and copy must agree.
@@ -301,8 +307,7 @@ def weather_table_build(spark: SparkSession, raw_path: str, database: str, locat
     source = create_external_table(spark, f"{database}.readings_raw", raw_path, fmt="parquet")
     (curated_readings(source).write.mode("overwrite").format("parquet").option("compression", "snappy")
         .saveAsTable(f"{database}.readings"))
-    (spark.table(f"{database}.readings").hint("rebalance", "month").write.mode("overwrite").format("parquet")
-        .option("compression", "snappy").partitionBy("month").saveAsTable(f"{database}.readings_by_month"))
+    save_by_month(spark.table(f"{database}.readings"), f"{database}.readings_by_month")
     counts = {
         "input": source.count(),
         "curated": spark.table(f"{database}.readings").count(),
@@ -315,14 +320,18 @@ def weather_table_build(spark: SparkSession, raw_path: str, database: str, locat
             "raw_files": raw_path}
 
 
-def _build(spark: SparkSession, folder: str) -> dict[str, str]:
+def weather_table_build_job(spark: SparkSession, folder: str) -> DataFrame:
     database = fresh_name("weather")
-    return weather_table_build(spark, table_path(folder, "hourly_temps"), database, scratch_path(spark, database))
+    tables = weather_table_build(spark, table_path(folder, "hourly_temps"), database, scratch_path(spark, database))
+    return spark.table(tables["readings"]).select(*CURATED_COLUMNS)
 
 
-def weather_table_build_job(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _build(spark, folder)
-    return spark.table(tables["readings"]).select(*CURATED_COLUMNS)
+def _month_table(spark: SparkSession, folder: str) -> str:
+    """The readings of ``folder`` as a new month-partitioned table; returns its name."""
+    database = fresh_name("weather")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_path(spark, database)}'")
+    save_by_month(curated_readings(read_table_file(spark, folder, "hourly_temps")), f"{database}.readings_by_month")
+    return f"{database}.readings_by_month"
 
 
 WEATHER_TABLE_BUILD_SQL = """
@@ -344,8 +353,7 @@ def weather_partition_listing(spark: SparkSession, table: str) -> DataFrame:
 
 
 def weather_partition_listing_job(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _build(spark, folder)
-    return weather_partition_listing(spark, tables["by_month"])
+    return weather_partition_listing(spark, _month_table(spark, folder))
 
 
 WEATHER_PARTITION_LISTING_SQL = """
@@ -375,10 +383,10 @@ def reload_months(spark: SparkSession, raw: DataFrame, table: str, months: Seque
 def weather_partition_reload_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the month-partitioned table, reload the summer months twice, return its content."""
     raw = read_table_file(spark, folder, "hourly_temps")
-    tables = _build(spark, folder)
+    table = _month_table(spark, folder)
     for _ in range(2):
-        reload_months(spark, raw, tables["by_month"], SUMMER_MONTHS)
-    return spark.table(tables["by_month"]).select(*CURATED_COLUMNS)
+        reload_months(spark, raw, table, SUMMER_MONTHS)
+    return spark.table(table).select(*CURATED_COLUMNS)
 
 
 WEATHER_PARTITION_RELOAD_SQL = WEATHER_TABLE_BUILD_SQL
@@ -416,8 +424,7 @@ def summer_ranking_from_partitions(spark: SparkSession, table: str,
 
 
 def summer_ranking_from_partitions_job(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _build(spark, folder)
-    return summer_ranking_from_partitions(spark, tables["by_month"])
+    return summer_ranking_from_partitions(spark, _month_table(spark, folder))
 
 
 SUMMER_RANKING_FROM_PARTITIONS_SQL = """
@@ -500,7 +507,7 @@ def build_weather_tables(spark: SparkSession, csv_path: str, database: str, loca
         stages = counts_by_stage({
             "raw": lines,
             "header": lines.filter(F.col("line") == CSV_HEADER),
-            "empty": lines.filter(F.col("line") == ""),
+            "empty": lines.filter(F.col("line").rlike(r"^[\x00-\x20]*$")),  # the CSV reader skips lines of blanks too
             "parsed": parsed,
             "loaded": spark.table(f"{database}.readings_csv"),
             "partitioned": spark.table(f"{database}.readings_csv_by_month"),

@@ -76,15 +76,14 @@ def insert_select(df: DataFrame, table: str) -> None:
 
 def insert_partitioned(df: DataFrame, table: str, overwrite: bool = False) -> None:
     """Route rows to partitions by value; with ``overwrite`` only the
-    partitions present in ``df`` are replaced (dynamic overwrite)."""
+    partitions present in ``df`` are replaced.
+
+    That rule is stored with the table, so other jobs of the session keep theirs."""
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        target = spark.table(table).columns
-        df.select(*target).write.insertInto(table, overwrite=overwrite)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if overwrite:
+        spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+        spark.catalog.refreshTable(table)
+    df.select(*spark.table(table).columns).write.insertInto(table, overwrite=overwrite)
 
 
 def list_partitions(spark: SparkSession, table: str) -> DataFrame:

@@ -92,16 +92,16 @@ def test_build_weather_tables_from_csv_files(spark, scratch):
 
     folder = os.path.join(scratch, "delivery")
     os.makedirs(folder)
-    # made-up delivery files: a repeated header, an empty line, a non-numeric TEMP, CRLF endings
+    # made-up delivery files: a repeated header, an empty line, one of blanks, a non-numeric TEMP, CRLF endings
     with open(os.path.join(folder, "a.csv"), "w", newline="") as fh:
-        fh.write(HEADER + "\nUSY1,7,4,12,805,C,31.5,-99.25,67.8,TX,A\n" + HEADER + "\n\nUSY1,7,4,13,M,C,31.5,-99.25,,TX,\n")
+        fh.write(HEADER + "\nUSY1,7,4,12,805,C,31.5,-99.25,67.8,TX,A\n" + HEADER + "\n\n \t \nUSY1,7,4,13,M,C,31.5,-99.25,,TX,\n")
     with open(os.path.join(folder, "b.csv"), "w", newline="") as fh:
         fh.write(HEADER + "\r\nUSY2,1,2,3,320,,40.0,-100.0,5,CA,\"B, C\"\r\n")
     previous = spark.catalog.currentDatabase()
     stages = {r.stage: r.rows for r in warehouse.build_weather_tables(
         spark, folder + "/*.csv", "csv_build_probe", scratch + "/db").collect()}
     assert spark.catalog.currentDatabase() == previous
-    assert stages == {"raw": 7, "header": 3, "empty": 1, "parsed": 3, "loaded": 3, "partitioned": 3}
+    assert stages == {"raw": 8, "header": 3, "empty": 2, "parsed": 3, "loaded": 3, "partitioned": 3}
     rows = {(r.station, r.hour): r for r in spark.table("csv_build_probe.readings_csv").collect()}
     assert rows[("USY1", 13)].temp_c is None and rows[("USY2", 3)].temp_c == 0.0
     assert rows[("USY2", 3)].name == "B, C"

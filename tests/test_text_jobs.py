@@ -35,6 +35,7 @@ def test_verse_extremes_ties_and_empty_lines(spark):
     assert got == {"most": ("A 1:1", 3), "fewest": ("C 1:1", 1)}
     voc = {r.extreme: (r.label, r.distinct_words) for r in verses.verse_vocabulary_extremes(df).collect()}
     assert voc == {"most": ("A 1:1", 3), "fewest": ("C 1:1", 1)}
+    assert verses.verse_length_extremes(df.limit(0)).count() == 0
 
 
 def test_lines_with_words(spark):
