@@ -1,8 +1,9 @@
 """Removing passages that repeat across documents, by hashing units of text.
 
-Lines, or the sentences of each line, are normalised and hashed.  Digests are
-grouped over all documents; the first occurrence stays and every later one is
-removed.  Offsets refer to the original text throughout.
+Lines, or the sentences of each line, are normalised and hashed, short ones
+together with their neighbours.  Digests are grouped over all documents; the
+first occurrence stays and every later one is removed.  Offsets refer to the
+original text throughout.
 """
 
 from __future__ import annotations
@@ -24,21 +25,43 @@ BREAKS = {"line": LINE_BREAK, "sentence": SENTENCE_BREAK}
 
 
 def text_units(text: str | None, breaks: re.Pattern, min_words: int) -> list[tuple[int, int, bytes]]:
-    """(start, end, digest) of every unit with at least ``min_words`` words.
+    """(start, end, digest) of every passage of whole units with at least ``min_words`` words.
 
-    Letter case, spacing and punctuation at the end do not count.
+    A unit that long is a passage by itself.  A shorter one is hashed with as many
+    units after it as it takes, and with as many before it.  So a longer text that
+    two documents share is covered to its ends, however short its units are, while
+    a short unit alone never counts.  Letter case, spacing and punctuation at the
+    end of units do not count.  Sorted by ``start``, then ``end``.
     """
-    found, start, text = [], 0, text or ""
+    units, start, text = [], 0, text or ""
     for end, following in [*(m.span() for m in breaks.finditer(text)), (len(text), len(text))]:
         words = text[start:end].casefold().split()
-        if len(words) >= min_words:
-            found.append((start, end, xxhash.xxh3_128_digest(" ".join(words).rstrip(".!?…,;: ").encode("utf-8", "replace"))))
+        plain = " ".join(words).rstrip(".!?…,;: ")
+        if plain:
+            units.append((start, end, len(words), plain))
+        elif words and units:  # marks without a word belong to the unit before them
+            units[-1] = (units[-1][0], end, *units[-1][2:])
         start = following
-    return found
+    passages = set()
+    for i, (_, _, n_words, _) in enumerate(units):
+        last, total = i, n_words
+        while total < min_words and last + 1 < len(units):
+            last += 1
+            total += units[last][2]
+        if total >= min_words:
+            passages.add((i, last))
+        first, total = i, n_words
+        while total < min_words and first > 0:
+            first -= 1
+            total += units[first][2]
+        if total >= min_words:
+            passages.add((first, i))
+    return [(units[i][0], units[k][1], xxhash.xxh3_128_digest(
+        " ".join([unit[3] for unit in units[i:k + 1]]).encode("utf-8", "replace"))) for i, k in sorted(passages)]
 
 
 def hashed_units(docs: DataFrame, unit: str, min_words: int) -> DataFrame:
-    """One row per unit: ``doc_id``, ``start``, ``end``, ``digest``."""
+    """One row per passage of ``text_units``: ``doc_id``, ``start``, ``end``, ``digest``."""
     ship_package(docs.sparkSession)
     breaks = BREAKS[unit]
 
@@ -59,22 +82,31 @@ def hashed_units(docs: DataFrame, unit: str, min_words: int) -> DataFrame:
 
 
 def repeated_units(docs: DataFrame, unit: str = "sentence", min_words: int = 6) -> DataFrame:
-    """Every occurrence of a unit but the first: ``doc_id``, ``start``, ``end``, ``first_doc_id``.
+    """Every occurrence of a passage but the first: ``doc_id``, ``start``, ``end``, ``first_doc_id``.
 
-    Occurrences are ranked by ``doc_id``, then by place in the text.  Digests of
-    units that occur once are dropped before anything is joined.
+    Occurrences are ranked by ``doc_id``, then by place in the text.  One that
+    overlaps the first does not count, or the first would lose its own text.
+    Digests that occur once are dropped before anything is joined.
     """
     units = stored(hashed_units(docs, unit, min_words), "units")
     repeated = stored(
-        units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+        units.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select("digest", "first"), "repeated-units")
     return (
         units.join(repeated, "digest")
-        .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
+        .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.end")))
         .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"))
     )
 
 
+def disjoint(spans):
+    """Spans (a column, sorted by start and end) without what the span before them covers."""
+    cut = F.transform(spans, lambda s, i: F.struct(
+        F.greatest(s["start"], F.get(spans, i - 1)["end"]).alias("start"), s["end"].alias("end"),
+        s["first_doc_id"].alias("first_doc_id")))
+    return F.filter(cut, lambda s: s["start"] < s["end"])
+
+
 def without_spans(text, spans):
     """The text (a column) without sorted, disjoint spans of ``start`` and ``end``."""
     starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"]))
@@ -88,13 +120,14 @@ def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 6)
 
     Returns ``doc_id``, ``n_removed`` (characters), ``spans`` (removed runs with
     their original offsets and the document that keeps the text) and ``text``.
-    Units of fewer than ``min_words`` words stay, so chance repeats do no harm.
+    Units of fewer than ``min_words`` words go only as part of a longer repeated
+    passage, so chance repeats do no harm.
     A NULL text stays NULL; rows that repeat a ``doc_id`` count as one document.
     """
     spans = (
         stored(repeated_units(docs, unit, min_words).distinct(), "repeats").groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id"))).alias("spans"))
-        .withColumnRenamed("doc_id", "owner")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id"))).alias("sorted"))
+        .select(F.col("doc_id").alias("owner"), disjoint(F.col("sorted")).alias("spans"))
     )
     text = docs["text"]
     joined = docs.select(docs["doc_id"], text.alias("text")).join(spans, F.col("doc_id") == F.col("owner"), "left")

@@ -216,6 +216,21 @@ def test_repeated_passages_are_removed_once(spark):
     assert rows[3].text is None
 
 
+def test_repeated_passages_of_short_sentences_are_removed(spark):
+    # Made-up texts: one- and two-word sentences, alone, in a shared passage and in a text that repeats itself.
+    passage = " ".join(f"Ab{n}!! Cd{n} ef." for n in range(20))
+    docs = ["Own start. " + passage + " Own end.", "Other. " + passage + " Other one.", "Ab3!! New. Cd5 ef. Text. Ab9!! Here. Cd1 ef.",
+            "Ha! " * 9 + "Ha!", "Ho! " * 100]
+    rows = {r.doc_id: r for r in line_dedup.remove_repeats(table(spark, docs)).collect()}
+    assert [rows[i].text for i in (0, 2, 3)] == [docs[i] for i in (0, 2, 3)]
+    assert rows[1].text.split() == ["Other.", "Other", "one."] and {s.first_doc_id for s in rows[1].spans} == {0}
+    assert rows[4].text.split() == ["Ho!"] * 6
+    for row in rows.values():
+        ends = [0, *(s.end for s in row.spans)]
+        assert all(s.start >= end for s, end in zip(row.spans, ends))
+        assert row.n_removed == len(docs[row.doc_id]) - len(row.text)
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Numbers, addresses and the token are made up for this test.
     docs = ["Card 4539578763621486 and +1 (017) 555-7713.", "4539578763621486", "4539578763621487", "mail und.34@mail7.example.com.",
