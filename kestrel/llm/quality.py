@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from kestrel.llm.common import WORD, bind, documents
 
 HAS_WORD = r"[^\x20\x09-\x0D]"
+CLOSING = r"[\"'”’»)\]]"
 # A sentence mark, with closing quotes or brackets behind it, ends the line.
-SENTENCE_END = r"[.!?…:;。！？][\"'”’»)\]]*$"
+SENTENCE_END = rf"[.!?…:;。！？]{CLOSING}*+\s*+$"
+# Four words or more up to a sentence mark; fewer may be an abbreviation.  Some scripts have no blanks.
+MARKED = rf"[.!?…]{CLOSING}{{0,3}}"
+SENTENCE = rf"(?<!\S)(?:\S++(?<!{MARKED})\s++){{3}}\S++(?<={MARKED})\s|[^\s。！？]{{4}}[。！？]"
 # Menus, breadcrumbs and table rows: at least three separators between items.
 SEPARATORS = "|›»·•"
 NAVIGATION = rf"^(?:[^{SEPARATORS}]*+[{SEPARATORS}]){{3}}"
@@ -74,9 +78,9 @@ def is_boilerplate(text: Column) -> Column:
     return bind(F.lower(text), lambda lower: reduce(or_, (lower.contains(phrase) for phrase in BOILERPLATE)))
 
 
-def ends_sentence(line: Column) -> Column:
-    """True if the last visible characters close a sentence."""
-    return F.right(F.rtrim(F.regexp_replace(F.right(line, F.lit(12)), r"[\x09-\x0D]", " ")), F.lit(6)).rlike(SENTENCE_END)
+def has_sentence(line: Column) -> Column:
+    """True if the last visible characters close a sentence, or a complete one stands before them."""
+    return line.rlike(SENTENCE_END) | line.rlike(SENTENCE)
 
 
 def clean_lines(lines: Column, text: Column) -> Column:
@@ -89,7 +93,7 @@ def clean_lines(lines: Column, text: Column) -> Column:
 
     def keep(suspect):
         return F.filter(lines, lambda line: ~line.rlike(HAS_WORD) | (
-            ends_sentence(line)
+            has_sentence(line)
             & ~(suspect["marked"] & (marks(line) > MOST_MARKS * F.length(line)))
             & ~(suspect["navigation"] & line.rlike(NAVIGATION))
             & ~(suspect["boilerplate"] & is_boilerplate(line))))

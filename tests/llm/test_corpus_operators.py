@@ -116,6 +116,15 @@ def test_quality_removes_failed_lines(spark):
     assert kept[1].text == prose and kept[1].n_chars == len(prose)
 
 
+def test_lines_with_a_complete_sentence_stay(spark):
+    prose = " ".join(f"word{n} and{n} so{n} on{n}." for n in range(20))
+    lines = [prose + " cut", prose + " " * 40, prose + "\t\r", "这是一个完整的句子。还有"]
+    failed = ["See vol. 3 no. 12", "no end of line here"]
+    rows = quality.judge_documents(table(spark, ["\n".join([line, prose]) for line in lines + failed])).collect()
+    assert {r.document.doc_id: r.clean_text for r in rows} == dict(enumerate(
+        ["\n".join([line, prose]) for line in lines] + [prose] * len(failed)))
+
+
 def weak_digest(text):
     return (common.F.length(text) % 7).cast("string")
 
