@@ -22,9 +22,11 @@ SENTENCE_END = rf"[.!?…:;。！？]{CLOSING}*+\s*+$"
 # Four words or more up to a sentence mark; fewer may be an abbreviation.  Some scripts have no blanks.
 MARKED = rf"[.!?…]{CLOSING}{{0,3}}"
 SENTENCE = rf"(?<!\S)(?:\S++(?<!{MARKED})\s++){{3}}\S++(?<={MARKED})\s|[^\s。！？]{{4}}[。！？]"
-# Menus, breadcrumbs and table rows: at least three separators between items.
+# Menus, breadcrumbs and table rows: at least three separators, each between blanks.
 SEPARATORS = "|›»·•"
-NAVIGATION = rf"^(?:[^{SEPARATORS}]*+[{SEPARATORS}]){{3}}"
+SEPARATOR = rf"(?<!\S)[{SEPARATORS}](?!\S)"
+QUOTATION = "«[^«»]*+»"
+ITEM_CHARS = 40  # items of a menu are no longer on average
 # Phrases, in lower case, of licence notices, site footers and banners.
 BOILERPLATE = (
     "licensed under", "released under the", "all rights reserved", "copyright ", "terms of use", "privacy policy",
@@ -78,6 +80,12 @@ def is_boilerplate(text: Column) -> Column:
     return bind(F.lower(text), lambda lower: reduce(or_, (lower.contains(phrase) for phrase in BOILERPLATE)))
 
 
+def is_navigation(line: Column) -> Column:
+    """True if the line is a row of short items; marks that close a quotation separate nothing."""
+    separators = F.regexp_count(F.regexp_replace(line, QUOTATION, ""), F.lit(SEPARATOR))
+    return bind(separators, lambda n: (n >= 3) & (F.length(line) <= ITEM_CHARS * (n + 1)))
+
+
 def has_sentence(line: Column) -> Column:
     """True if the last visible characters close a sentence, or a complete one stands before them."""
     return line.rlike(SENTENCE_END) | line.rlike(SENTENCE)
@@ -95,7 +103,7 @@ def clean_lines(lines: Column, text: Column) -> Column:
         return F.filter(lines, lambda line: ~line.rlike(HAS_WORD) | (
             has_sentence(line)
             & ~(suspect["marked"] & (marks(line) > MOST_MARKS * F.length(line)))
-            & ~(suspect["navigation"] & line.rlike(NAVIGATION))
+            & ~(suspect["navigation"] & is_navigation(line))
             & ~(suspect["boilerplate"] & is_boilerplate(line))))
 
     return bind(F.struct((marks(text) > 0).alias("marked"),

@@ -125,6 +125,16 @@ def test_lines_with_a_complete_sentence_stay(spark):
         ["\n".join([line, prose]) for line in lines] + [prose] * len(failed)))
 
 
+def test_only_rows_of_short_items_are_navigation(spark):
+    prose = " ".join(f"word{n} and{n} so{n} on{n}." for n in range(20))
+    lines = ["Il dit « oui », puis « non », puis « bien » et « merci ».", "La col·lecció, la instal·lació i la pel·lícula.",
+             prose + " A | b | c | d. " + prose]
+    menus = ["Home › News › Sport › Weather.", "• Home • News • Sport.", "One | two | three | four."]
+    rows = quality.judge_documents(table(spark, ["\n".join([line, prose]) for line in lines + menus])).collect()
+    assert {r.document.doc_id: r.clean_text for r in rows} == dict(enumerate(
+        ["\n".join([line, prose]) for line in lines] + [prose] * len(menus)))
+
+
 def weak_digest(text):
     return (common.F.length(text) % 7).cast("string")
 
