@@ -266,6 +266,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert rows[7].text is None and rows[8].n_replaced == 0
 
 
+def test_pseudonyms_cover_other_ways_of_writing(spark):
+    # Numbers, dates and passwords are made up for this test.
+    values = ["555-123-4567", "+1 555 123 4567", "(555) 123-4567", "+420 601 234 567", "4111 1111 1111 1111", "4111111111111111",
+              "378282246310005", "3782 822463 10005", "31.12.1999", "12/31/1999", "1999/12/31"]
+    docs = [f"It is {v}, yes." for v in values] + ["password: hunter2.", "on 1.2.1999 it", "in 1999 and 2000, 12 345 678 of 10.5"]
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(table(spark, docs), "secret").collect()}
+    digits = [re.sub(r"\D", "", rows[i].text) for i in range(len(values))]
+    for i, value in enumerate(values):
+        assert value not in rows[i].text and re.sub(r"\d", "9", rows[i].text) == re.sub(r"\d", "9", docs[i])
+    assert digits[0] == digits[2] == digits[1][1:] and digits[4] == digits[5] and digits[6] == digits[7]
+    assert digits[8][4:] + digits[8][2:4] + digits[8][:2] == digits[10] and int(digits[9][2:4]) > 12
+    assert re.fullmatch(r"password: [0-9a-f]{7}\.", rows[11].text)
+    assert re.fullmatch(r"on \d+\.\d+\.\d{4} it", rows[12].text) and rows[12].n_replaced == 1
+    assert rows[13].text == docs[13]
+
+
 def test_permutation_is_one_to_one(spark):
     values = spark.range(189 * 11).select(pseudonyms.permuted(common.F.col("id"), (189, 11), "k", "x").alias("p"))
     assert sorted(r.p for r in values.collect()) == list(range(189 * 11))
