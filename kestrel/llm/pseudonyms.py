@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from kestrel.llm.common import bind, documents
 
 ROUNDS = 8
-TRIAL_KEY = "public key for trials"
-EMAIL = r"[A-Za-z0-9._%+\-]++@[A-Za-z0-9.\-]+\.[A-Za-z]{2,}"
+# It starts where its characters start, or long unbroken text would be searched from every letter.
+EMAIL = r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@[A-Za-z0-9.\-]+\.[A-Za-z]{2,}"
 ASSIGNED = r"[\"']? {0,3}[=:] {0,3}[\"']?"
 KEY_NAME = rf"(?i:token|key|secret){ASSIGNED}"
 PASSWORD_NAME = rf"(?i:password|passwd|passphrase|pwd){ASSIGNED}"
@@ -210,7 +210,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 def document_pseudonyms(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """All documents with personal data replaced under ``key``.
 
-    Without one, the key comes from the setting ``kestrel.pseudonym.key``.  Keep
-    it secret: where neither is given, a public key serves for trials only.
+    Without one, the key comes from the setting ``kestrel.pseudonym.key``.  Keep it
+    secret: whoever knows it can reverse the result.
     """
-    return pseudonymise(documents(spark, folder), key or spark.conf.get("kestrel.pseudonym.key", TRIAL_KEY))
+    key = key or spark.conf.get("kestrel.pseudonym.key", None)
+    if not key:
+        raise ValueError("give a secret key, or set kestrel.pseudonym.key")
+    return pseudonymise(documents(spark, folder), key)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -147,21 +148,20 @@ def fit_tagger(texts: list[str | None], labels: list[int], passes: int = 60, rat
     """Learn the field from documents and their labels.
 
     The likelihood of the labelled tokens is climbed by gradient steps on
-    segments of up to 32 words: all that hold a toxic token, two others per text.
+    segments of up to 32 words: all that hold a toxic token, and two others drawn
+    from the whole of each text.
     """
     split = [(text or "").lower().split() for text in texts]
     kept = without_near_copies(split)
     split, toxic = [split[k] for k in kept], np.array([labels[k] for k in kept], dtype=np.int64)
     forms = toxic_forms(split, toxic)
     segments = []
-    for words, label in zip(split, toxic):
+    for number, (words, label) in enumerate(zip(split, toxic)):
         marked = [bool(label) and not forms.isdisjoint(word_features(word)) for word in words]
-        plain = 0
-        for at in range(0, len(words), 32):
-            hit = any(marked[at:at + 32])
-            if hit or plain < 2:
-                segments.append((words[at:at + 32], marked[at:at + 32]))
-                plain += not hit
+        places = range(0, len(words), 32)
+        hits = [at for at in places if any(marked[at:at + 32])]
+        plain = sorted(set(places).difference(hits), key=lambda at: crc32(f"{number}:{at}".encode()))[:2]
+        segments.extend((words[at:at + 32], marked[at:at + 32]) for at in hits + plain)
     common = Counter(f for words, _ in segments for word in set(words) for f in word_features(word))
     index = {f: k for k, f in enumerate(f for f, n in common.items() if n >= 3)}
     width, count = 32, max(1, len(segments))

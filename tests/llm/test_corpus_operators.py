@@ -282,6 +282,21 @@ def test_pseudonyms_cover_other_ways_of_writing(spark):
     assert rows[13].text == docs[13]
 
 
+def test_long_unbroken_text_and_missing_key(spark):
+    docs = ["a1" * 150_000, "x" * 99_999 + " write to jo@mail.example.com"]  # the address is made up
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(table(spark, docs), "secret").collect()}
+    assert rows[0].text == docs[0] and rows[1].n_replaced == 1 and "jo@" not in rows[1].text
+    with pytest.raises(ValueError):
+        pseudonyms.document_pseudonyms(spark, "unused")
+
+
+def test_clean_words_are_learnt_from_whole_texts():
+    # Made-up words: "late" stands only behind the first 64 words of clean texts.
+    clean = [" ".join([f"c{n}x{k}" for k in range(90)] + ["late"] * 60) for n in range(30)]
+    tagger = toxicity.fit_tagger(clean + [f"t{n} vile{n} vilest " * 3 for n in range(30)], [0] * 30 + [1] * 30)
+    assert tagger.weights.get("=late", 0) < 0
+
+
 def test_permutation_is_one_to_one(spark):
     values = spark.range(189 * 11).select(pseudonyms.permuted(common.F.col("id"), (189, 11), "k", "x").alias("p"))
     assert sorted(r.p for r in values.collect()) == list(range(189 * 11))
