@@ -19,9 +19,10 @@ import sys
 from collections.abc import Callable
 
 JOB_MODULES = (
-    "kestrel.plans.weather", "kestrel.plans.warehouse", "kestrel.plans.verses", "kestrel.plans.songs",
+    "kestrel.plans.weather", "kestrel.plans.climate", "kestrel.plans.warehouse", "kestrel.plans.verses", "kestrel.plans.songs",
     "kestrel.plans.reports", "kestrel.plans.typed_lines", "kestrel.plans.images",
     "kestrel.streaming.words", "kestrel.streaming.sensors",
+    "kestrel.streaming.event_time",
 )
 
 

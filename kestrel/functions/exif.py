@@ -44,6 +44,7 @@ GPS_TAG_NAMES = {
 
 EXIF_POINTER = 0x8769
 GPS_POINTER = 0x8825
+MAKE = 0x010F
 DATETIME = 0x0132
 EXPOSURE_TIME = 0x829A
 EXIF_WIDTH = 0xA002
@@ -164,9 +165,7 @@ def _exif_block(content: bytes | None) -> bytes | None:
         raise ExifError("empty file")
     if content[:2] != b"\xff\xd8":
         raise ExifError("not a JPEG file")
-    if not content.rstrip(b"\x00").endswith(b"\xff\xd9"):
-        raise ExifError("file ends before the end of the image")
-    pos, size = 2, len(content)
+    pos, size, tiff = 2, len(content), None
     while pos < size:
         if content[pos] != 0xFF:
             raise ExifError(f"no segment marker at byte {pos}")
@@ -178,16 +177,20 @@ def _exif_block(content: bytes | None) -> bytes | None:
         pos += 1
         if marker in (0xD8, 0x01) or 0xD0 <= marker <= 0xD7:
             continue
-        if marker in (0xD9, 0xDA):
-            return None
+        if marker == 0xD9:
+            return tiff
+        if marker == 0xDA:  # image data; it holds no end marker, but other data may follow one
+            if content.find(b"\xff\xd9", pos) < 0:
+                raise ExifError("file ends before the end of the image")
+            return tiff
         if pos + 2 > size:
             raise ExifError("file ends inside a segment header")
         (length,) = struct.unpack_from(">H", content, pos)
         if length < 2 or pos + length > size:
             raise ExifError(f"file ends inside segment 0x{marker:02X}")
         body = content[pos + 2:pos + length]
-        if marker == 0xE1 and body[:6] == b"Exif\x00\x00":
-            return body[6:]
+        if marker == 0xE1 and tiff is None and body[:6] == b"Exif\x00\x00":
+            tiff = body[6:]
         pos += length
     raise ExifError("file ends before the image data")
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions import exif
+from kestrel.functions.arrays import lookup_or_default, rational_value
 from kestrel.session import scratch_path, ship_package
 from kestrel.sources.tables import read_table_file
 
@@ -105,3 +106,35 @@ def read_image_folder(spark: SparkSession, path: str, glob: str = "*.[jJ][pP][gG
 def flattened_tags(tags: DataFrame) -> DataFrame:
     """One row per (path, tag, value)."""
     return tags.select("path", F.explode("tags").alias("tag", "value"))
+
+
+CAMERA_SCHEMA = "has_error boolean, tags map<string,string>, exposure struct<numerator:long,denominator:long>"
+
+
+def _camera_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for content in pdf["content"]:
+            tags, error = exif.read_exif(content)
+            texts = {exif.tag_name(tag): tags[tag] for tag in (exif.MAKE, exif.DATETIME) if isinstance(tags.get(tag), str)}
+            exposure = tags.get(exif.EXPOSURE_TIME)
+            rows.append((error is not None, texts, exposure if isinstance(exposure, tuple) and len(exposure) == 2 else None))
+        yield pd.DataFrame(rows, columns=["has_error", "tags", "exposure"])
+
+
+def camera_report(files: DataFrame) -> DataFrame:
+    """Per camera make: images, broken files, first and last time taken, and mean exposure in seconds.
+
+    Images without a make, and files that cannot be read, count under ``unknown``.
+    """
+    ship_package(files.sparkSession)
+    read = files.select("content").mapInPandas(_camera_batches, CAMERA_SCHEMA)
+    taken = F.nullif(lookup_or_default("tags", exif.tag_name(exif.DATETIME), ""), F.lit(""))
+    return read.groupBy(lookup_or_default("tags", exif.tag_name(exif.MAKE), "unknown").alias("make")).agg(
+        F.count(F.lit(1)).alias("images"), F.count_if("has_error").alias("broken"),
+        F.min(taken).alias("first_taken"), F.max(taken).alias("last_taken"),
+        F.avg(rational_value("exposure.numerator", "exposure.denominator")).alias("mean_exposure_s"))
+
+
+def camera_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return camera_report(read_table_file(spark, folder, "image_files"))

@@ -16,7 +16,7 @@ from kestrel.functions.text import swap_case as swap_case_col
 from kestrel.operators.relational import extreme_row, join_lookup, ranked_top_k
 from kestrel.operators.user_code import add_resource, list_resources, transform_script
 from kestrel.session import fresh_name, scratch_path
-from kestrel.sources.catalog import create_managed_table, insert_select, list_catalog, use_database
+from kestrel.sources.catalog import create_managed_table, insert_select, list_catalog, run_report, use_database
 from kestrel.sources.tables import PEOPLE_SCHEMA, read_table_file
 
 TRADED = "TOT"
@@ -203,3 +203,50 @@ def team_name_prefix_script_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TEAM_NAME_PREFIX_SCRIPT_SQL = "SELECT team, substr(team_full, 1, 2) AS team2 FROM teams"
+
+
+# A season's goals and assists are those of its totals row if there is one, else the sums over its teams.
+SCORING_REPORT = """
+WITH stints AS (
+  SELECT player_id, season, team, min(player) AS player, max(goals) AS goals, max(assists) AS assists
+  FROM {player_seasons} GROUP BY player_id, season, team),
+totals AS (
+  SELECT season, player_id, min(player) AS player,
+         coalesce(max(CAST(goals AS BIGINT)) FILTER (WHERE team = 'TOT'), sum(goals)) AS goals,
+         coalesce(max(CAST(assists AS BIGINT)) FILTER (WHERE team = 'TOT'), sum(assists)) AS assists,
+         collect_list(team) FILTER (WHERE team <> 'TOT') AS codes
+  FROM stints GROUP BY season, player_id),
+ranked AS (
+  SELECT *, goals + assists AS points,
+         row_number() OVER (PARTITION BY season ORDER BY goals + assists DESC, goals DESC, player_id) AS rank
+  FROM totals),
+leaders AS (
+  SELECT season, rank, player_id, player, goals, points, explode_outer(codes) AS code FROM ranked WHERE rank <= :k)
+SELECT season, rank, player_id, player, goals, points, array_sort(collect_list(coalesce(t.team_full, code))) AS team_names
+FROM leaders LEFT JOIN {teams} t ON t.team = code
+GROUP BY season, rank, player_id, player, goals, points
+"""
+
+
+def season_scoring_leaders(ps: DataFrame, teams: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` top scorers of every season with the full names of their teams."""
+    return run_report(ps.sparkSession, SCORING_REPORT, {"player_seasons": ps, "teams": teams}, k=k)
+
+
+def season_scoring_leaders_job(spark: SparkSession, folder: str) -> DataFrame:
+    return season_scoring_leaders(player_seasons(spark, folder), read_table_file(spark, folder, "teams"))
+
+
+SEASON_SCORING_LEADERS_SQL = """
+WITH s AS (SELECT DISTINCT ON (player_id, season, team) * FROM player_seasons),
+t AS (SELECT season, player_id, min(player) AS player, bool_or(team = 'TOT') AS traded,
+             CAST(sum(goals) FILTER (WHERE team = 'TOT') AS BIGINT) AS g, CAST(sum(assists) FILTER (WHERE team = 'TOT') AS BIGINT) AS a,
+             CAST(sum(goals) AS BIGINT) AS goals, CAST(sum(assists) AS BIGINT) AS assists FROM s GROUP BY ALL),
+p AS (SELECT season, player_id, player, CASE WHEN traded THEN g ELSE goals END AS goals,
+             CASE WHEN traded THEN g + a ELSE goals + assists END AS points FROM t)
+SELECT season, CAST(row_number() OVER (PARTITION BY season ORDER BY points DESC, goals DESC, player_id) AS INT) AS rank,
+       player_id, player, goals, points,
+       coalesce((SELECT list(coalesce(team_full, s.team) ORDER BY coalesce(team_full, s.team)) FROM s LEFT JOIN teams ON teams.team = s.team
+        WHERE s.player_id = p.player_id AND s.season = p.season AND s.team <> 'TOT'), []) AS team_names
+FROM p QUALIFY rank <= 3
+"""

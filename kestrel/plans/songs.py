@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import normalize_text, normalized_word_count, split_spaces, with_token_counts
-from kestrel.operators.relational import (exclude_listed, extreme_row, rank_all, ranked_top_k,
+from kestrel.operators.relational import (exclude_listed, extreme_row, rank_all, ranked_top_k, top_per_group,
                                          share_true)
 from kestrel.sources.tables import read_table_file
 from kestrel.sources.text import stopword_set
@@ -240,3 +240,40 @@ FROM (SELECT id, unnest(string_split(t, ' ')) AS word
             FROM songs) WHERE t <> '')
 GROUP BY id, word
 """
+
+
+def genre_signature_words(clean: DataFrame, k: int = 10, min_len: int = 2) -> DataFrame:
+    """The ``k`` words of each genre that it uses far more often than all others do.
+
+    Words are counted once per genre; the totals of words, genres and the catalogue come
+    from these counts.  The score is the log-likelihood ratio of the word's use in
+    the genre and outside.  NULL is a genre of its own.
+    """
+    words = clean.select("genre", F.explode(split_spaces("text")).alias("word")).where(F.length("word") >= min_len)
+    counts = words.groupBy("genre", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    per_word = counts.groupBy("word").agg(F.sum("occurrences").alias("everywhere"))
+    per_genre = counts.groupBy("genre").agg(F.sum("occurrences").alias("c")).select(
+        F.col("genre").alias("owner"), "c", F.sum("c").over(Window.partitionBy()).alias("total"))
+    a, both, c, total = (F.col(name).cast("double") for name in ("occurrences", "everywhere", "c", "total"))
+    b, expected, expected_elsewhere = both - a, c * both / total, (total - c) * both / total
+    score = F.round(2 * (a * F.log(a / expected) + F.when(b > 0, b * F.log(b / expected_elsewhere)).otherwise(0.0)), 6)
+    scored = (counts.join(per_word, "word").join(per_genre, F.col("genre").eqNullSafe(F.col("owner")))
+              .withColumn("score", score).where((a > expected) & (F.col("score") > 0)))
+    best = top_per_group(scored, ["genre"], [F.desc("score"), F.asc("word")], k, "rank")
+    return best.select("genre", "rank", "word", "occurrences", "score")
+
+
+def genre_signature_words_job(spark: SparkSession, folder: str) -> DataFrame:
+    return genre_signature_words(clean_songs(songs(spark, folder)))
+
+
+GENRE_SIGNATURE_WORDS_SQL = f"""
+WITH w AS (SELECT genre, unnest(string_split(text, ' ')) AS word FROM ({_CLEAN_SONGS_SQL})),
+n AS (SELECT genre, word, count(*) AS a FROM w WHERE length(word) >= 2 GROUP BY ALL),
+t AS (SELECT *, sum(a) OVER (PARTITION BY word) AS ab, sum(a) OVER (PARTITION BY genre) AS c, sum(a) OVER () AS cd FROM n),
+s AS (SELECT genre, word, a, c * ab / cd AS e1,
+             round(2 * (a * ln(a / (c * ab / cd)) + CASE WHEN ab > a THEN (ab - a) * ln((ab - a) / ((cd - c) * ab / cd)) ELSE 0 END), 6)
+             AS score FROM t)
+SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY score DESC, word) AS INT) AS rank, word, a AS occurrences, score
+FROM s WHERE a > e1 AND score > 0 QUALIFY rank <= 10
+"""

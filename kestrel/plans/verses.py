@@ -243,3 +243,28 @@ SELECT run, CAST(length(run) AS INT) AS length
 FROM (SELECT unnest(regexp_extract_all(value, '\\p{L}+')) AS run FROM verses)
 ORDER BY length(run) DESC, run LIMIT 1
 """
+
+
+def verse_concordance(lines: DataFrame, stop: DataFrame) -> DataFrame:
+    """For every content word the labels of the verses that have it, and how often they do.
+
+    Words are found as in ``clean_words``; lines without a label are left out.
+    """
+    texts = split_verses(lines).where("label is not null").select("label", delete_punctuation("text").alias("text"))
+    words = exclude_listed(texts.select("label", F.explode(split_whitespace("text")).alias("word")), stop, "word")
+    return words.groupBy("word", "label").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def verse_concordance_job(spark: SparkSession, folder: str) -> DataFrame:
+    return verse_concordance(verses(spark, folder), stopwords(spark, folder))
+
+
+VERSE_CONCORDANCE_SQL = f"""
+WITH stop AS ({_STOPWORD_SET_SQL}),
+texts AS (SELECT substr(value, 1, strpos(value, chr(9)) - 1) AS label, substr(value, strpos(value, chr(9)) + 1) AS text
+          FROM verses WHERE strpos(value, chr(9)) > 0),
+words AS (SELECT label, unnest(regexp_split_to_array(
+                   regexp_replace(lower(text), '[^\\p{{L}}\\p{{N}}\\s]', '', 'g'), '\\s+')) AS word FROM texts)
+SELECT word, label, count(*) AS occurrences FROM words
+WHERE word <> '' AND word NOT IN (SELECT word FROM stop) GROUP BY ALL
+"""

@@ -13,6 +13,8 @@ Flow:
 4. ``reload_months``: dynamic partition overwrite replaces only the months
    being reloaded, so a rerun never duplicates rows and other months' files
    stay untouched.
+5. ``weather_delivery_merge``: a new delivery replaces the station hours it
+   names in the curated table and adds the others.
 
 Every job writes below a folder it is given (or a fresh folder below the
 session's checkpoint root) and reads its result back from storage.
@@ -21,6 +23,7 @@ session's checkpoint root) and reads its result back from storage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.csv_record import parse_reading
 from kestrel.functions.temperature import f10_to_celsius
 from kestrel.operators.user_code import map_records
-from kestrel.sources.catalog import create_external_table, drop_table, insert_partitioned
+from kestrel.sources.catalog import create_external_table, drop_table, insert_partitioned, list_fields
 from kestrel.session import fresh_name, scratch_path
 from kestrel.sources.csv import (INTEGER_TEXT, csv_field_count, csv_fields, is_csv_record, is_integer_text, is_number_text,
                                  quotes_balanced, read_csv_inferred)
@@ -37,6 +40,7 @@ from kestrel.sources.tables import CURATED_WEATHER_SCHEMA, read_table_file, tabl
 # The header line of a delivery file and its field names, in file order.
 CSV_HEADER = "STATION,MONTH,DAY,HOUR,TEMP,FLAG,LATITUDE,LONGITUDE,ELEVATION,STATE,NAME"
 CSV_FIELDS = CSV_HEADER.split(",")
+STATION_HOUR = ["station", "month", "day", "hour"]
 CURATED_COLUMNS = [c.split()[0] for c in CURATED_WEATHER_SCHEMA.split(", ")]
 SUMMER_MONTHS = (6, 7, 8)
 
@@ -56,7 +60,7 @@ def classify_csv_lines(lines: DataFrame) -> DataFrame:
     once per line, and later filters on the fields cannot be pushed below it,
     so they never re-run the parser for each field they read.
     """
-    line = F.regexp_replace(F.col("value"), "\r$", "")
+    line = F.regexp_replace(F.col("value"), r"\r\z", "")
     staged = lines.select("file", "line_no", "value", line.alias("line"))
     split = staged.select("*", F.inline_outer(F.array(csv_fields(F.col("line"), CSV_FIELDS))))
     f = {name: F.col(name) for name in CSV_FIELDS}
@@ -278,6 +282,58 @@ def curated_readings(df: DataFrame) -> DataFrame:
                      "flag", "latitude", "longitude", "elevation", "state", "name")
 
 
+def delivered_hours(readings: DataFrame) -> DataFrame:
+    """One row per station hour of an ingested delivery: that of the greatest file and line number."""
+    values = [c for c in CURATED_COLUMNS if c not in STATION_HOUR]
+    latest = F.max_by(F.struct(*values), F.struct("file", "line_no")).alias("latest")
+    return readings.groupBy(*STATION_HOUR).agg(latest).select(*STATION_HOUR, "latest.*").select(*CURATED_COLUMNS)
+
+
+def merge_delivery(table: str, readings: DataFrame) -> None:
+    """Replace the station hours of ``table`` that ``readings`` delivers, and add the new ones.
+
+    The merged rows are written beside the table's files before the table is pointed at
+    them in one step.  A run that fails before leaves the old rows in place, and merging
+    the same delivery again changes nothing.  ``table`` must be an external Parquet table;
+    files of earlier states are left for whoever may still read them.
+    """
+    spark = readings.sparkSession
+    delivered = delivered_hours(readings)
+    same_hour = [F.col(f"stock.{c}").eqNullSafe(F.col(f"new.{c}")) for c in STATION_HOUR]
+    untouched = spark.table(table).alias("stock").join(delivered.select(*STATION_HOUR).alias("new"), same_hour, "left_anti")
+    location = scratch_path(spark, table.replace(".", "-"))
+    untouched.select(*CURATED_COLUMNS).unionByName(delivered).write.option("compression", "snappy").parquet(location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+
+
+def weather_delivery_merge(stock: DataFrame, lines: DataFrame, table: str) -> DataFrame:
+    """Merge a CSV delivery into a new curated Celsius ``table`` made from ``stock``; invalid lines are quarantined."""
+    spark = stock.sparkSession
+    location = scratch_path(spark, table.replace(".", "-"))
+    curated_readings(stock).write.option("compression", "snappy").parquet(location)
+    create_external_table(spark, table, location, fmt="parquet")
+    paths = weather_csv_ingest(lines, scratch_path(spark, "delivery"))
+    merge_delivery(table, read_ingested(spark, paths))
+    return spark.table(table).select(*CURATED_COLUMNS)
+
+
+def weather_delivery_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+    stock = read_table_file(spark, folder, "hourly_temps")
+    return weather_delivery_merge(stock, csv_lines(spark, folder), fresh_name("merged_readings"))
+
+
+WEATHER_DELIVERY_MERGE_SQL = f"""
+WITH delivered AS (SELECT * FROM ({WEATHER_CSV_INGEST_SQL})
+                   QUALIFY row_number() OVER (PARTITION BY station, month, day, hour ORDER BY file DESC, line_no DESC) = 1)
+SELECT station, month, day, hour, temp_c, flag, latitude, longitude, elevation, state, name FROM delivered
+UNION ALL
+SELECT station, month, day, hour, (temp_f10 / 10 - 32) * 5 / 9, flag, latitude, longitude, elevation, state, name
+FROM hourly_temps h WHERE NOT EXISTS (SELECT 1 FROM delivered d WHERE d.station = h.station AND d.month = h.month
+                                      AND d.day = h.day AND d.hour = h.hour)
+"""
+
+
 def write_month_partitions(curated: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a month-partitioned Snappy Parquet copy.
 
@@ -520,3 +576,22 @@ def build_weather_tables(spark: SparkSession, csv_path: str, database: str, loca
         return stages
     finally:
         spark.catalog.setCurrentDatabase(previous)
+
+
+# ---------------------------------------------------------------- all tables in one database
+
+TABLES = ("hourly_temps", "temp_csv_lines", "songs", "verses", "stopwords", "typed_lines", "sensor_feed", "image_files",
+          "people", "player_seasons", "teams", "state_names")
+
+
+def catalog_fields(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """Register the input tables of ``folder`` in ``database``, where they lie, and list every table with its fields."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in TABLES:
+        create_external_table(spark, f"{database}.{name}", table_path(folder, name), fmt="parquet")
+    return list_fields(spark, database)
+
+
+def catalog_fields_job(spark: SparkSession, folder: str) -> DataFrame:
+    """List the fields of all tables of ``folder``; each folder has a database of its own, which later runs find again."""
+    return catalog_fields(spark, folder, f"tables_{crc32(folder.rstrip('/').encode())}")

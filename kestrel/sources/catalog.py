@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import fresh_name
+from kestrel.session import fresh_name, scratch_path
 
 
 def use_database(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -107,3 +107,28 @@ def describe_schema(df: DataFrame) -> DataFrame:
     """Column names and types of a DataFrame as rows (column, type)."""
     return df.sparkSession.createDataFrame([(f.name, f.dataType.simpleString()) for f in df.schema.fields],
                                            "column string, type string")
+
+
+def run_report(spark: SparkSession, text: str, tables: dict[str, DataFrame], **parameters) -> DataFrame:
+    """Answer a report written as SQL text over tables given by name.
+
+    The text names a table as ``{name}`` and a parameter as ``:name``.  The tables are cached
+    while the report runs, its rows are stored, and then nothing stays cached.
+    """
+    cached = {name: table.cache() for name, table in tables.items()}
+    path = scratch_path(spark, "report")
+    try:
+        result = spark.sql(text, args=parameters, **cached)
+        result.write.parquet(path)
+    finally:
+        for table in cached.values():
+            table.unpersist()
+    return spark.read.schema(result.schema).parquet(path)
+
+
+def list_fields(spark: SparkSession, database: str) -> DataFrame:
+    """Every field of every table of ``database``: ``table_name``, ``position`` from 1, ``column_name``, ``data_type``."""
+    tables = spark.sql(f"SHOW TABLES IN {database}").where("not isTemporary").collect()
+    fields = [(table.tableName, place, column.name, column.dataType.replace("timestamp_ntz", "timestamp"))
+              for table in tables for place, column in enumerate(spark.catalog.listColumns(f"{database}.{table.tableName}"), 1)]
+    return spark.createDataFrame(fields, "table_name string, position int, column_name string, data_type string")

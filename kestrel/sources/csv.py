@@ -22,9 +22,9 @@ from kestrel.functions.csv_record import FIELD, QUOTED_FIELD
 # as NULL and a quoted empty field as ''.  Spark would otherwise map both to NULL.
 NULL_SENTINEL = "\u0000"
 # An integer, optionally signed.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A decimal number, optionally signed, with an optional exponent.
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: str, header: bool = True,
@@ -75,7 +75,7 @@ def quotes_balanced(line: Column) -> Column:
 
 def is_csv_record(line: Column, fields: int) -> Column:
     """True when the line is exactly ``fields`` fields, with quotes only around whole ones."""
-    return line.rlike(rf"^{FIELD}(?:,{FIELD}){{{fields - 1}}}$")
+    return line.rlike(rf"^{FIELD}(?:,{FIELD}){{{fields - 1}}}\z")
 
 
 def csv_fields(line: Column, names: Sequence[str]) -> Column:
