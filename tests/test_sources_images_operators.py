@@ -4,6 +4,7 @@ import struct
 import zipfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions import exif
@@ -167,3 +168,29 @@ def test_operators_on_empty_input(spark):
     merged = user_code.reduce_by_key(empty, ["state"], ["temp_sum", "readings"], add,
                                      "state string, temp_sum long, readings long")
     assert merged.count() == 0
+
+
+def test_images_with_data_behind_their_end_are_whole(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/image_files.parquet").select("path", "content")
+    longer = files.withColumn("content", F.concat("content", F.lit(bytes(range(1, 200)))))
+    before = {row.path: row for row in images.image_metadata(files).collect()}
+    for row in images.image_metadata(longer).collect():
+        assert row == before[row.path] or before[row.path].has_error
+
+
+def test_camera_report_counts_every_image(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/image_files.parquet")
+    expected = {}
+    for row in files.collect():
+        tags, error = exif.read_exif(bytes(row.content))
+        found = expected.setdefault(tags.get(0x010F, "unknown"), [0, 0, [], []])
+        found[0] += 1
+        found[1] += error is not None
+        found[2] += [tags[0x0132]] if tags.get(0x0132) else []
+        found[3] += [tags[0x829A][0] / tags[0x829A][1]] if tags.get(0x829A, (1, 0))[1] else []
+    rows = images.camera_report(files).collect()
+    assert {r.make: (r.images, r.broken, r.first_taken, r.last_taken) for r in rows} == {
+        make: (n, broken, min(taken, default=None), max(taken, default=None)) for make, (n, broken, taken, _) in expected.items()}
+    for row in rows:
+        exposures = expected[row.make][3]
+        assert row.mean_exposure_s == (pytest.approx(sum(exposures) / len(exposures)) if exposures else None)

@@ -2,10 +2,13 @@
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions.csv_record import parse_reading
 from kestrel.plans import warehouse, weather
+from kestrel.session import fresh_name
+from kestrel.sources.catalog import run_report
 from kestrel.sources.csv import read_csv_typed
 from kestrel.sources.tables import HOURLY_TEMPS_SCHEMA
 
@@ -126,3 +129,49 @@ def test_empty_delivery(spark, scratch):
     assert warehouse.read_quarantine(spark, paths).count() == 0
     stages = {r.stage: r.rows for r in warehouse.weather_load_reconcile(lines, scratch + "/r").collect()}
     assert set(stages.values()) == {0}
+
+
+def test_merged_delivery_replaces_hours_and_reruns_change_nothing(spark, scratch):
+    # Made-up readings: "a" is delivered again, twice, the second time without a temperature.
+    stock = spark.createDataFrame(
+        [("a", 1, 1, 1, 320, "C", 1.0, 2.0, None, "AA", None)] * 2 + [("b", 1, 1, 1, 500, None, 1.0, 2.0, 3.0, "BB", "kept")] * 2,
+        HOURLY_TEMPS_SCHEMA)
+    values = ["a,1,1,1,410,C,1,2,,AA,x", "a,1,1,1,,C,1,2,,AA,y\r", "c,12,31,24,-40,,1,2,3,CC,", "d,1,1,25,1,,1,2,3,CC,"]
+    lines = spark.createDataFrame([("f", n, value) for n, value in enumerate(values)], "file string, line_no long, value string")
+    table = fresh_name("merge_test")
+    first = sorted(map(tuple, warehouse.weather_delivery_merge(stock, lines, table).collect()), key=str)
+    assert [row[:5] for row in first] == [("a", 1, 1, 1, None), ("b", 1, 1, 1, 10.0), ("b", 1, 1, 1, 10.0), ("c", 12, 31, 24, -20.0)]
+    delivery = warehouse.read_ingested(spark, warehouse.weather_csv_ingest(lines, f"{scratch}/again"))
+    warehouse.merge_delivery(table, delivery)
+    assert sorted(map(tuple, spark.table(table).collect()), key=str) == first
+    broken = delivery.withColumn("flag", F.raise_error(F.lit("the delivery cannot be read")).cast("string"))
+    with pytest.raises(Exception, match="cannot be read"):
+        warehouse.merge_delivery(table, broken)
+    assert sorted(map(tuple, spark.table(table).collect()), key=str) == first
+    spark.sql(f"DROP TABLE {table}")
+
+
+def test_only_one_trailing_carriage_return_is_stripped(spark):
+    # Made-up lines with line ends that do not belong to them.
+    values = ["\r", "\r\r", warehouse.CSV_HEADER + "\r", warehouse.CSV_HEADER + "\r\r", "a,1,1,1,805\n,C,1,2,,AA,x", "a,1,1,1,805,C,1,2,,AA,x\r"]
+    lines = spark.createDataFrame([("f", n, value) for n, value in enumerate(values)], "file string, line_no long, value string")
+    kinds = {row.line_no: row.kind for row in warehouse.classify_csv_lines(lines).select("line_no", "kind").collect()}
+    assert [kinds[n] for n in range(6)] == ["empty", "invalid", "header", "invalid", "invalid", "data"]
+
+
+def test_all_tables_are_listed_with_their_fields(spark, sf001):
+    rows = [tuple(row) for row in warehouse.catalog_fields_job(spark, sf001).collect()]
+    assert len({row[0] for row in rows}) == 12
+    assert [row[1:] for row in sorted(rows) if row[0] == "image_files"] == [
+        (1, "path", "string"), (2, "modification_time", "timestamp"), (3, "length", "bigint"), (4, "content", "binary")]
+    spark.range(1).createOrReplaceTempView("only_for_this_session")
+    assert sorted(rows) == sorted(map(tuple, warehouse.catalog_fields_job(spark, sf001).collect()))
+
+
+def test_reports_leave_nothing_cached(spark):
+    names = spark.createDataFrame([("x", 1), ("y", 2)], "name string, n int")
+    report = run_report(spark, "SELECT name FROM {people} WHERE n >= :least", {"people": names}, least=2)
+    assert [row.name for row in report.collect()] == ["y"] and not names.is_cached
+    with pytest.raises(Exception):
+        run_report(spark, "SELECT missing FROM {people}", {"people": names})
+    assert not names.is_cached
