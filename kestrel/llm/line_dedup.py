@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from kestrel.session import ship_package
 LINE_BREAK = re.compile(r"\n+")
 # Sentence marks count only before white space, so numbers and addresses stay whole.
 SENTENCE_BREAK = re.compile(r"(?<=[.!?…。！？])[\"'”’»)\]]*\s+|\n+")
+WORD_CHARACTER = re.compile(r"\w")
 BREAKS = {"line": LINE_BREAK, "sentence": SENTENCE_BREAK}
 
 
@@ -99,6 +101,17 @@ def repeated_units(docs: DataFrame, unit: str = "sentence", min_words: int = 6)
     )
 
 
+def in_long_runs(text: str, spans: list[tuple[int, int]], min_run: int) -> list[bool]:
+    """For sorted, disjoint spans: whether each lies in a run of at least ``min_run`` words with nothing but marks between."""
+    kept, first = [], 0
+    for k, (_, end) in enumerate(spans):
+        if k + 1 == len(spans) or WORD_CHARACTER.search(text, end, spans[k + 1][0]):
+            long_enough = len(text[spans[first][0]:end].split()) >= min_run
+            kept += [long_enough] * (k + 1 - first)
+            first = k + 1
+    return kept
+
+
 def disjoint(spans):
     """Spans (a column, sorted by start and end) without what the span before them covers."""
     cut = F.transform(spans, lambda s, i: F.struct(
@@ -115,15 +128,22 @@ def without_spans(text, spans):
     return F.array_join(kept, "")
 
 
-def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 6) -> DataFrame:
+def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 6, min_run: int = 25) -> DataFrame:
     """Every document without the units that an earlier one holds.
 
     Returns ``doc_id``, ``n_removed`` (characters), ``spans`` (removed runs with
     their original offsets and the document that keeps the text) and ``text``.
-    Units of fewer than ``min_words`` words go only as part of a longer repeated
-    passage, so chance repeats do no harm.
-    A NULL text stays NULL; rows that repeat a ``doc_id`` count as one document.
+    Repeats are found by units of ``min_words`` words, shorter ones with their neighbours.
+    They go only where an unbroken run of them has ``min_run`` words, so a sentence
+    that occurs elsewhere by chance stays.
+    A NULL text stays NULL; rows that repeat a ``doc_id`` count as one document.  An
+    empty table gives an empty result.
     """
+    @F.pandas_udf("array<boolean>")
+    def long_runs(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([None if text is None else in_long_runs(text, list(zip(start, end)), min_run)
+                          for text, start, end in zip(texts, starts, ends)], dtype=object)
+
     spans = (
         stored(repeated_units(docs, unit, min_words).distinct(), "repeats").groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id"))).alias("sorted"))
@@ -131,6 +151,10 @@ def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 6)
     )
     text = docs["text"]
     joined = docs.select(docs["doc_id"], text.alias("text")).join(spans, F.col("doc_id") == F.col("owner"), "left")
+    # Only texts with repeats go to Python; a document that keeps all of its own has no spans left.
+    judged = joined.withColumn("long", long_runs(F.when(F.col("spans").isNotNull(), F.col("text")), "spans.start", "spans.end"))
+    kept = F.filter("spans", lambda span, i: F.get("long", i))
+    joined = judged.select("doc_id", "text", F.when(F.size(kept) > 0, kept).alias("spans"))
     removed = F.aggregate("spans", F.lit(0), lambda total, s: total + s["end"] - s["start"])
     return joined.select(
         "doc_id", F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),

@@ -227,7 +227,7 @@ def test_packing_is_a_round_trip(spark, texts):
 def test_repeated_passages_are_removed_once(spark):
     passage = " ".join(f"word{n}" for n in range(12)) + "."
     docs = ["Own start here. " + passage + " Own end.", "Another one. " + passage.upper() + " Short.", passage + "\n" + passage, None]
-    rows = {r.doc_id: r for r in line_dedup.remove_repeats(table(spark, docs)).collect()}
+    rows = {r.doc_id: r for r in line_dedup.remove_repeats(table(spark, docs), min_run=12).collect()}
     assert rows[0].text == docs[0] and rows[0].n_removed == 0
     assert passage.upper() not in rows[1].text and rows[1].text.startswith("Another one.") and rows[1].text.endswith("Short.")
     assert rows[2].text.strip() == "" and [s.first_doc_id for s in rows[2].spans] == [0, 0]
@@ -235,6 +235,15 @@ def test_repeated_passages_are_removed_once(spark):
     assert rows[3].text is None
 
 
+def test_chance_repeats_stay(spark):
+    # Made-up texts: single sentences that recur alone stay, the same ones in one unbroken run go.
+    said = [" ".join(f"say{n}x{k}" for k in range(9)) + "." for n in range(4)]
+    docs = [" ".join(said), f"New words here. {said[0]} Others there. {said[2]} {said[3]} End.", f"Start anew. {said[1]} {said[2]}\n{said[3]} Finish now."]
+    rows = {r.doc_id: r for r in line_dedup.remove_repeats(table(spark, docs)).collect()}
+    assert [rows[k].n_removed for k in (0, 1)] == [0, 0] and rows[1].text == docs[1] and rows[1].spans == []
+    assert rows[2].text.split() == ["Start", "anew.", "Finish", "now."]
+
+
 def test_repeated_passages_of_short_sentences_are_removed(spark):
     # Made-up texts: one- and two-word sentences, alone, in a shared passage and in a text that repeats itself.
     passage = " ".join(f"Ab{n}!! Cd{n} ef." for n in range(20))
