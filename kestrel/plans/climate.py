@@ -1,4 +1,4 @@
-"""Longer views of the station readings: gaps filled, zones, heat waves, data quality.
+"""Longer views of the station readings: gaps filled, zones, heat waves, elevation, data quality.
 
 Input rows are those of ``hourly_temps``.  Jobs and ``*_SQL`` constants follow
 the same conventions as ``kestrel.plans.weather``.
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.temperature import f10_to_celsius, mean_celsius_from_sum
-from kestrel.operators.relational import join_on
+from kestrel.operators.relational import join_lookup, join_on
 from kestrel.plans.weather import readings
 from kestrel.session import scratch_path
 from kestrel.sources.tables import inline_table
@@ -229,6 +229,49 @@ FROM r GROUP BY station, run HAVING count(*) >= 3
 """
 
 
+# ---------------------------------------------------------------- elevation
+
+def elevation_effect(df: DataFrame) -> DataFrame:
+    """How much colder a month gets with elevation and with distance from the equator.
+
+    Readings are reduced to one mean per station and month, then a plane is fitted
+    through the stations of each month by least squares, from variances and covariances
+    that Spark merges across tasks.  Stations without an elevation are left out.  The
+    coefficients are NULL where the stations do not determine them.
+    """
+    months = df.groupBy("station", "month").agg(
+        F.sum("temp_f10").alias("total"), F.count("temp_f10").alias("readings"),
+        F.min("latitude").alias("latitude"), F.min("elevation").alias("elevation"))
+    places = months.groupBy("station").agg(F.abs(F.min("latitude")).alias("degrees"), (F.min("elevation") / 1000).alias("km"))
+    means = months.where("readings > 0").select("station", "month", mean_celsius_from_sum("total", "readings").alias("mean_c"))
+    moments = means.join(places.where("km IS NOT NULL"), "station").groupBy("month").agg(
+        F.count(F.lit(1)).alias("stations"), F.avg("mean_c").alias("c"), F.avg("degrees").alias("d"), F.avg("km").alias("k"),
+        F.var_pop("degrees").alias("dd"), F.var_pop("km").alias("kk"), F.covar_pop("degrees", "km").alias("dk"),
+        F.covar_pop("degrees", "mean_c").alias("dc"), F.covar_pop("km", "mean_c").alias("kc"))
+    dd, kk, dk, dc, kc = (F.col(name) for name in ("dd", "kk", "dk", "dc", "kc"))
+    area = dd * kk - dk * dk  # zero, but for rounding, when all stations lie on one line
+    fitted = moments.withColumn("area", F.when((F.col("stations") > 2) & (area > 1e-12 * dd * kk), area)).select(
+        "*", ((kk * dc - dk * kc) / F.col("area")).alias("per_degree_c"), ((dd * kc - dk * dc) / F.col("area")).alias("per_km_c"))
+    base = F.col("c") - F.col("per_degree_c") * F.col("d") - F.col("per_km_c") * F.col("k")
+    return fitted.select("month", "stations", base.alias("base_c"), "per_degree_c", "per_km_c")
+
+
+def elevation_effect_job(spark: SparkSession, folder: str) -> DataFrame:
+    return elevation_effect(readings(spark, folder))
+
+
+# Regressing on what elevation leaves unexplained gives the coefficient of latitude, and the other way round.
+ELEVATION_EFFECT_SQL = """
+WITH p AS (SELECT station, abs(min(latitude)) AS d, min(elevation) / 1000 AS k FROM hourly_temps GROUP BY station HAVING k IS NOT NULL),
+m AS (SELECT station, month, (avg(temp_f10) / 10 - 32) * 5 / 9 AS c FROM hourly_temps WHERE temp_f10 IS NOT NULL GROUP BY ALL),
+f AS (SELECT month, count(*) AS n, avg(c) AS c, avg(d) AS d, avg(k) AS k, regr_slope(c, k) AS ck, regr_slope(c, d) AS cd,
+             regr_slope(d, k) AS dk, regr_slope(k, d) AS kd, corr(d, k) AS r FROM m JOIN p USING (station) GROUP BY month),
+b AS (SELECT *, CASE WHEN n > 2 AND 1 - r * r > 1e-12 THEN (cd - ck * kd) / (1 - dk * kd) END AS per_degree_c,
+             CASE WHEN n > 2 AND 1 - r * r > 1e-12 THEN (ck - cd * dk) / (1 - dk * kd) END AS per_km_c FROM f)
+SELECT month, n AS stations, c - per_degree_c * d - per_km_c * k AS base_c, per_degree_c, per_km_c FROM b
+"""
+
+
 # ---------------------------------------------------------------- data quality
 
 def reading_quality_report(df: DataFrame, meanings: list[tuple[str, str]] = FLAG_MEANINGS) -> DataFrame:
@@ -255,3 +298,37 @@ SELECT state, flag, code, meaning, readings, missing, (readings + missing) / sum
 FROM c LEFT JOIN (VALUES ('C', 'complete'), ('S', 'standard'), ('R', 'representative'), ('P', 'provisional'),
                          ('Q', 'quasi-normal')) m(code, meaning) ON flag = code
 """
+
+
+def suspect_readings(df: DataFrame, sigmas: float = 3) -> DataFrame:
+    """Readings more than ``sigmas`` standard deviations from their station's mean of the month.
+
+    Sums of the raw integers are taken first, so equal readings deviate by exactly
+    nothing.  They are joined back to the readings rather than spread over a window: a
+    station with most of the rows is never gathered in one task.
+    """
+    t = F.col("temp_f10")
+    taken = df.where(t.isNotNull())
+    usual = taken.groupBy("station", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(t.cast("long")).alias("total"), F.sum(t.cast("long") * t).alias("squares"))
+    n, total = F.col("n"), F.col("total")
+    whole = "decimal(19,0)"
+    spread = (n.cast(whole) * F.col("squares").cast(whole) - total.cast(whole) * total.cast(whole)).cast("double")
+    usual = usual.select("station", "month", "n", "total", spread.alias("spread"))  # n * (n - 1) times the variance
+    away = (n * t - total).cast("double")  # n times the deviation
+    far = join_lookup(taken, usual, ["station", "month"]).where(
+        away * away * (n - 1) > float(sigmas) ** 2 * n * F.col("spread"))
+    return far.select("station", "month", "day", "hour", f10_to_celsius("temp_f10").alias("temp_c"),
+                      mean_celsius_from_sum("total", "n").alias("mean_c"),
+                      (F.sqrt(F.col("spread") / n / (n - 1)) / 18).alias("sd_c"))
+
+
+def suspect_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+    return suspect_readings(readings(spark, folder))
+
+
+SUSPECT_READINGS_SQL = """
+WITH t AS (SELECT station, month, day, hour, (temp_f10 / 10 - 32) * 5 / 9 AS temp_c FROM hourly_temps WHERE temp_f10 IS NOT NULL)
+SELECT *, avg(temp_c) OVER m AS mean_c, stddev_samp(temp_c) OVER m AS sd_c FROM t
+WINDOW m AS (PARTITION BY station, month) QUALIFY abs(temp_c - mean_c) > 3 * sd_c AND sd_c > 1e-9
+"""

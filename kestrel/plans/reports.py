@@ -250,3 +250,98 @@ SELECT season, CAST(row_number() OVER (PARTITION BY season ORDER BY points DESC,
         WHERE s.player_id = p.player_id AND s.season = p.season AND s.team <> 'TOT'), []) AS team_names
 FROM p QUALIFY rank <= 3
 """
+
+
+def season_totals(ps: DataFrame) -> DataFrame:
+    """One row per player and season: games, goals, assists, name and team codes.
+
+    The totals row of a traded player counts where there is one, otherwise the sum over
+    the teams.  Repeated rows count once.
+    """
+    figures = ["games", "goals", "assists"]
+    stints = ps.groupBy("player_id", "season", "team").agg(
+        F.min("player").alias("player"), *[F.max(c).cast("long").alias(c) for c in figures])
+    is_total = F.col("team") == TRADED
+    return stints.groupBy("player_id", "season").agg(
+        F.min("player").alias("player"), F.collect_set(F.when(~is_total, F.col("team"))).alias("teams"),
+        *[F.coalesce(F.max(F.when(is_total, F.col(c))), F.sum(c)).alias(c) for c in figures])
+
+
+def player_careers(ps: DataFrame) -> DataFrame:
+    """The career record of every player, seasons split between teams counted once."""
+    seasons = season_totals(ps).withColumn("points", F.col("goals") + F.col("assists"))
+    return seasons.groupBy("player_id").agg(
+        F.max_by("player", "season").alias("player"), F.min("season").alias("first_season"), F.max("season").alias("last_season"),
+        F.count(F.lit(1)).alias("seasons"), F.size(F.array_distinct(F.flatten(F.collect_list("teams")))).cast("long").alias("teams"),
+        *[F.sum(c).alias(c) for c in ("games", "goals", "assists", "points")],
+        F.max_by("season", F.struct("points", -F.col("season"))).alias("best_season"))
+
+
+def player_careers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return player_careers(player_seasons(spark, folder))
+
+
+PLAYER_CAREERS_SQL = """
+WITH s AS (SELECT DISTINCT ON (player_id, season, team) * FROM player_seasons),
+k AS (SELECT * FROM s WHERE team = 'TOT' OR (player_id, season) NOT IN (SELECT (player_id, season) FROM s WHERE team = 'TOT')),
+y AS (SELECT player_id, season, sum(games) AS games, sum(goals) AS goals, sum(assists) AS assists FROM k GROUP BY ALL),
+b AS (SELECT DISTINCT ON (player_id) player_id, season AS best_season FROM y ORDER BY player_id, goals + assists DESC, season),
+n AS (SELECT DISTINCT ON (player_id) player_id, player FROM s ORDER BY player_id, season DESC, player),
+t AS (SELECT player_id, count(DISTINCT team) FILTER (WHERE team <> 'TOT') AS teams FROM s GROUP BY player_id)
+SELECT player_id, player, min(season) AS first_season, max(season) AS last_season, count(*) AS seasons, teams,
+       CAST(sum(games) AS BIGINT) AS games, CAST(sum(goals) AS BIGINT) AS goals, CAST(sum(assists) AS BIGINT) AS assists,
+       CAST(sum(goals + assists) AS BIGINT) AS points, best_season
+FROM y JOIN b USING (player_id) JOIN n USING (player_id) JOIN t USING (player_id) GROUP BY player_id, player, teams, best_season
+"""
+
+
+def player_connections(ps: DataFrame, player_id: str | None = None) -> DataFrame:
+    """The length of the shortest chain of team-mates from one player to every other.
+
+    Without ``player_id`` the chain starts at the player with the most career points.
+    The search goes out step by step from players to their teams of a season and on to
+    the players of those, so team-mates are never paired.  Each step is stored, and takes
+    up only teams and players that no earlier step has reached.
+    """
+    spark = ps.sparkSession
+    careers = player_careers(ps).select("player_id", "player", "points")
+    root = scratch_path(spark, "team-mates")
+    ps.where(F.col("team") != TRADED).select("player_id", "season", "team").distinct().write.parquet(f"{root}/squads")
+    squads = spark.read.parquet(f"{root}/squads")
+    start = (careers.where(F.col("player_id") == player_id) if player_id is not None
+             else extreme_row(careers, [F.col("points").desc(), F.col("player_id").asc()]))
+
+    def reached(kind: str, schema: str) -> DataFrame:
+        return spark.read.schema(f"{schema}, steps int").parquet(f"{root}/{kind}")
+
+    start.select("player_id").write.parquet(f"{root}/players/steps=0")
+    steps, found = 0, True
+    while found:
+        players = reached("players", "player_id string")
+        teams = squads.join(players.where(F.col("steps") == steps), "player_id", "left_semi").select("season", "team").distinct()
+        if steps:
+            teams = teams.join(reached("teams", "season int, team string"), ["season", "team"], "left_anti")
+        teams.write.parquet(f"{root}/teams/steps={steps}")
+        new_teams = reached("teams", "season int, team string").where(F.col("steps") == steps)
+        steps += 1
+        mates = squads.join(new_teams, ["season", "team"], "left_semi").select("player_id").distinct()
+        mates.join(players, "player_id", "left_anti").write.parquet(f"{root}/players/steps={steps}")
+        found = not reached("players", "player_id string").where(F.col("steps") == steps).isEmpty()
+    return careers.join(reached("players", "player_id string"), "player_id", "left").select("player_id", "player", "steps")
+
+
+def player_connections_job(spark: SparkSession, folder: str) -> DataFrame:
+    return player_connections(player_seasons(spark, folder))
+
+
+PLAYER_CONNECTIONS_SQL = f"""
+WITH RECURSIVE c AS ({PLAYER_CAREERS_SQL}),
+s AS (SELECT DISTINCT player_id, season, team FROM player_seasons WHERE team <> 'TOT'),
+e AS (SELECT DISTINCT a.player_id AS a, b.player_id AS b FROM s a JOIN s b USING (season, team)),
+w(player_id, steps) USING KEY (player_id) AS (
+  (SELECT player_id, 0 FROM c ORDER BY points DESC, player_id LIMIT 1)
+  UNION
+  (SELECT e.b, min(w.steps) + 1 FROM w JOIN e ON e.a = w.player_id
+   WHERE e.b NOT IN (SELECT player_id FROM recurring.w) GROUP BY e.b))
+SELECT player_id, player, CAST(steps AS INT) AS steps FROM c LEFT JOIN w USING (player_id)
+"""

@@ -32,6 +32,14 @@ def keep_distinct(stream: DataFrame, path: str, checkpoint: str) -> None:
     write_stream_files(stream.dropDuplicates(), path, checkpoint).awaitTermination()
 
 
+def keep_events(lines: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """The different events of a stream of sensor lines, kept below ``path``, timed to the nearest microsecond."""
+    ts = F.timestamp_micros(F.round(F.col("epoch_s") * 1e6).cast("long"))
+    events = decode_sensor_events(lines, keep_epoch=True).withColumn("ts", ts)
+    keep_distinct(events.select("cust_id", "ts", "event_type", "temperature"), path, checkpoint)
+    return lines.sparkSession.read.schema(EVENT_SCHEMA).parquet(path)
+
+
 def window_summary(readings: DataFrame, minutes: int = 5) -> DataFrame:
     """Number, mean, lowest and highest temperature per customer and window of event time."""
     start = F.window("ts", f"{minutes} minutes")["start"]
@@ -94,17 +102,60 @@ def alarm_context(events: DataFrame) -> DataFrame:
 
 def alarm_context_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the different sensor events of the stream, then show what came before each alarm."""
-    path = scratch_path(spark, "events")
-    events = decode_sensor_events(read_table_stream(spark, folder, "sensor_feed"))
-    keep_distinct(events.select("cust_id", "ts", "event_type", "temperature"), path, scratch_path(spark, "events-checkpoint"))
-    return alarm_context(spark.read.schema(EVENT_SCHEMA).parquet(path))
+    return alarm_context(keep_events(read_table_stream(spark, folder, "sensor_feed"), scratch_path(spark, "events"),
+                                     scratch_path(spark, "events-checkpoint")))
 
 
+_ROUNDED_EVENTS_SQL = f"""
+SELECT cust_id, make_timestamp(CAST(round(epoch_s * 1000000) AS BIGINT)) AS ts, event_type, temperature FROM ({_VALID_SQL})
+"""
+
 ALARM_CONTEXT_SQL = f"""
-WITH e AS ({_EVENTS_SQL}),
+WITH e AS ({_ROUNDED_EVENTS_SQL}),
 r AS (SELECT cust_id, ts, max(temperature) AS temperature FROM e
       WHERE event_type = 'temp_update' AND temperature IS NOT NULL GROUP BY ALL)
 SELECT a.cust_id, a.ts AS alarm_ts, r.ts AS reading_ts, r.temperature
 FROM (SELECT DISTINCT cust_id, ts FROM e WHERE event_type = 'alarm') a
 ASOF LEFT JOIN r ON a.cust_id = r.cust_id AND a.ts >= r.ts
 """
+
+
+def sensor_outages(events: DataFrame, minutes: float = 15) -> DataFrame:
+    """Every time a customer's readings stopped for more than ``minutes``.
+
+    The last reading counts too if the feed, whoever sent its last event, went on for
+    longer than that.  Readings are put in order within each customer's hour; the last of
+    an hour is followed by the first of the next hour that has any.
+    """
+    readings = temperature_readings(events).select("cust_id", "ts", F.date_trunc("hour", "ts").alias("hour")).distinct()
+    hours = readings.groupBy("cust_id", "hour").agg(F.min("ts").alias("first_ts")).select(
+        "cust_id", "hour", F.lead("first_ts").over(Window.partitionBy("cust_id").orderBy("hour")).alias("next_hour_ts"))
+    following = F.lead("ts").over(Window.partitionBy("cust_id", "hour").orderBy("ts"))
+    silent = readings.withColumn("next_ts", following).join(hours, ["cust_id", "hour"]).select(
+        "cust_id", F.col("ts").alias("silent_from"), F.coalesce("next_ts", "next_hour_ts").alias("silent_until"))
+    feed_end = events.agg(F.max("ts")).scalar()
+    micros = F.unix_micros(F.coalesce("silent_until", feed_end)) - F.unix_micros("silent_from")
+    return silent.withColumn("silence_s", micros / 1e6).where(F.col("silence_s") > minutes * 60)
+
+
+def sensor_outages_from_stream(lines: DataFrame, path: str, checkpoint: str, minutes: float = 15) -> DataFrame:
+    """``sensor_outages`` over a stream of sensor lines, whose different events are kept below ``path``.
+
+    After a restart with the same folders the stream goes on where it stopped.  An outage that
+    late or new readings end or split is corrected, since all kept events are read again.
+    """
+    return sensor_outages(keep_events(lines, path, checkpoint), minutes)
+
+
+def sensor_outages_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sensor_outages_from_stream(read_table_stream(spark, folder, "sensor_feed"), scratch_path(spark, "outage-events"),
+                                      scratch_path(spark, "outage-events-checkpoint"))
+
+
+SENSOR_OUTAGES_SQL = f"""
+WITH e AS ({_ROUNDED_EVENTS_SQL}),
+r AS (SELECT DISTINCT cust_id, ts FROM e WHERE event_type = 'temp_update' AND temperature IS NOT NULL),
+g AS (SELECT cust_id, ts AS silent_from, lead(ts) OVER (PARTITION BY cust_id ORDER BY ts) AS silent_until FROM r)
+SELECT *, (epoch_us(coalesce(silent_until, (SELECT max(ts) FROM e))) - epoch_us(silent_from)) / 1e6 AS silence_s
+FROM g WHERE silence_s > 900
+"""

@@ -59,3 +59,35 @@ def test_heat_waves_follow_the_calendar(spark):
     rows = [("a", m, d, h, 860 + h, 1.0, 1.0) for m, d in hot for h in (1, 2)] * 2 + [("a", 6, 3, 1, 859, 1.0, 1.0), ("a", 6, 5, 1, None, 1.0, 1.0)]
     waves = climate.heat_waves(table(spark, rows)).collect()
     assert [tuple(w)[:6] for w in waves] == [("a", 2, 27, 3, 1, 3)] and math.isclose(waves[0].peak_c, (86.2 - 32) * 5 / 9)
+
+
+def test_elevation_effect_recovers_a_plane(spark):
+    places = [("a", 10.0, 0.0), ("b", -20.0, 1000.0), ("c", 40.0, 500.0), ("d", -45.0, 2500.0), ("flat", 3.0, None)]
+
+    def effects(shift, months, chosen=places):
+        rows = [(name, month, 1, hour, round(10 * (1.8 * (30 + shift - abs(lat) / 2 - 6 * (m or 0) / 1000) + 32)) + hour, None, lat, 0.0,
+                 m if hour else None, "AA", None) for name, lat, m in chosen for month in months for hour in (-9, 0, 9)]
+        rows.append(("silent", 1, 1, 1, None, None, 1.0, 1.0, 1.0, "AA", None))
+        return {r.month: r for r in climate.elevation_effect(spark.createDataFrame(rows, HOURLY_TEMPS_SCHEMA)).collect()}
+
+    cool, warm = effects(0, [1, 2]), effects(5, [1])
+    assert sorted(cool) == [1, 2] and cool[1].stations == 4
+    assert all(math.isclose(got, want, abs_tol=1e-6) for got, want in zip(cool[1][2:], (30, -0.5, -6)))
+    assert math.isclose(warm[1].base_c - cool[1].base_c, 5, abs_tol=1e-6)
+    on_a_line = [("a", 10.1, 100.0), ("b", -20.2, 200.0), ("c", 30.3, 300.0), ("d", 40.4, 400.0)]
+    for chosen in (places[:2], on_a_line, [(name, lat, 70.0) for name, lat, _ in places]):
+        assert effects(0, [3], chosen)[3][2:] == (None, None, None)
+
+
+def test_suspect_readings_need_a_spread(spark):
+    usual, odd_one = [("a", 1, d, 1, 500 + d % 2, 1.0, 1.0) for d in range(1, 21)], ("a", 1, 21, 1, 100, 1.0, 1.0)
+    calm = [("b", 1, d, 1, 333, 1.0, 1.0) for d in range(1, 8)] + [("c", 1, 1, 1, 7, 1.0, 1.0), ("a", 1, 22, 1, None, 1.0, 1.0)]
+    found = climate.suspect_readings(table(spark, usual + [odd_one] + calm)).collect()
+    assert [(r.station, r.day) for r in found] == [("a", 21)] and math.isclose(found[0].temp_c, (10 - 32) * 5 / 9)
+    values = [500 + d % 2 for d in range(1, 21)] + [100]
+    mean = sum(values) / 21
+    deviation = math.sqrt(sum((v - mean) ** 2 for v in values) / 20)
+    assert math.isclose(found[0].sd_c, deviation / 18) and math.isclose(found[0].mean_c, (mean / 10 - 32) * 5 / 9)
+    exact = [("a", 1, d, 1, t, 1.0, 1.0) for d, t in enumerate((0, 0, 0, 0, 4), 1)]  # the last lies 3.2 from the mean, variance 3.2
+    assert climate.suspect_readings(table(spark, exact), sigmas=3.2 ** 0.5 + 1e-9).count() == 0
+    assert climate.suspect_readings(table(spark, exact), sigmas=1.7).count() == 1

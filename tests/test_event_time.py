@@ -53,3 +53,21 @@ def test_alarms_see_the_latest_reading(spark):
     found = event_time.alarm_context(decode_sensor_events(spark.createDataFrame([(t,) for t in text], "value string")))
     rows = found.selectExpr("cust_id", "unix_micros(alarm_ts) / 1e6", "unix_micros(reading_ts) / 1e6", "temperature").collect()
     assert len(rows) == len(expected) and {tuple(row) for row in rows} == expected
+
+
+def test_outages_survive_restarts_in_any_order(spark, scratch):
+    text = lines(3)
+    events = [json.loads(line) for line in text[:-1]]
+    end = max(e["ts"] for e in events)
+    expected = set()
+    for cust in (1, 2, 3):
+        times = sorted({e["ts"] for e in events if e["cust_id"] == cust and e.get("temperature") is not None})
+        expected |= {(cust, a, b, (b or end) - a) for a, b in zip(times, times[1:] + [None]) if (b or end) - a > 30}
+    assert any(until is None for _, _, until, _ in expected) and len(expected) > 3
+    for name, parts in (("one", [text]), ("two", [text[200:], text[:260]])):
+        for part in parts:  # the second part arrives after the query has stopped
+            spark.createDataFrame([(line,) for line in part], "value string").write.mode("append").text(f"{scratch}/{name}")
+            stream = read_line_stream(spark, f"{scratch}/{name}", "text", max_files_per_trigger=1)
+            found = event_time.sensor_outages_from_stream(stream, f"{scratch}/{name}-out", f"{scratch}/{name}-state", minutes=0.5)
+        rows = found.selectExpr("cust_id", "unix_micros(silent_from) / 1e6", "unix_micros(silent_until) / 1e6", "silence_s").collect()
+        assert len(rows) == len(expected) and {tuple(row) for row in rows} == expected
