@@ -7,7 +7,8 @@ import pytest
 
 from oracle import assert_same, duck
 
-MODULES = ["kestrel.plans.weather", "kestrel.plans.climate", "kestrel.plans.verses", "kestrel.plans.songs", "kestrel.plans.reports",
+MODULES = ["kestrel.plans.weather", "kestrel.plans.climate", "kestrel.plans.verses", "kestrel.plans.songs", "kestrel.plans.lyrics",
+           "kestrel.plans.reports",
            "kestrel.plans.typed_lines", "kestrel.plans.warehouse", "kestrel.streaming.words",
            "kestrel.streaming.sensors", "kestrel.streaming.event_time"]
 
