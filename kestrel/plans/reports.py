@@ -174,8 +174,9 @@ GROUP BY p.team, t.team_full
 """
 
 
-# Characters that separate fields and lines on the way to a script, and symbols that stand for them.
-SEPARATORS, STAND_INS = "\t\n\r", "\u2409\u240a\u240d"
+# Characters that separate fields and lines on the way to a script, and code points that stand for
+# them: Unicode reserves these for internal use, so no name contains them.
+SEPARATORS, STAND_INS = "\t\n\r", "\ufdd0\ufdd1\ufdd2"
 PREFIX_SCRIPT = os.path.join(os.path.dirname(os.path.dirname(__file__)), "scripts", "first_two_chars.py")
 
 

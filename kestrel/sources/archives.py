@@ -8,12 +8,18 @@ Arrow batches of bounded size.
 
 from __future__ import annotations
 
+import hashlib
 import io
+import os
 import zipfile
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.session import ship_package
 
@@ -91,3 +97,31 @@ def read_zipped_lines(spark: SparkSession, path: str, glob: str = "*.zip") -> Da
     """``zipped_lines`` over the archives found at ``path``; only the file
     listing comes from ``binaryFile`` (its content column is never read)."""
     return zipped_lines(read_binary(spark, path, glob).select("path"))
+
+
+def _write_archives(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import pyarrow.fs as pafs
+
+    lines = (line for batch in batches for line in zip(batch["member"], batch["value"]))
+    for member, own in groupby(lines, key=itemgetter(0)):
+        fs, path = pafs.FileSystem.from_uri(f"{folder}/{hashlib.sha256(member.encode()).hexdigest()}.zip")
+        fs.create_dir(os.path.dirname(path))
+        with (fs.open_output_stream(path) as raw, zipfile.ZipFile(raw, "w", zipfile.ZIP_DEFLATED) as archive,
+              archive.open(member, "w", force_zip64=True) as out):
+            for _, value in own:
+                out.write(f"{value}\n".encode())
+        yield pd.DataFrame({"member": [member]})
+
+
+def write_zipped_lines(lines: DataFrame, path: str, member: str, order: str, value: str = "value") -> None:
+    """Write the lines of each ``member``, by ``order``, as the only member of a ZIP archive of its own below ``path``.
+
+    Tasks stream their archives straight to storage.  An archive is named after the digest of its member's name, so a
+    repeated task replaces what the lost one wrote.
+    """
+    spark = lines.sparkSession
+    ship_package(spark)
+    folder = path if ":" in path else f"file:{path}"
+    ordered = lines.select(F.col(member).alias("member"), F.col(order).alias("place"), F.col(value).alias("value"))
+    ordered = ordered.repartition("member").sortWithinPartitions("member", "place").select("member", "value")
+    ordered.mapInPandas(partial(_write_archives, folder), "member string").count()
