@@ -60,8 +60,9 @@ def test_carriage_returns_survive_files(spark, scratch):
 
 
 def test_script_keeps_separators_inside_names(spark):
-    teams = spark.createDataFrame([("AAA", "Wolves\tX"), ("BBB", "\tT"), ("CCC", "a\nb"), ("DDD", None)], "team string, team_full string")
-    assert dict(reports.team_name_prefix_script(spark, teams).collect()) == {"AAA": "Wo", "BBB": "\tT", "CCC": "a\n", "DDD": None}
+    teams = spark.createDataFrame([("AAA", "Wolves\tX"), ("BBB", "\tT"), ("CCC", "a\nb"), ("DDD", None), ("EEE", "\u2409\u240a")], "team string, team_full string")
+    assert dict(reports.team_name_prefix_script(spark, teams).collect()) == {"AAA": "Wo", "BBB": "\tT", "CCC": "a\n", "DDD": None,
+                                                                              "EEE": "\u2409\u240a"}
 
 
 def test_user_functions_get_whole_numbers_and_none(spark):
