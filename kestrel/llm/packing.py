@@ -11,13 +11,17 @@ is rounded to whole sequences and the few pieces left are packed by best fit.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,56 +34,69 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
 ID_BYTES = 4
 
-# The tokenizer drops white space and never joins words across it, so every word is encoded once.
-WORDS_KEPT = 1_000_000
-TEXTS_AT_ONCE = 256
+# The tokenizer drops white space and never joins words across it, so distinct words are encoded once.
+PIECES_KEPT = 400_000
+BYTES_AT_ONCE = 1 << 22
+CLOSING_MARKS = ".,;:!?)*#%\""
+# Words whose lower case and pieces are the same by every version of Unicode; not those that may hold a special token.
+PLAIN_WORD = re.compile(r"(?!.*<\|)[!-~À-ÖØ-öø-ÿ]+")
+# Byte-level vocabularies write a byte that has no visible character in Latin-1 as a character from 256 on.
+HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+BYTE_LEVEL = {byte: 256 + place for place, byte in enumerate(HIDDEN_BYTES)}
 
 
 class WordEncoder:
-    """Token ids of whole texts as little-endian 32-bit numbers, from a cache of encoded words."""
+    """Token ids of whole texts as little-endian 32-bit numbers, from a cache of encoded pieces.
+
+    Words are cut by the pattern of the tokenizer's definition and new pieces go
+    straight to its model.  Words of other scripts than Latin, and those
+    that may hold a special token, take the tokenizer's own way.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core already
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
-        self.separator = self._ids("0")
-        self.marks = {b".": self._ids("."), b",": self._ids(",")}
-
-    def _ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
-
-    def _base(self, word: bytes) -> tuple[bytes, bytes]:
-        """The part of a word to encode, and the ids of a full stop or comma behind its last letter.
-
-        The tokenizer ignores letter case and takes such a mark as a token of its own.
-        """
-        lower = word if b"<|" in word else word.lower()
-        marks = self.marks.get(lower[-1:], b"") if lower[-2:-1].isalpha() else b""
-        return (lower[:-1], marks) if marks else (lower, b"")
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words in one call, with the single token of a zero between them."""
-        bases = [self._base(word) for word in words]
-        new = list({base for base, _ in bases} - self.known.keys())
-        plain = [word for word in new if b"0" not in word]
-        ids = np.frombuffer(self._ids(" 0 ".join(w.decode("utf-8", "replace") for w in plain)), dtype="<u4")
-        ends = np.flatnonzero(ids == np.frombuffer(self.separator, dtype="<u4")[0])
-        if plain and len(self.separator) == ID_BYTES and len(ends) == len(plain) - 1:
-            data, starts = ids.tobytes(), [0, *((ends + 1) * ID_BYTES).tolist()]
-            stops = [*(ends * ID_BYTES).tolist(), len(data)]
-            self.known.update(zip(plain, (data[a:b] for a, b in zip(starts, stops))))
-        for word in new:
-            if word not in self.known:
-                self.known[word] = self._ids(word.decode("utf-8", "replace"))
-        self.known.update((word, self.known[base] + marks) for word, (base, marks) in zip(words, bases))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").encode("utf-8", "replace").split() for text in texts]
-        if len(self.known) > WORDS_KEPT:
+        self.model = self.tokenizer.model
+        split = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]
+        self.pieces = regex.compile(split["pattern"]["Regex"]).findall
+        self.known: dict[str, bytes] = {}
+
+    def _piece_ids(self, piece: str) -> bytes:
+        ids = self.known.get(piece)
+        if ids is None:
+            written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LEVEL)
+            ids = b"".join([token.id.to_bytes(ID_BYTES, "little") for token in self.model.tokenize(written)])
+            self.known[piece] = ids
+        return ids
+
+    def _word_ids(self, word: str) -> bytes:
+        if PLAIN_WORD.fullmatch(word):
+            lower = word.lower()
+            letters = lower.rstrip(CLOSING_MARKS)
+            if letters.isalpha():  # most words: one piece, and one more for the marks behind it
+                marks = lower[len(letters):]
+                return self._piece_ids(letters) + (self._piece_ids(marks) if marks else b"")
+            return b"".join(map(self._piece_ids, self.pieces(lower)))
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text (a string array); none for NULL."""
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        distinct = words.flatten().dictionary_encode()
+        if len(self.known) > PIECES_KEPT:
             self.known.clear()
-        self._learn(list({word for words in split for word in words} - self.known.keys()))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        encoded = pa.array(map(self._word_ids, distinct.dictionary.to_pylist()), pa.large_binary())
+        in_order = encoded.take(distinct.indices)
+        ends = np.frombuffer(in_order.buffers()[1], dtype=np.int64)[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        data = in_order.buffers()[2]
+        return [data[start:end].to_pybytes() for start, end in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+
+def portions(texts: pa.Array, most_bytes: int = BYTES_AT_ONCE) -> list[tuple[int, int]]:
+    """(first row, number of rows) of parts that hold about ``most_bytes`` each, whole texts only."""
+    total = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64))
+    starts = [0, *(np.flatnonzero(np.diff(total // most_bytes)) + 1).tolist(), len(texts)]
+    return [(start, end - start) for start, end in zip(starts, starts[1:]) if end > start]
 
 
 @lru_cache(maxsize=1)
@@ -109,11 +126,11 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
         encoder = word_encoder(definition.value)
         closing = END_ID.to_bytes(ID_BYTES, "little")
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
+            for portion in portions(batch.column(1)):
+                part = batch.slice(*portion)
                 rows = [
                     (row, piece, start // ID_BYTES, len(ids) // ID_BYTES, zlib.crc32(ids))
-                    for row, text in enumerate(encoder.encode(part.column(1).to_pylist()))
+                    for row, text in enumerate(encoder.encode(part.column(1)))
                     for piece, start in enumerate(range(0, len(text) + ID_BYTES, capacity * ID_BYTES))
                     for ids in [(text + closing)[start:start + capacity * ID_BYTES]]
                 ]

@@ -7,7 +7,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from kestrel.llm import (
@@ -70,6 +72,19 @@ def test_jump_buckets_are_even():
     assert len(counts) == 10 and counts.min() > 3700
 
 
+def test_jump_buckets_follow_the_published_loop():
+    def bucket(key, buckets):
+        last, following = -1, 0
+        while following < buckets:
+            last, key = following, (key * 2862933555777941757 + 1) % 2 ** 64
+            following = int((last + 1) * (2 ** 31 / ((key >> 33) + 1)))
+        return last
+
+    keys = [0, 1, 2 ** 64 - 1, *map(random.Random(3).getrandbits, [64] * 300)]
+    for buckets in (1, 2, 16, 17):
+        assert sharding.jump_buckets(np.array(keys, dtype="u8"), buckets).tolist() == [bucket(k, buckets) for k in keys]
+
+
 def test_mix_meets_the_targets(spark, texts):
     sources = [[None, "b", "a", "c", "c", "c"][i % 6] for i in range(len(texts))]
     rows = mixing.mix_sources(table(spark, texts, sources)).collect()
@@ -193,12 +208,41 @@ def test_simhash_groups(spark, texts, monkeypatch, cell):
     assert {i: r.component_id for i, r in rows.items()} == group
 
 
+def test_fingerprint_bits_are_majorities(texts):
+    for text in texts[::9] + ["A b", "É É x Y", None, " "]:
+        words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+        expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.simhash(text) % 2 ** 64 == expected
+
+
 def test_local_groups_link_chains():
     prints = np.array([0, 0b111, 0b111111, 0xFF << 40, 0xFFFF << 20], dtype=np.uint64)
     group = simhash.local_groups(prints, 3)
     assert group[0] == group[1] == group[2] and len(set(group.tolist())) == 3
 
 
+def test_word_encoder_agrees_with_the_tokenizer():
+    definition = packing.tokenizer_definition()
+    tokenizer = Tokenizer.from_str(definition)
+    odd = ["", None, "  Hello World's  I'M 1234 don'T'S ...!! x%%% .a. 'll a-b_c", "<|startoftext|>x y<|endoftext|>, <|",
+           "İstanbul ΣΑΣ ſ K ﬁ é e\u0301 ñandú ÀÉÿ", "漢字。 Привет, мир! 😀 ½ ±²³ ª µ ×÷", "\x00a\x1cb \x7f\x85 a\xa0b \u200b"]
+    array = pa.array(["sliced off", *odd]).slice(1)
+    for text, ids in zip(odd, packing.WordEncoder(definition).encode(array), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert packing.portions(pa.array(["abc", None, "d" * 9, "", "e"]), 4) == [(0, 2), (2, 3)]
+
+
+def test_plan_finds_the_mixes_that_fill_sequences():
+    counts = np.zeros(2049, dtype=np.int64)
+    counts[[1028, 520, 516]], counts[504] = 6_000, 12_000  # best fit alone needs 11,000 sequences
+    plan = packing.sequence_plan(counts, 2048)
+    assert sum(number for number, _ in plan) <= 9_050
+    assert Counter({length: sum(n * dict(lot).get(length, 0) for n, lot in plan) for length in (1028, 520, 516, 504)}) == {
+        1028: 6_000, 520: 6_000, 516: 6_000, 504: 12_000}
+
+
 def test_packing_is_a_round_trip(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     odd = texts + ["It's 10.05, isn't it... <|endoftext|> É.,", "A B. C,", "é ́x 0 00"]
