@@ -2,17 +2,20 @@
 
 Documents arrive as a stream of digests.  The state, kept on disk in RocksDB
 and never expired, holds for every digest the identifier of the document that
-stays, the locator of its row and the number of copies seen so far, so later
-deliveries can be added to the same state.  Equal digests only propose a group:
-the full bytes of its members are compared before it counts.
+stays, the file and row where its text lies and the number of copies seen so
+far, so later deliveries can be added to the same state.  Equal digests only
+propose a group: the full texts of its members are read again and compared
+before it counts.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import LOWER, UPPER, documents, read_back, stored, stored_at
+from kestrel.llm.common import LOWER, UPPER, documents, read_back, stored
 from kestrel.session import scratch_path
 
 STATE_STORE = {
@@ -62,21 +65,61 @@ def update_groups(spark: SparkSession, arrivals: str, schema, state: str) -> Dat
         F.max("keep").alias("keep"), F.max("group_size").alias("group_size"))
 
 
-def differing_digests(docs: DataFrame, groups: DataFrame, digest) -> DataFrame:
-    """Digests whose documents are not all equal byte for byte.
+def located(docs: DataFrame) -> DataFrame:
+    """Add ``locator``, the file and row of every row, to a table as read from Parquet files."""
+    place = docs.metadataColumn("_metadata")
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"),
+                       F.struct(place["file_path"].alias("file"), place["row_index"].alias("row")).alias("locator"))
+
+
+def texts_at(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``content``, the folded text that their ``locator`` names, read again from its file."""
+    files = [unquote(file) for file, in rows.select("locator.file").distinct().collect()]
+    if not files:
+        return rows.withColumn("content", F.lit(""))
+    # Folder names say nothing here, so files of several deliveries can be read together.
+    texts = rows.sparkSession.read.schema("text string").option("recursiveFileLookup", True).parquet(*files)
+    found = located(texts).select(folded(F.col("document.text")).alias("content"), F.col("locator").alias("place"))
+    return found.join(rows, F.col("place") == F.col("locator")).drop("place")
+
+
+def differing_digests(arrivals: DataFrame, groups: DataFrame) -> DataFrame:
+    """Digests whose documents are not all equal byte for byte, whichever delivery they came with.
 
     All members are equal exactly when the smallest is the largest, so each task
     sends two texts per digest, however many copies it holds.
     """
-    hits = groups.where("group_size > 1").select(F.xxhash64("digest").alias("hit"))
-    texts = docs.select(folded(docs["text"]).alias("content")).withColumn("digest", digest(F.col("content")))
+    members = stored(arrivals.join(groups.where("group_size > 1").select("digest"), "digest", "left_semi")
+                     .select("digest", "locator"), "hits")
     return (
-        texts.join(hits, F.xxhash64("digest") == F.col("hit"), "left_semi")
-        .groupBy("digest").agg(F.min("content").alias("least"), F.max("content").alias("greatest"))
+        texts_at(members).groupBy("digest").agg(F.min("content").alias("least"), F.max("content").alias("greatest"))
         .where("least < greatest").select("digest")
     )
 
 
+def decided_copies(docs: DataFrame, digest=sha256_hex, state: str | None = None) -> DataFrame:
+    """``group_copies`` for a table as read from Parquet files, with each row's ``locator``.
+
+    ``state`` is a folder that keeps the groups for later deliveries.  Give every
+    delivery once and leave its files where they are: the state holds the place of
+    a text, not the text.  The result covers all deliveries so far.
+    """
+    spark = docs.sparkSession
+    state = state or scratch_path(spark, "dedup-state")
+    rows = located(docs).select(F.col("document.doc_id").alias("doc_id"),
+                                digest(folded(F.col("document.text"))).alias("digest"), "locator")
+    rows.write.mode("append").parquet(f"{state}/arrivals")
+    arrivals = read_back(rows, f"{state}/arrivals")
+    groups, key = stored(update_groups(spark, f"{state}/arrivals", rows.schema, state), "groups"), "digest"
+    if not differing_digests(arrivals, groups).isEmpty():  # a digest collides: the whole text is the key
+        arrivals, key = stored(texts_at(arrivals), "contents"), "content"
+        groups = stored(arrivals.groupBy("content").agg(F.max(F.struct("doc_id", "locator")).alias("keep"),
+                                                        F.count(F.lit(1)).alias("group_size")), "groups")
+    return arrivals.join(groups, key).select(
+        "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
+        (F.col("keep.locator") == F.col("locator")).alias("kept"), "digest", "locator")
+
+
 def group_copies(docs: DataFrame, digest=sha256_hex) -> DataFrame:
     """Group equal documents; of each group the row with the largest ``doc_id`` stays.
 
@@ -85,47 +128,23 @@ def group_copies(docs: DataFrame, digest=sha256_hex) -> DataFrame:
     texts count as empty, and all empty texts form one group.  Where a row is
     repeated with its ``doc_id``, exactly one of the repeats is kept; a NULL
     ``doc_id`` sorts before all others.  An empty table gives an empty result.
+    The texts are written first, so that ``docs`` may come from anywhere;
+    ``decided_copies`` does without for a table as read from its files.
     """
-    spark = docs.sparkSession
-    rows = docs.select(docs["doc_id"], digest(folded(docs["text"])).alias("digest"),
-                       F.monotonically_increasing_id().alias("locator"))
-    path = stored_at(rows, "arrivals")
-    arrivals = read_back(rows, path)
-    groups = stored(update_groups(spark, path, rows.schema, scratch_path(spark, "dedup-state")), "groups")
-    differing = differing_digests(docs, groups, digest)
-    if not differing.isEmpty():
-        return _grouped_by_content(docs, digest)
-    return arrivals.join(groups, "digest").select(
-        "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
-        (F.col("keep.locator") == F.col("locator")).alias("kept"), "digest")
-
+    return decided_copies(stored(docs.select(docs["doc_id"], docs["text"]), "texts"), digest).drop("locator")
 
-def _grouped_by_content(docs: DataFrame, digest) -> DataFrame:
-    """The same result with the whole text as key, for a digest that collides."""
-    rows = stored(docs.select(docs["doc_id"], folded(docs["text"]).alias("content"),
-                              F.monotonically_increasing_id().alias("locator")), "contents")
-    groups = stored(rows.groupBy("content").agg(F.max(F.struct("doc_id", "locator")).alias("keep"),
-                                                F.count(F.lit(1)).alias("group_size")), "groups")
-    return rows.join(groups, "content").select(
-        "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
-        (F.col("keep.locator") == F.col("locator")).alias("kept"), digest(F.col("content")).alias("digest"))
 
+def drop_copies(docs: DataFrame, as_read: bool = False) -> DataFrame:
+    """``docs`` without the copies that ``group_copies`` drops, columns unchanged.
 
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the copies that ``group_copies`` drops, columns unchanged."""
-    decided = stored(group_copies(docs), "decisions")
-    row = F.struct(*[docs[c] for c in docs.columns]).alias("document")
-    key = F.xxhash64(docs["doc_id"], sha256_hex(folded(docs["text"]))).alias("row_key")
-    dropped = decided.where(~F.col("kept")).select(F.xxhash64("doc_id", "digest").alias("row_key"))
-    kept = decided.where("kept").select(F.xxhash64("doc_id", "digest").alias("row_key"))
-    repeated = dropped.join(kept, "row_key", "left_semi").distinct()
-    rows = docs.select(row, key)
-    if repeated.isEmpty():
-        return rows.join(dropped, "row_key", "left_anti").select("document.*")
-    once = rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
-    return rows.join(dropped, "row_key", "left_anti").unionByName(once).select("document.*")
+    With ``as_read``, ``docs`` must be a table as read from Parquet files; any
+    other is written first.
+    """
+    table = docs if as_read else stored(docs, "documents")
+    dropped = stored(decided_copies(table).where("NOT kept").select("locator"), "dropped")
+    return located(table).join(dropped, "locator", "left_anti").select("document.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of equal texts and whether it stays."""
-    return group_copies(documents(spark, folder)).withColumnRenamed("digest", "text_sha256")
+    return decided_copies(documents(spark, folder)).drop("locator").withColumnRenamed("digest", "text_sha256")

@@ -169,14 +169,18 @@ def test_exact_copies_even_when_digests_collide(spark, texts, digest):
             assert row.digest == hashlib.sha256(fold(texts[row.doc_id]).encode()).hexdigest()
 
 
-def test_later_deliveries_join_the_same_groups(spark, tmp_path):
-    path, state = str(tmp_path / "arrivals"), str(tmp_path / "state")
-    first = spark.createDataFrame([("x", 1, 0), ("y", 2, 1)], "digest string, doc_id long, locator long")
-    first.write.parquet(path)
-    exact_dedup.update_groups(spark, path, first.schema, state)
-    spark.createDataFrame([("x", 5, 2)], first.schema).write.mode("append").parquet(path)
-    groups = {r.digest: (r.keep.doc_id, r.group_size) for r in exact_dedup.update_groups(spark, path, first.schema, state).collect()}
-    assert groups == {"x": (5, 2), "y": (2, 1)}
+@pytest.mark.parametrize("digest", [exact_dedup.sha256_hex, weak_digest])
+def test_later_deliveries_join_the_same_groups(spark, tmp_path, digest):
+    deliveries = [[(1, "one"), (2, "Two"), (3, None)], [(5, "ONE"), (4, "four"), (0, "")], [(9, "two"), (8, "two!")]]
+    seen = []
+    for number, rows in enumerate(deliveries):
+        path = str(tmp_path / f"day={number} 100%")  # a name that is written otherwise in a file's address
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(path)
+        seen += [(i, (text or "").lower()) for i, text in rows]
+        found = exact_dedup.decided_copies(spark.read.parquet(path), digest, str(tmp_path / "state")).collect()
+        groups = {i: [other for other, same in seen if same == text] for i, text in seen}
+        assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found) == sorted(
+            (i, max(group), len(group), i == max(group)) for i, group in groups.items())
 
 
 def test_repeated_rows_leave_one(spark):
