@@ -92,11 +92,13 @@ def mixed_documents(docs: DataFrame, weights=WEIGHTS, most_epochs: int = 3, seed
     """
     plan = stored(
         mix_sources(docs, weights, most_epochs, seed)
-        .groupBy(F.xxhash64("doc_id", "source", "size").alias("planned")).agg(F.max("copies").alias("copies")), "mix")
+        .groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies")).where("copies > 0"), "mix")
     row = F.struct(*[docs[c] for c in docs.columns]).alias("document")
-    key = F.xxhash64(docs["doc_id"], docs["source"], word_count(docs["text"])).alias("row_key")
+    rows = docs.select(row, word_count(docs["text"]).alias("words"))
+    same = (F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & F.col("document.source").eqNullSafe(F.col("source"))
+            & (F.col("words") == F.col("size")))
     return (
-        docs.select(row, key).join(plan.where("copies > 0"), F.col("row_key") == F.col("planned"))
+        rows.join(plan, same)
         .select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
     )
 

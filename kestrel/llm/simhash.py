@@ -3,14 +3,15 @@
 A document's fingerprint has 64 bits; each is the majority of that bit over the
 hashes of all its word shingles.  Documents whose fingerprints differ in few
 bits are linked.  Fingerprints within ``radius`` bits agree on at least one of
-``radius + 1`` equal blocks, so only those that share a block meet.  They are
+``radius + 1`` equal blocks, so only those that share a block meet; large tables
+are cut into more blocks, of which several must agree.  Those that meet are
 compared exactly, tile by tile, with numpy's exclusive-or and bit count; tiles
 whose population counts lie further apart than the radius are skipped.
 """
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -121,6 +122,25 @@ def compare_cells(batches, radius: int):
         yield links(pd.concat(waiting))
 
 
+def blocks_shared(n_prints: int, radius: int) -> int:
+    """The fewest blocks that must agree to leave no more than a cell of ``n_prints`` evenly spread fingerprints."""
+    shared = 1
+    while n_prints > CELL << (BITS * shared // (radius + shared)) and shared < radius + 1:
+        shared += 1
+    return shared
+
+
+def block_masks(shared: int, radius: int) -> list[int]:
+    """Signed 64-bit masks such that any two fingerprints within ``radius`` bits agree under one of them.
+
+    Of ``radius + shared`` blocks at most ``radius`` differ, so some ``shared`` of them are equal.
+    """
+    edges = [BITS * k // (radius + shared) for k in range(radius + shared + 1)]
+    blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    masks = map(sum, combinations(blocks, shared))
+    return [mask - (mask >> (BITS - 1) << BITS) for mask in masks]
+
+
 def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     """Links ``a``, ``b`` between the documents of distinct fingerprints.
 
@@ -129,11 +149,8 @@ def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     that many fingerprints share is dealt into parts, and every two parts meet
     in a cell of their own.
     """
-    blocks = radius + 1
-    edges = [BITS * k // blocks for k in range(blocks + 1)]
-    keys = [F.struct(F.lit(k).alias("block"),
-                     F.shiftright("fingerprint", low).bitwiseAND((1 << (high - low)) - 1).alias("value"))
-            for k, (low, high) in enumerate(zip(edges, edges[1:]))]
+    keys = [F.struct(F.lit(k).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")).alias("value"))
+            for k, mask in enumerate(block_masks(blocks_shared(prints.count(), radius), radius))]
     rows = prints.select("fingerprint", "doc_id", F.explode(F.array(*keys)).alias("key"))
     # Only values with more than half a cell of fingerprints are listed, so the list stays far smaller than them.
     crowded = (rows.groupBy("key").count().where(F.col("count") > CELL)

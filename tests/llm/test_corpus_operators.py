@@ -194,9 +194,10 @@ def test_components_of_chains_and_hubs(spark):
     assert found == {n: 50 for n in range(50, 91)} | {n: 7 for n in [7, *range(200, 261)]}
 
 
-@pytest.mark.parametrize("cell", [4096, 16])
-def test_simhash_groups(spark, texts, monkeypatch, cell):
+@pytest.mark.parametrize("cell, shared", [(4096, 1), (16, 1), (16, 3)])
+def test_simhash_groups(spark, texts, monkeypatch, cell, shared):
     monkeypatch.setattr(simhash, "CELL", cell)  # small cells: crowded blocks are dealt into parts
+    monkeypatch.setattr(simhash, "blocks_shared", lambda n_prints, radius: shared)
     crowd = [f"w{n % 3} " * 3 for n in range(3)] + [None] * 30
     everything = texts + crowd
     rows = {r.doc_id: r for r in simhash.near_duplicates(table(spark, everything)).collect()}
@@ -221,6 +222,17 @@ def test_fingerprint_bits_are_majorities(texts):
         assert simhash.simhash(text) % 2 ** 64 == expected
 
 
+def test_near_fingerprints_agree_under_a_mask():
+    assert [simhash.blocks_shared(n, 3) for n in (0, 10 ** 8, 10 ** 9, 10 ** 12)] == [1, 1, 2, 3]
+    random.seed(5)
+    for shared, n_masks in ((1, 4), (2, 10), (3, 20)):
+        masks = simhash.block_masks(shared, 3)
+        assert len(masks) == n_masks and all(-2 ** 63 <= mask < 2 ** 63 for mask in masks)
+        for _ in range(500):
+            difference = sum(1 << bit for bit in random.sample(range(64), 3))
+            assert any(difference & mask == 0 for mask in masks)
+
+
 def test_local_groups_link_chains():
     prints = np.array([0, 0b111, 0b111111, 0xFF << 40, 0xFFFF << 20], dtype=np.uint64)
     group = simhash.local_groups(prints, 3)
