@@ -80,7 +80,8 @@ def texts_at(rows: DataFrame) -> DataFrame:
     # Folder names say nothing here, so files of several deliveries can be read together.
     texts = rows.sparkSession.read.schema("text string").option("recursiveFileLookup", True).parquet(*files)
     found = located(texts).select(folded(F.col("document.text")).alias("content"), F.col("locator").alias("place"))
-    return found.join(rows, F.col("place") == F.col("locator")).drop("place")
+    # The rows grow with the table, so they are never broadcast.
+    return found.join(rows.hint("merge"), F.col("place") == F.col("locator")).drop("place")
 
 
 def differing_digests(arrivals: DataFrame, groups: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def drop_copies(docs: DataFrame, as_read: bool = False) -> DataFrame:
     """
     table = docs if as_read else stored(docs, "documents")
     dropped = stored(decided_copies(table).where("NOT kept").select("locator"), "dropped")
-    return located(table).join(dropped, "locator", "left_anti").select("document.*")
+    return located(table).join(dropped.hint("merge"), "locator", "left_anti").select("document.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,7 +98,7 @@ def mixed_documents(docs: DataFrame, weights=WEIGHTS, most_epochs: int = 3, seed
     same = (F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & F.col("document.source").eqNullSafe(F.col("source"))
             & (F.col("words") == F.col("size")))
     return (
-        rows.join(plan, same)
+        rows.join(plan.hint("merge"), same)  # one row per document: too many to broadcast
         .select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
     )
 
