@@ -17,6 +17,7 @@ same names; the test suite compares the two.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -374,17 +375,26 @@ FROM hourly_temps
 """
 
 
-def reading_redeliveries(df: DataFrame) -> DataFrame:
+def reading_redeliveries(df: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
     """Station hours delivered more than once, and whether copies disagree.
 
-    Two aggregations, each combined map-side before its shuffle: copies of
-    the same (station hour, temperature) collapse to one counted row before
-    anything moves, so even a station hour re-delivered millions of times
-    never sends its copies to one task.  The second aggregation counts the
-    distinct temperatures (NULL included) per station hour.
+    Nearly every row is a group of its own, so the number of tasks follows
+    the number of rows and each task holds only its share of the groups,
+    however large the table is.  Rows first meet the copies that were read
+    in the same task and collapse to one counted row per temperature; only
+    these counts are brought together by station hour.  So even a station
+    hour re-delivered millions of times never sends its copies to one task.
+    The hours of a station's day travel together, which compresses better.
+    ``df`` is read twice, the first time only to count its rows.
     """
-    hour_key = ["station", "month", "day", "hour"]
-    per_value = df.groupBy(*hour_key, "temp_f10").agg(F.count(F.lit(1)).alias("n"))
+    day_key = ["station", "month", "day"]
+    hour_key = [*day_key, "hour"]
+    tasks = max(1, math.ceil(df.count() / rows_per_task))
+    counted = (df.select(*hour_key, "temp_f10", F.spark_partition_id().alias("read_by"))
+               .repartition(tasks, *day_key, "read_by")
+               .groupBy(*hour_key, "read_by", "temp_f10").agg(F.count(F.lit(1)).alias("n")))
+    per_value = (counted.select(*hour_key, "temp_f10", "n").repartition(tasks, *day_key)
+                 .groupBy(*hour_key, "temp_f10").agg(F.sum("n").alias("n")))
     per_hour = per_value.groupBy(*hour_key).agg(
         F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("temp_values"))
     return (per_hour.filter(F.col("copies") > 1)

@@ -1,5 +1,6 @@
 """Physical plans have the shape the jobs are designed for."""
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.plans import reports, songs, verses, weather
 
@@ -56,3 +57,26 @@ def test_state_month_matrix_is_one_aggregation(spark, sf001):
 
     plan = plan_of(weather.state_month_matrix_job(spark, sf001))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1 and "partial_sum" in plan
+
+
+def test_redelivery_tasks_keep_their_size_when_the_table_grows(spark):
+    hours = 600_000
+    hour = F.col("id") % hours
+    rows = spark.range(2 * hours).select(
+        (hour / 8064).cast("int").cast("string").alias("station"), (hour / 672 % 12).cast("int").alias("month"),
+        (hour / 24 % 28).cast("int").alias("day"), (hour % 24).cast("int").alias("hour"),
+        (F.col("id") / hours).cast("int").alias("temp_f10"))
+    shares = (weather.reading_redeliveries(rows).groupBy(F.spark_partition_id())
+              .agg(F.sum("copies").alias("rows")).collect())
+    assert sum(share.rows for share in shares) == 2 * hours
+    assert max(share.rows for share in shares) < 260_000
+
+
+def test_copies_of_one_hour_from_many_tasks_add_up(spark):
+    none = (F.col("id") / 1000).cast("int")
+    temp = (F.col("id") % 4).cast("int")
+    copies = spark.range(0, 1000, 1, 8).select(
+        none.cast("string").alias("station"), none.alias("month"), none.alias("day"), none.alias("hour"),
+        F.when(temp > 0, temp).alias("temp_f10"))
+    found = weather.reading_redeliveries(copies, rows_per_task=10).collect()
+    assert [tuple(row) for row in found] == [("0", 0, 0, 0, 1000, 4, True)]
