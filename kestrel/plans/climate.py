@@ -68,32 +68,68 @@ def near_stations(positions: DataFrame, within_km: float) -> DataFrame:
     return pairs.select("station", "other", distance.alias("distance_km")).where(F.col("distance_km") <= within_km)
 
 
-def missing_hours_infill(df: DataFrame, within_km: float = 250.0) -> DataFrame:
+def nearby_first(positions: DataFrame, within_km: float, first: int) -> DataFrame:
+    """Pairs of stations with their ``place``: 1 for the nearest other station, and so on.
+
+    A station has all others up to ``within_km`` or, if there are none, the ``first`` nearest
+    of all.  It also has itself, at place 0 and a distance below all others.
+    """
+    nearest_first = Window.partitionBy("station").orderBy("distance_km", "other")
+    near = near_stations(positions, within_km).withColumn("place", F.row_number().over(nearest_first))
+    near = _stored(near, "near-stations")
+    others = positions.select(F.col("station").alias("other"), F.col("latitude").alias("other_lat"),
+                              F.col("longitude").alias("other_lon"))
+    distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("other_lat"), F.col("other_lon"))
+    remote = positions.join(near, "station", "left_anti").join(others, F.col("station") != F.col("other")).select(
+        "station", "other", distance.alias("distance_km"))
+    remote = remote.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= first)
+    own = positions.select("station", F.col("station").alias("other"), F.lit(-1.0).alias("distance_km"), F.lit(0).alias("place"))
+    return near.unionByName(remote).unionByName(own)
+
+
+def missing_hours_infill(df: DataFrame, within_km: float = 250.0, first: int = 4) -> DataFrame:
     """Every station hour without a reading, estimated by the nearest other station that has one.
 
-    Neighbours up to ``within_km`` are ranked once per pair of stations.  Only the
-    hours that none of them can fill are compared with all readings of that hour;
-    an hour that no station has stays without an estimate.
+    The ``first`` nearest stations fill nearly all hours, so only they are asked at
+    first, together with the station itself: an hour that another of its own rows
+    fills is not missing.  The hours left are compared with the stations up to
+    ``within_km``, then with all readings of that hour; both take only the readings of
+    the hours of the year that are still open.  An hour that no station has stays
+    without an estimate.
     """
-    hours = df.groupBy(*STATION_HOUR).agg(F.sum("temp_f10").alias("temp_sum"), F.count("temp_f10").alias("n"))
-    hours = _stored(hours, "station-hours")
-    missing = hours.where("n = 0").select(*STATION_HOUR)
-    known = hours.where("n > 0").select(F.col("station").alias("other"), *HOUR,
-                                        mean_celsius_from_sum("temp_sum", "n").alias("temp_c"))
-    positions = _stored(station_positions(df), "station-positions")
+    def known(rows: DataFrame) -> DataFrame:
+        hours = rows.where("temp_f10 IS NOT NULL").groupBy(*STATION_HOUR).agg(
+            F.sum("temp_f10").alias("temp_sum"), F.count("temp_f10").alias("n"))
+        return hours.select(F.col("station").alias("other"), *HOUR, mean_celsius_from_sum("temp_sum", "n").alias("temp_c"))
+
+    def known_at(open_hours: DataFrame) -> DataFrame:
+        # A year has no more than 8,784 hours, however many readings there are.
+        return known(df.join(F.broadcast(open_hours.select(*HOUR).distinct()), HOUR, "left_semi"))
 
     def nearest(candidates: DataFrame) -> DataFrame:
-        return candidates.groupBy(*STATION_HOUR).agg(F.min(F.struct("distance_km", "other", "temp_c")).alias("best"))
+        best = F.when(F.col("temp_c").isNotNull(), F.struct("distance_km", "other", "temp_c"))
+        return candidates.groupBy(*STATION_HOUR).agg(F.min(best).alias("best"))
 
-    close = _stored(nearest(missing.join(near_stations(positions, within_km), "station").join(known, ["other", *HOUR])),
-                    "close-neighbours")
+    positions = _stored(station_positions(df), "station-positions")
+    neighbours = _stored(nearby_first(positions, within_km, first), "neighbours")
+    # Rows without a station or time match no others, so their readings are counted here.
+    unplaced = " OR ".join(f"{key} IS NULL" for key in STATION_HOUR)
+    gaps = df.where(f"temp_f10 IS NULL OR {unplaced}").groupBy(*STATION_HOUR).agg(F.count("temp_f10").alias("n")).where("n = 0")
+    asked = gaps.select(*STATION_HOUR).join(neighbours.where(F.col("place") <= first), "station", "left")
+    # Stored before they are ranked: tasks that also hold all readings have no second sort to keep in memory.
+    answers = _stored(asked.join(known(df), ["other", *HOUR], "left"), "answers")
+    missing = _stored(nearest(answers).where("best IS NULL OR best.other != station"), "missing-hours")
+
+    left = missing.where("best IS NULL").select(*STATION_HOUR)
+    asked = left.join(neighbours.where(F.col("place") > first), "station")
+    close = _stored(nearest(asked.join(known_at(asked), ["other", *HOUR])), "close-neighbours")
+    rest = left.join(close, STATION_HOUR, "left_anti").join(positions, "station")
     other_place = positions.select(F.col("station").alias("other"), F.col("latitude").alias("other_lat"),
                                    F.col("longitude").alias("other_lon"))
     distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("other_lat"), F.col("other_lon"))
-    rest = missing.join(close, STATION_HOUR, "left_anti").join(positions, "station")
-    far = nearest(rest.join(known.join(other_place, "other"), HOUR).withColumn("distance_km", distance))
-    return missing.join(close.unionByName(far), STATION_HOUR, "left").select(
-        *STATION_HOUR, F.col("best.other").alias("neighbour"), "best.distance_km", "best.temp_c")
+    far = nearest(rest.join(known_at(rest).join(other_place, "other"), HOUR).withColumn("distance_km", distance))
+    filled = missing.where("best IS NOT NULL").unionByName(left.join(close.unionByName(far), STATION_HOUR, "left"))
+    return filled.select(*STATION_HOUR, F.col("best.other").alias("neighbour"), "best.distance_km", "best.temp_c")
 
 
 def missing_hours_infill_job(spark: SparkSession, folder: str) -> DataFrame:

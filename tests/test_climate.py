@@ -25,6 +25,31 @@ def test_gaps_are_filled_across_the_date_line_and_the_pole(spark):
     assert {found[name, 2] for name in places} == {(None, None)} and len(found) == 8
 
 
+def test_infill_asks_farther_stations_only_where_the_nearest_have_no_reading(spark):
+    line = {name: (45.0, 7.0 + 0.1 * k) for k, name in enumerate("abcdef")}  # "a" at one end, the others in order
+    rows = [(name, 1, 1, hour, None if k < hour else 500 + k, *place) for hour in range(1, 7)
+            for k, (name, place) in enumerate(line.items())]
+    rows += [("f", 1, 1, 5, 700, *line["f"]), ("b", 1, 1, 3, 400, *line["b"])]  # the second fills a gap
+    want = {("a", hour): "bcdef"[hour - 1] for hour in (1, 2, 4, 5)} | {("a", 3): "b", ("a", 6): None}
+    for first, within_km in ((1, 250.0), (2, 20.0), (10, 1.0)):
+        found = {(r.station, r.hour): r for r in climate.missing_hours_infill(table(spark, rows), within_km, first).collect()}
+        assert {key: row.neighbour for key, row in found.items() if key[0] == "a"} == want
+        assert ("b", 3) not in found and len(found) == 20
+        assert math.isclose(found["a", 5].temp_c, (60.25 - 32) * 5 / 9)
+
+
+def test_infill_keeps_missing_hours_without_station_or_time(spark):
+    rows = [("a", None, 1, 1, None, 45.0, 7.0), ("b", None, 1, 1, 500, 45.0, 7.1), (None, 1, 1, 1, None, 45.0, 7.0),
+            ("c", None, 1, 1, None, 45.0, 7.2), ("c", None, 1, 1, 500, 45.0, 7.2), ("b", 1, 1, 1, 500, 45.0, 7.1)]
+    found = {tuple(r) for r in climate.missing_hours_infill(table(spark, rows)).collect()}
+    assert found == {("a", None, 1, 1, None, None, None), (None, 1, 1, 1, None, None, None)}
+
+
+def test_infill_reads_only_open_hours_again(spark, sf001):
+    plan = climate.missing_hours_infill(readings(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert any("BroadcastHashJoin" in line and "LeftSemi" in line and "hour" in line for line in plan.splitlines())
+
+
 def test_zones_are_settled_and_numbered(spark, sf001):
     df = readings(spark, sf001)
     zones = {r.station: (r.zone, r.distance) for r in climate.climate_zones(df, k=4).collect()}
