reading_redeliveries: move the rows once instead of twice

Symptom: Finding repeated station hours shuffled nine times the size of the readings table.
Evidence: At 3.6 million rows (9 MB) two shuffles of 41 and 44 MB each carried nearly every row. The first one served only to count copies before the second, but 3,618,988 of the 3,621,882 rows were left after it.
Fix: Rows are shuffled once, by station and day. Copies are counted before they are moved only in station months with more rows than a task should take, at most a thousand of them, so an hour delivered millions of times still never lands in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 338 -> 253 s, shuffle 0.86 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1226 -> 823 s, shuffle 5.20 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.51 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 321 -> 254 s, shuffle 0.86 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -378,25 +378,32 @@ FROM hourly_temps
 def reading_redeliveries(df: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
     """Station hours delivered more than once, and whether copies disagree.
 
-    Nearly every row is a group of its own, so the number of tasks follows
-    the number of rows and each task holds only its share of the groups,
-    however large the table is.  Rows first meet the copies that were read
-    in the same task and collapse to one counted row per temperature; only
-    these counts are brought together by station hour.  So even a station
-    hour re-delivered millions of times never sends its copies to one task.
-    The hours of a station's day travel together, which compresses better.
-    ``df`` is read twice, the first time only to count its rows.
+    Nearly every row is a group of its own, so counting copies before they are
+    moved saves nothing.  Rows are moved once, the hours of a station's day
+    together, and the number of tasks follows the number of rows, so each task
+    holds only its share of the groups, however large the table is.
+
+    A station's month has at most 744 hours.  Where it has more rows than a task
+    should take, they are mostly copies: these are counted where they are read,
+    and only the counts are moved.  So even a station hour re-delivered millions
+    of times never sends its copies to one task.
     """
     day_key = ["station", "month", "day"]
     hour_key = [*day_key, "hour"]
-    tasks = max(1, math.ceil(df.count() / rows_per_task))
-    counted = (df.select(*hour_key, "temp_f10", F.spark_partition_id().alias("read_by"))
-               .repartition(tasks, *day_key, "read_by")
-               .groupBy(*hour_key, "read_by", "temp_f10").agg(F.count(F.lit(1)).alias("n")))
-    per_value = (counted.select(*hour_key, "temp_f10", "n").repartition(tasks, *day_key)
-                 .groupBy(*hour_key, "temp_f10").agg(F.sum("n").alias("n")))
-    per_hour = per_value.groupBy(*hour_key).agg(
-        F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("temp_values"))
+    rows = df.count()
+    tasks = max(1, math.ceil(rows / rows_per_task))
+    # No more than a thousand months can each have over a thousandth of the rows.
+    crowded = F.broadcast(df.groupBy("station", "month").count()
+                          .where(F.col("count") > max(rows_per_task, rows // 1000)).select("station", "month"))
+
+    def copies(readings: DataFrame) -> DataFrame:
+        per_value = readings.groupBy(*hour_key, "temp_f10").agg(F.count(F.lit(1)).alias("n"))
+        return per_value.groupBy(*hour_key).agg(
+            F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("temp_values"))
+
+    values = df.select(*hour_key, "temp_f10")
+    usual = values.join(crowded, ["station", "month"], "left_anti").repartition(tasks, *day_key)
+    per_hour = copies(usual).unionByName(copies(values.join(crowded, ["station", "month"], "left_semi")))
     return (per_hour.filter(F.col("copies") > 1)
             .withColumn("conflict", F.col("temp_values") > 1))
 

@@ -80,3 +80,18 @@ def test_copies_of_one_hour_from_many_tasks_add_up(spark):
         F.when(temp > 0, temp).alias("temp_f10"))
     found = weather.reading_redeliveries(copies, rows_per_task=10).collect()
     assert [tuple(row) for row in found] == [("0", 0, 0, 0, 1000, 4, True)]
+
+
+def test_readings_move_once_to_find_redeliveries(spark, sf001):
+    plan = plan_of(weather.reading_redeliveries_job(spark, sf001))
+    assert plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_crowded_months_and_rows_without_station_are_counted_like_others(spark):
+    copies = [("hot", 1, 1, 1, t) for t in [5] * 40 + [None] * 2] + [("hot", 1, 1, 2, 7), ("hot", 2, 1, 1, 7), ("hot", 2, 1, 1, 7)]
+    copies += [(None, 1, 1, 1, 5)] * 30 + [(None, None, 1, 1, None), (None, None, 1, 1, 3), ("one", 1, 1, 1, None)]
+    rows = spark.createDataFrame(copies, "station string, month int, day int, hour int, temp_f10 int")
+    want = {("hot", 1, 1, 1, 42, 2, True), ("hot", 2, 1, 1, 2, 1, False), (None, 1, 1, 1, 30, 1, False), (None, None, 1, 1, 2, 2, True)}
+    for rows_per_task in (10, 1000):
+        found = [tuple(row) for row in weather.reading_redeliveries(rows, rows_per_task).collect()]
+        assert len(found) == 4 and set(found) == want
