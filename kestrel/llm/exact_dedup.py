Exact copies: leave out texts without a copy before they are shuffled

Symptom: Comparing the full texts of equal digests shuffled more than the whole documents table.
Evidence: On 0.10 GB, 113 of 149 MB of shuffle were the texts of all 51,282 documents, sent to meet the 6,478 that have a copy.
Fix: Spark's runtime Bloom filter now drops the other texts in the tasks that read them. It is set for this one comparison, grows with the number of copies and stops at 8 MB. Members of a group are still compared byte for byte.
Effect: at 0.6 GB of input CPU 427 -> 385 s, shuffle 0.92 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 169 -> 101 MB; at 6 GB of input CPU 1449 -> 1049 s, shuffle 9.56 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 13.61 -> 13.62 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 169 -> 238 MB; with hot keys, at 0.6 GB of input CPU 392 -> 306 s, shuffle 0.32 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import LOWER, UPPER, documents, read_back, stored
+from kestrel.llm.common import LOWER, UPPER, documents, read_back, stored, stored_at
 from kestrel.session import scratch_path
 
 STATE_STORE = {
@@ -27,6 +27,16 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# Spark's runtime filter: rows of one side that a join can't match are dropped before they are shuffled.
+EARLY_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1024g",
+    # Spark leaves the filter out where it expects a broadcast, even if the join then isn't one.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+FILTER_BITS = 2 ** 26  # 8 MB at most, however large the table is
+
 
 def folded(text: Column) -> Column:
     """The text with A-Z lower-cased and nothing else changed; NULL counts as empty."""
@@ -37,6 +47,14 @@ def sha256_hex(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session with ``settings`` of its own, so that other queries keep theirs."""
+    session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
+    for key, value in {**settings, partitions: spark.conf.get(partitions)}.items():
+        session.conf.set(key, value)
+    return session
+
+
 def update_groups(spark: SparkSession, arrivals: str, schema, state: str) -> DataFrame:
     """Add the rows stored in ``arrivals`` to the groups kept in ``state``.
 
@@ -45,10 +63,7 @@ def update_groups(spark: SparkSession, arrivals: str, schema, state: str) -> Dat
     seen so far: ``keep`` (the largest ``doc_id`` with its locator) and
     ``group_size``.
     """
-    session = spark.newSession()  # its own settings: other streams keep their state store
-    partitions = "spark.sql.shuffle.partitions"
-    for key, value in {**STATE_STORE, partitions: spark.conf.get(partitions)}.items():
-        session.conf.set(key, value)
+    session = session_with(spark, STATE_STORE)
 
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state}/groups/batch={batch_id}")
@@ -88,10 +103,18 @@ def differing_digests(arrivals: DataFrame, groups: DataFrame) -> DataFrame:
     """Digests whose documents are not all equal byte for byte, whichever delivery they came with.
 
     All members are equal exactly when the smallest is the largest, so each task
-    sends two texts per digest, however many copies it holds.
+    sends two texts per digest, however many copies it holds.  Texts without a copy
+    are left out where they are read.
     """
-    members = stored(arrivals.join(groups.where("group_size > 1").select("digest"), "digest", "left_semi")
-                     .select("digest", "locator"), "hits")
+    repeated = groups.where("group_size > 1").select("digest", "group_size")
+    members = arrivals.join(repeated, "digest").select("digest", "locator", "group_size")
+    path = stored_at(members, "hits")
+    items = max(1, read_back(members, path).count())
+    session = session_with(arrivals.sparkSession, {
+        **EARLY_FILTER, "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(items),
+        "spark.sql.optimizer.runtime.bloomFilter.numBits": str(min(10 * items + 64, FILTER_BITS))})
+    # Spark builds the filter only from a side that has a condition, so this one is stated again.
+    members = session.read.schema(members.schema).parquet(path).where("group_size > 1")
     return (
         texts_at(members).groupBy("digest").agg(F.min("content").alias("least"), F.max("content").alias("greatest"))
         .where("least < greatest").select("digest")

@@ -183,6 +183,16 @@ def test_later_deliveries_join_the_same_groups(spark, tmp_path, digest):
             (i, max(group), len(group), i == max(group)) for i, group in groups.items())
 
 
+def test_texts_without_a_copy_are_left_out_where_they_are_read(spark, tmp_path):
+    table(spark, ["one", "ONE", "two", None, "", "three"]).write.parquet(str(tmp_path / "docs"))
+    docs = exact_dedup.located(spark.read.parquet(str(tmp_path / "docs")))
+    arrivals = docs.select(weak_digest(exact_dedup.folded(common.F.col("document.text"))).alias("digest"), "locator")
+    groups = arrivals.groupBy("digest").agg(common.F.count("locator").alias("group_size"))
+    differing = exact_dedup.differing_digests(arrivals, groups)
+    assert "might_contain" in differing._jdf.queryExecution().optimizedPlan().toString()
+    assert [row.digest for row in differing.collect()] == ["3"]  # "one" and "two"
+
+
 def test_repeated_rows_leave_one(spark):
     docs = table(spark, ["a", "a", "b"])
     assert sorted(r.doc_id for r in exact_dedup.drop_copies(docs.unionByName(docs)).collect()) == [1, 2]
